@@ -10,18 +10,23 @@ return a DataFrame that describes what they did.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creasework.functions.names import load_rules
-from creasework.operators.cleanse import tidy_staging
+from creasework.operators import cleanse, flatten, loading, quality, star, validate
 from creasework.operators.star import build_star
 from creasework.plans import questions
-from creasework.sources.tables import read_name_fixes, read_staging
+from creasework.schemas import STAGING_TABLES, STAR_COLUMNS, STAR_TABLES
+from creasework.sources.documents import current_files, parse_documents
+from creasework.session import new_run_dir
+from creasework.sources.tables import read_match_files, read_name_fixes, read_staging, table_path
+from creasework.sources.warehouse import Warehouse
 
 
 def tidied_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Staging of a folder with the folder's name repairs applied."""
     rules = load_rules(read_name_fixes(spark, folder))
-    return tidy_staging(read_staging(spark, folder), rules)
+    return cleanse.tidy_staging(read_staging(spark, folder), rules)
 
 
 def star_of(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -86,3 +91,262 @@ def high_scoring_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_scoring_matches_exact(spark: SparkSession, folder: str) -> DataFrame:
     return questions.high_scoring_matches(star_of(spark, folder), exact=True)
+
+
+# Landed files ----------------------------------------------------------------------
+def classified_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Current landed files, parsed and classified as valid or not."""
+    return validate.classify(parse_documents(current_files(read_match_files(spark, folder))))
+
+
+def valid_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.valid_documents(classified_files(spark, folder))
+
+
+def validate_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine: current files that are not valid match documents."""
+    return validate.invalid_files(classified_files(spark, folder))
+
+
+def match_document_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Current files, and how many of them are valid."""
+    return (classified_files(spark, folder)
+            .agg(F.count("*").alias("n_files"), F.count_if(F.col("problem").isNull()).alias("n_valid"))
+            .select("n_files", "n_valid", (F.col("n_files") - F.col("n_valid")).alias("n_invalid")))
+
+
+def flatten_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.match_rows(valid_documents(spark, folder))
+
+
+def flatten_innings(spark: SparkSession, folder: str) -> DataFrame:
+    return (flatten.innings_rows(valid_documents(spark, folder))
+            .select(F.col("stem").alias("source_filename"), "innings_number", "team"))
+
+
+def flatten_overs(spark: SparkSession, folder: str) -> DataFrame:
+    overs = flatten.over_rows(flatten.innings_rows(valid_documents(spark, folder)))
+    return overs.select(F.col("stem").alias("source_filename"), "innings_number", "over_position",
+                        "over_number")
+
+
+def flatten_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    docs = valid_documents(spark, folder)
+    return (flatten.delivery_rows(flatten.over_rows(flatten.innings_rows(docs)))
+            .withColumnRenamed("stem", "source_filename").drop("wickets"))
+
+
+def flatten_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    docs = valid_documents(spark, folder)
+    deliveries = flatten.delivery_rows(flatten.over_rows(flatten.innings_rows(docs)))
+    return flatten.wicket_rows(deliveries).withColumnRenamed("stem", "source_filename")
+
+
+def late_file_arrivals(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Valid current files that arrived more than ``days`` whole days after the
+    match's last playing day (midnight UTC)."""
+    docs = valid_documents(spark, folder)
+    last = F.array_max(F.transform("doc.info.dates", lambda d: F.try_to_date(d, "yyyy-MM-dd")))
+    late = (F.floor((F.unix_micros("received_at") - F.unix_micros(F.col("last_match_date").cast("timestamp")))
+                    / F.lit(86_400_000_000)).cast("int"))
+    return (docs.select("file_name", last.alias("last_match_date"), "received_at")
+            .withColumn("days_late", late)
+            .where(F.col("days_late") > days))
+
+
+# Staging ---------------------------------------------------------------------------
+def tidy_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    rules = load_rules(read_name_fixes(spark, folder))
+    matches = read_staging(spark, folder)["staged_matches"]
+    return cleanse.tidy_rosters(matches, rules).select("match_id", "team1_players", "team2_players")
+
+
+def tidy_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    rules = load_rules(read_name_fixes(spark, folder))
+    deliveries = read_staging(spark, folder)["staged_deliveries"]
+    return cleanse.tidy_deliveries(deliveries, rules).select("delivery_id", "batter", "bowler", "non_striker")
+
+
+def tidy_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    rules = load_rules(read_name_fixes(spark, folder))
+    wickets = read_staging(spark, folder)["staged_wickets"]
+    return cleanse.tidy_wickets(wickets, rules).select("wicket_id", "player_out", "kind")
+
+
+def duplicate_staged_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(read_staging(spark, folder)["staged_matches"], "match_id")
+
+
+def duplicate_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_files(read_staging(spark, folder)["staged_matches"])
+
+
+def length_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.length_violations(read_staging(spark, folder))
+
+
+# Star tables -----------------------------------------------------------------------
+def _star_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return star_of(spark, folder)[name].select(*STAR_COLUMNS[name])
+
+
+def dim_team(spark: SparkSession, folder: str) -> DataFrame:
+    return star.dim_team(read_staging(spark, folder)["staged_matches"])
+
+
+def dim_city(spark: SparkSession, folder: str) -> DataFrame:
+    return star.dim_city(read_staging(spark, folder)["staged_matches"])
+
+
+def dim_player(spark: SparkSession, folder: str) -> DataFrame:
+    return _star_table(spark, folder, "dim_player")
+
+
+def dim_innings(spark: SparkSession, folder: str) -> DataFrame:
+    return _star_table(spark, folder, "dim_innings")
+
+
+def dim_overs(spark: SparkSession, folder: str) -> DataFrame:
+    return star.dim_overs(read_staging(spark, folder)["staged_overs"])
+
+
+def dim_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return _star_table(spark, folder, "dim_deliveries")
+
+
+def dim_wicket(spark: SparkSession, folder: str) -> DataFrame:
+    return _star_table(spark, folder, "dim_wicket")
+
+
+def match_date_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return star.match_date_bridge(read_staging(spark, folder)["staged_matches"])
+
+
+def match_player_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return _star_table(spark, folder, "match_player_bridge")
+
+
+def match_innings_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return star.match_innings_bridge(read_staging(spark, folder)["staged_innings"])
+
+
+def fact_match(spark: SparkSession, folder: str) -> DataFrame:
+    return _star_table(spark, folder, "fact_match")
+
+
+# Checks of the star against staging --------------------------------------------------
+def _staging_and_star(spark: SparkSession, folder: str):
+    staging = tidied_staging(spark, folder)
+    return staging, build_star(spark, staging)
+
+
+def reconcile_staging_star_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reconcile_counts(*_staging_and_star(spark, folder))
+
+
+def missing_matches_in_star(spark: SparkSession, folder: str) -> DataFrame:
+    staging, built = _staging_and_star(spark, folder)
+    return quality.missing_keys(staging["staged_matches"], built["fact_match"], "match_id")
+
+
+def missing_innings_in_star(spark: SparkSession, folder: str) -> DataFrame:
+    staging, built = _staging_and_star(spark, folder)
+    return quality.missing_keys(staging["staged_innings"], built["dim_innings"], "innings_id")
+
+
+def duplicate_fact_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(star_of(spark, folder)["fact_match"], "match_id")
+
+
+def null_parent_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_parent_keys(star_of(spark, folder))
+
+
+def matches_without_innings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.matches_without_innings(star_of(spark, folder))
+
+
+def innings_without_overs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.innings_without_overs(star_of(spark, folder))
+
+
+def check_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.load_checks(*_staging_and_star(spark, folder))
+
+
+def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    staging, built = _staging_and_star(spark, folder)
+    return {**staging, **built}
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.primary_key_violations(_all_tables(spark, folder))
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_violations(_all_tables(spark, folder))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_violations(_all_tables(spark, folder))
+
+
+# Loads and refreshes -------------------------------------------------------------------
+def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+    """A warehouse whose staging starts as the folder's staged tables (referenced, not
+    copied). Without ``root``, a new warehouse under the session's shared folder."""
+    warehouse = Warehouse(spark, root or new_run_dir(spark, "warehouse"))
+    warehouse.ensure_staging({t: table_path(folder, t) for t in STAGING_TABLES})
+    return warehouse
+
+
+def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the folder's new valid match files into staging; one row per new match."""
+    return loading.ingest(open_warehouse(spark, folder), read_match_files(spark, folder)).report
+
+
+def ingest_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of one load: current, loaded, skipped as already staged, quarantined."""
+    result = loading.ingest(open_warehouse(spark, folder), read_match_files(spark, folder))
+    return loading.load_report(result.landed)
+
+
+def upsert_revised_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert new stems and replace staged matches whose file arrived again later."""
+    return loading.upsert(open_warehouse(spark, folder), read_match_files(spark, folder))
+
+
+def dedupe_staged_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove matches staged twice from one file, keeping the earliest load."""
+    return loading.dedupe(open_warehouse(spark, folder))
+
+
+def tidy_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite staging with repaired names; rows changed per table and column."""
+    rules = load_rules(read_name_fixes(spark, folder))
+    return loading.tidy(open_warehouse(spark, folder), rules)
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Tidy staging, then build, check and publish the star; returns its fact table."""
+    warehouse = open_warehouse(spark, folder)
+    loading.tidy(warehouse, load_rules(read_name_fixes(spark, folder)))
+    return loading.publish_star(warehouse)["fact_match"].select(*STAR_COLUMNS["fact_match"])
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingest new files, tidy names, rebuild, check and publish the star; then the
+    row count of every staging and star table. Stops at the first failure."""
+    warehouse = open_warehouse(spark, folder, root)
+    loading.ingest(warehouse, read_match_files(spark, folder))
+    loading.tidy(warehouse, load_rules(read_name_fixes(spark, folder)))
+    published = loading.publish_star(warehouse)
+    staging = warehouse.staging()
+    counts = [staging[t].agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+              for t in STAGING_TABLES]
+    counts += [published[t].agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+               for t in STAR_TABLES]
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    return out
