@@ -75,3 +75,39 @@ def name_key(col: Column | str) -> Column:
     """A name without surrounding white space, lower-cased; accents are kept."""
     src = F.col(col) if isinstance(col, str) else col
     return F.lower(F.regexp_replace(src, r"(?U)^\s+|\s+$", ""))
+
+
+# Reference SQL (DuckDB) for the repair, over the tables registered as views under
+# their own names: the rules fold over every distinct name with a recursive CTE, one
+# step per rule in apply order. ``fixed_names`` maps each raw name to its repair.
+REPAIRED_NAMES_SQL = """
+rules AS (
+  SELECT bad_text, coalesce(good_text, '') AS good_text,
+         row_number() OVER (ORDER BY apply_order, bad_text) AS step
+  FROM name_fixes WHERE bad_text IS NOT NULL AND bad_text <> ''),
+raw_names AS (
+  SELECT DISTINCT name FROM (
+    SELECT unnest(from_json(team1_players, '["VARCHAR"]')) AS name FROM staged_matches
+    UNION ALL SELECT unnest(from_json(team2_players, '["VARCHAR"]')) FROM staged_matches
+    UNION ALL SELECT batter FROM staged_deliveries
+    UNION ALL SELECT bowler FROM staged_deliveries
+    UNION ALL SELECT non_striker FROM staged_deliveries
+    UNION ALL SELECT player_out FROM staged_wickets) all_names
+  WHERE name IS NOT NULL),
+repair(name, fixed, step) AS (
+  SELECT name, name, 0 FROM raw_names
+  UNION ALL
+  SELECT r.name, replace(r.fixed, u.bad_text, u.good_text), r.step + 1
+  FROM repair r JOIN rules u ON u.step = r.step + 1),
+fixed_names AS (SELECT name, fixed FROM repair WHERE step = (SELECT count(*) FROM rules)),
+deliveries AS (
+  SELECT d.delivery_id, d.over_id, d.delivery_number, d.total_runs, d.batter_runs, d.extras,
+         d.wicket_taken, fb.fixed AS batter, fw.fixed AS bowler, fn.fixed AS non_striker
+  FROM staged_deliveries d
+  JOIN fixed_names fb ON fb.name = d.batter
+  JOIN fixed_names fw ON fw.name = d.bowler
+  JOIN fixed_names fn ON fn.name = d.non_striker),
+wickets AS (
+  SELECT w.wicket_id, w.delivery_id, f.fixed AS player_out, w.kind
+  FROM staged_wickets w JOIN fixed_names f ON f.name = w.player_out)
+"""

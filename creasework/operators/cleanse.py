@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creasework.functions.names import Rules, repair, repair_array
+from creasework.functions.names import REPAIRED_NAMES_SQL, Rules, repair, repair_array
 
 # Name columns of each staging table: (table, column, holds an array of names).
 NAME_COLUMNS = [
@@ -70,3 +70,13 @@ def tidy_report(staging: dict[str, DataFrame], rules: Rules) -> DataFrame:
             for col in repaired])).alias("r")).select("r.*")
         parts.append(stacked)
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB), over the staged tables registered under their own names.
+TIDY_DELIVERIES_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """
+SELECT delivery_id, batter, bowler, non_striker FROM deliveries
+"""
+
+TIDY_WICKETS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """
+SELECT wicket_id, player_out, kind FROM wickets
+"""

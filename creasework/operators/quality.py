@@ -192,3 +192,65 @@ def length_violations(tables: Tables) -> DataFrame:
 def failed_checks(checks: DataFrame) -> DataFrame:
     """Load checks that must stop a refresh: any nonzero check except the warnings."""
     return checks.where((F.col("offending") > 0) & ~F.col("check_name").isin(*WARNING_CHECKS))
+
+
+# Reference SQL (DuckDB), over the staged tables registered under their own names.
+DUPLICATE_STAGED_MATCHES_SQL = """
+SELECT match_id, count(*) AS n FROM staged_matches WHERE match_id IS NOT NULL
+GROUP BY match_id HAVING count(*) > 1
+"""
+
+DUPLICATE_STAGED_FILES_SQL = """
+SELECT source_filename, count(*) AS n, list(match_id ORDER BY match_id) AS match_ids
+FROM staged_matches WHERE source_filename IS NOT NULL
+GROUP BY source_filename HAVING count(*) > 1
+"""
+
+LENGTH_VIOLATIONS_SQL = """
+WITH text_values AS (
+  SELECT 'staged_matches' AS table_name, c.column_name, c.value, c.width FROM staged_matches,
+    LATERAL (VALUES ('city', city, 100), ('match_type', match_type, 50), ('result', result, 50),
+                    ('team1', team1, 50), ('team2', team2, 50), ('winning_team', winning_team, 50),
+                    ('win_type', win_type, 50), ('win_margin', CAST(win_margin AS VARCHAR), 50),
+                    ('source_filename', source_filename, 50)) c(column_name, value, width)
+  UNION ALL
+  SELECT 'staged_innings', 'team', team, 100 FROM staged_innings
+  UNION ALL
+  SELECT 'staged_deliveries', c.column_name, c.value, c.width FROM staged_deliveries,
+    LATERAL (VALUES ('batter', batter, 100), ('bowler', bowler, 100),
+                    ('non_striker', non_striker, 100)) c(column_name, value, width)
+  UNION ALL
+  SELECT 'staged_wickets', c.column_name, c.value, c.width FROM staged_wickets,
+    LATERAL (VALUES ('player_out', player_out, 100), ('kind', kind, 100)) c(column_name, value, width))
+SELECT table_name, column_name, value, CAST(length(value) AS INTEGER) AS length, count(*) AS n
+FROM text_values WHERE value IS NOT NULL AND length(value) > width
+GROUP BY table_name, column_name, value
+"""
+
+RECONCILE_STAGING_STAR_COUNTS_SQL = """
+WITH teams AS (
+  SELECT team1 AS team_name FROM staged_matches WHERE team1 IS NOT NULL
+  UNION SELECT team2 FROM staged_matches WHERE team2 IS NOT NULL)
+SELECT 'staged_matches' AS table_name, (SELECT count(*) FROM staged_matches) AS staging_row_count,
+       (SELECT count(*) FROM staged_matches) AS star_schema_row_count
+UNION ALL
+SELECT 'staged_innings', (SELECT count(*) FROM staged_innings),
+       (SELECT count(*) FROM staged_innings WHERE team IN (SELECT team_name FROM teams))
+UNION ALL
+SELECT 'staged_overs', (SELECT count(*) FROM staged_overs), (SELECT count(*) FROM staged_overs)
+UNION ALL
+SELECT 'staged_deliveries', (SELECT count(*) FROM staged_deliveries),
+       (SELECT count(*) FROM staged_deliveries
+        WHERE batter IS NOT NULL AND bowler IS NOT NULL AND non_striker IS NOT NULL)
+UNION ALL
+SELECT 'staged_wickets', (SELECT count(*) FROM staged_wickets),
+       (SELECT count(*) FROM staged_wickets WHERE player_out IS NOT NULL)
+"""
+
+NULL_PARENT_KEY_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM staged_innings WHERE match_id IS NULL) AS null_matches,
+       (SELECT count(*) FROM staged_overs WHERE innings_id IS NULL) AS null_innings,
+       (SELECT count(*) FROM staged_deliveries
+        WHERE over_id IS NULL AND batter IS NOT NULL AND bowler IS NOT NULL
+          AND non_striker IS NOT NULL) AS null_overs
+"""

@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creasework.functions.names import REPAIRED_NAMES_SQL
 from creasework.schemas import NOT_BOWLER_WICKETS, STAR_COLUMNS
 
 Star = dict[str, DataFrame]
@@ -198,3 +199,136 @@ def high_scoring_matches(star: Star, factor: float | str = "1.5", exact: bool =
     return (fact.join(means, "match_type").where(above)
             .select("match_id", "match_type", "total_runs", "event_name")
             .orderBy("match_type", "total_runs", "match_id"))
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------
+# Stated over the staged tables, registered as views under their own names. The chain
+# keeps innings whose batting side is a first or second team of some match, as the
+# innings dimension does.
+CHAIN_SQL = """
+teams AS (
+  SELECT team1 AS team_name FROM staged_matches WHERE team1 IS NOT NULL
+  UNION SELECT team2 FROM staged_matches WHERE team2 IS NOT NULL),
+known_innings AS (
+  SELECT i.innings_id, i.match_id FROM staged_innings i
+  WHERE i.team IN (SELECT team_name FROM teams)
+    AND i.match_id IN (SELECT match_id FROM staged_matches)),
+over_match AS (
+  SELECT o.over_id, k.innings_id, k.match_id FROM staged_overs o JOIN known_innings k USING (innings_id)),
+match_totals AS (
+  SELECT i.match_id, CAST(sum(d.total_runs) AS BIGINT) AS total_runs
+  FROM staged_deliveries d JOIN staged_overs o USING (over_id) JOIN staged_innings i USING (innings_id)
+  GROUP BY i.match_id),
+facts AS (
+  SELECT m.match_id, m.match_type, m.event_name, t.total_runs
+  FROM staged_matches m LEFT JOIN match_totals t USING (match_id))
+"""
+
+WICKETS_PER_MATCH_SQL = "WITH " + CHAIN_SQL + """
+SELECT om.match_id, CAST(sum(CAST(d.wicket_taken AS INTEGER)) AS BIGINT) AS TotalWicketsTaken
+FROM staged_deliveries d JOIN over_match om USING (over_id)
+GROUP BY om.match_id
+"""
+
+PLAYERS_FOR_TEAM_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """,
+roster AS (
+  SELECT unnest(from_json(team1_players, '["VARCHAR"]')) AS name FROM staged_matches WHERE team1 = 'Pakistan'
+  UNION ALL
+  SELECT unnest(from_json(team2_players, '["VARCHAR"]')) FROM staged_matches WHERE team2 = 'Pakistan')
+SELECT DISTINCT f.fixed AS player_name FROM roster r JOIN fixed_names f ON f.name = r.name
+"""
+
+_BOWLER_DISMISSALS_SQL = """,
+""" + CHAIN_SQL + """,
+match_days AS (
+  SELECT match_id, count(DISTINCT day) AS days FROM (
+    SELECT match_id, TRY_CAST(unnest(from_json(match_date, '["VARCHAR"]')) AS DATE) AS day
+    FROM staged_matches) d
+  WHERE day BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+    AND day BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+  GROUP BY match_id),
+credited AS (
+  SELECT d.bowler, md.days
+  FROM wickets w JOIN deliveries d USING (delivery_id)
+  JOIN over_match om ON om.over_id = d.over_id
+  JOIN match_days md ON md.match_id = om.match_id
+  WHERE w.kind NOT IN ('retired hurt', 'run out', 'retired not out'))
+"""
+
+BOWLER_WICKETS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + _BOWLER_DISMISSALS_SQL + """
+SELECT bowler AS player_name, CAST(sum(days) AS BIGINT) AS TotalWicketsTaken
+FROM credited GROUP BY bowler ORDER BY TotalWicketsTaken DESC, player_name
+"""
+
+BOWLER_WICKETS_ONCE_PER_MATCH_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + _BOWLER_DISMISSALS_SQL + """
+SELECT bowler AS player_name, count(*) AS TotalWicketsTaken
+FROM credited GROUP BY bowler ORDER BY TotalWicketsTaken DESC, player_name
+"""
+
+TOP_SCORERS_PER_MATCH_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + ",\n" + CHAIN_SQL + """,
+runs AS (
+  SELECT om.match_id, d.batter AS player_name, CAST(sum(d.batter_runs) AS BIGINT) AS TotalRuns
+  FROM deliveries d JOIN over_match om USING (over_id) GROUP BY om.match_id, d.batter),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY TotalRuns DESC, player_name) AS rn FROM runs)
+SELECT match_id, player_name, TotalRuns FROM ranked WHERE rn = 1
+"""
+
+BOWLER_ECONOMY_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """
+SELECT bowler AS player_name, count(DISTINCT over_id) AS TotalOvers,
+       CAST(sum(total_runs) AS BIGINT) AS TotalRunsConceded,
+       CAST(sum(total_runs) // count(DISTINCT over_id) AS BIGINT) AS AverageRPO
+FROM deliveries GROUP BY bowler
+"""
+
+BOWLER_ECONOMY_EXACT_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """
+SELECT bowler AS player_name, count(DISTINCT over_id) AS TotalOvers,
+       CAST(sum(total_runs) AS BIGINT) AS TotalRunsConceded,
+       CAST(sum(total_runs) AS DOUBLE) / count(DISTINCT over_id) AS AverageRPO
+FROM deliveries GROUP BY bowler
+"""
+
+CENTURIES_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + ",\n" + CHAIN_SQL + """
+SELECT om.match_id, om.innings_id, d.batter AS player_name, CAST(sum(d.batter_runs) AS BIGINT) AS TotalRuns
+FROM deliveries d JOIN over_match om USING (over_id)
+GROUP BY om.match_id, om.innings_id, d.batter
+HAVING sum(d.batter_runs) > 100
+ORDER BY TotalRuns DESC, match_id, innings_id, player_name
+"""
+
+BEST_WIN_MARGINS_SQL = "WITH " + CHAIN_SQL + """,
+wins AS (
+  SELECT winning_team AS team_name, win_type, TRY_CAST(win_margin AS INTEGER) AS win_margin, event_name
+  FROM staged_matches
+  WHERE winning_team IN (SELECT team_name FROM teams) AND win_type IN ('runs', 'wickets')
+    AND TRY_CAST(win_margin AS INTEGER) IS NOT NULL),
+best AS (SELECT team_name, win_type, max(win_margin) AS win_margin FROM wins GROUP BY team_name, win_type)
+SELECT w.team_name, w.win_type, w.win_margin, w.event_name FROM wins w JOIN best b USING (team_name, win_type, win_margin)
+"""
+
+EVENT_TOP_WICKET_TAKERS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + ",\n" + CHAIN_SQL + """,
+counts AS (
+  SELECT m.event_name, d.bowler AS player_name, count(*) AS wickets_taken
+  FROM deliveries d JOIN over_match om USING (over_id) JOIN staged_matches m ON m.match_id = om.match_id
+  WHERE d.wicket_taken AND m.event_name IS NOT NULL
+  GROUP BY m.event_name, d.bowler),
+best AS (SELECT event_name, max(wickets_taken) AS wickets_taken FROM counts GROUP BY event_name)
+SELECT c.event_name, c.player_name, c.wickets_taken, CAST(1 AS INTEGER) AS rank
+FROM counts c JOIN best b USING (event_name, wickets_taken)
+"""
+
+HIGH_SCORING_MATCHES_SQL = "WITH " + CHAIN_SQL + """,
+means AS (SELECT match_type, sum(total_runs) // count(*) AS mean FROM facts GROUP BY match_type)
+SELECT f.match_id, f.match_type, f.total_runs, f.event_name
+FROM facts f JOIN means m USING (match_type)
+WHERE f.total_runs > m.mean * 1.5
+ORDER BY f.match_type, f.total_runs, f.match_id
+"""
+
+HIGH_SCORING_MATCHES_EXACT_SQL = "WITH " + CHAIN_SQL + """,
+means AS (SELECT match_type, avg(total_runs) AS mean FROM facts GROUP BY match_type)
+SELECT f.match_id, f.match_type, f.total_runs, f.event_name
+FROM facts f JOIN means m USING (match_type)
+WHERE f.total_runs > m.mean * 1.5
+ORDER BY f.match_type, f.total_runs, f.match_id
+"""
