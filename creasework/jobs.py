@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creasework.functions.names import load_rules
 from creasework.operators import cleanse, flatten, loading, quality, star, validate
 from creasework.operators.star import build_star
-from creasework.plans import questions
+from creasework.plans import careers, questions, teams
 from creasework.schemas import STAGING_TABLES, STAR_COLUMNS, STAR_TABLES
 from creasework.sources.documents import current_files, parse_documents
 from creasework.session import new_run_dir
@@ -350,3 +350,61 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None)
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Player and team records --------------------------------------------------------------
+def batter_career_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.batter_career_stats(star_of(spark, folder))
+
+
+def bowler_career_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.bowler_career_stats(star_of(spark, folder))
+
+
+def innings_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.innings_scorecard(star_of(spark, folder))
+
+
+def innings_run_progression(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.innings_run_progression(read_staging(spark, folder))
+
+
+def batting_partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.batting_partnerships(tidied_staging(spark, folder))
+
+
+def season_run_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    staging = tidied_staging(spark, folder)
+    return careers.season_run_leaders(build_star(spark, staging), staging["staged_matches"])
+
+
+def player_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.player_appearances(tidied_staging(spark, folder)["staged_matches"])
+
+
+def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.player_name_variants(tidied_staging(spark, folder))
+
+
+def approx_batters_faced(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.approx_batters_faced(star_of(spark, folder))
+
+
+def team_results(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.team_results(read_staging(spark, folder)["staged_matches"])
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.head_to_head(read_staging(spark, folder)["staged_matches"])
+
+
+def city_scoring_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.city_scoring_profile(star_of(spark, folder))
+
+
+def dismissal_kinds_by_match_type(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.dismissal_kinds_by_match_type(read_staging(spark, folder))
+
+
+def approx_match_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.approx_match_total_quantiles(star_of(spark, folder))
