@@ -21,6 +21,7 @@ from creasework.sources.documents import current_files, parse_documents
 from creasework.session import new_run_dir
 from creasework.sources.tables import read_match_files, read_name_fixes, read_staging, table_path
 from creasework.sources.warehouse import Warehouse
+from creasework.streaming import ingest as streaming
 
 
 def tidied_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -302,7 +303,8 @@ def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the folder's new valid match files into staging; one row per new match."""
-    return loading.ingest(open_warehouse(spark, folder), read_match_files(spark, folder)).report
+    report = loading.ingest(open_warehouse(spark, folder), read_match_files(spark, folder)).report
+    return report.drop("received_at")
 
 
 def ingest_load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,3 +410,24 @@ def dismissal_kinds_by_match_type(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_match_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return teams.approx_match_total_quantiles(star_of(spark, folder))
+
+
+# Streams ----------------------------------------------------------------------------------
+def _streamed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = open_warehouse(spark, folder)
+    rules = load_rules(read_name_fixes(spark, folder))
+    streaming.stream_match_files(spark, warehouse, folder, rules, f"{warehouse.root}/stream_checkpoint",
+                                 glob="match_files.parquet")
+    return warehouse
+
+
+def stream_ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's landed files into staging in arrival order; one row per
+    stem loaded, from its earliest valid arrival."""
+    loaded = streaming.loaded_matches(_streamed_warehouse(spark, folder))
+    return loaded if loaded is not None else spark.createDataFrame([], "match_id bigint")
+
+
+def stream_event_wicket_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-event wicket leaderboard kept current by the stream of landed files."""
+    return streaming.leaderboard(streaming.event_wickets(_streamed_warehouse(spark, folder)))

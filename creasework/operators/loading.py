@@ -16,17 +16,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creasework.functions.names import Rules
 from creasework.operators import cleanse, flatten, keys, quality, validate
 from creasework.operators import star as star_ops
 from creasework.schemas import STAGING_COLUMNS, STAGING_KEYS, STAGING_TABLES
-from creasework.sources.documents import current_files, parse_documents
+from creasework.sources.documents import current_files, json_files, parse_documents, stem
 from creasework.sources.warehouse import TYPED, Warehouse
 
 QUARANTINE = "quarantine"
+LOAD_LOG = "load_log"
 REPORT_COLUMNS = STAGING_COLUMNS["staged_matches"][:-1]
 
 
@@ -57,10 +58,28 @@ def staged_id_bases(staging: dict[str, DataFrame]) -> dict[str, int]:
     return {t: int(values[t]) for t in STAGING_KEYS}
 
 
-def land(warehouse: Warehouse, match_files: DataFrame, staged_matches: DataFrame, folder: str) -> DataFrame:
-    """Write the classification of every current file, with its parsed document when
-    valid, and whether its stem is already staged; returns the written table."""
-    classified = validate.classify(parse_documents(current_files(match_files)))
+def first_valid_arrivals(match_files: DataFrame) -> DataFrame:
+    """Every distinct arrival of a ``*.json`` file, parsed and classified, keeping for
+    each stem only its earliest valid arrival and all of its invalid ones."""
+    arrivals = (json_files(match_files).dropDuplicates(["file_name", "received_at"])
+                .select("file_name", stem().alias("stem"), "received_at", "body"))
+    classified = validate.classify(parse_documents(arrivals))
+    valid_rank = F.when(F.col("problem").isNull(),
+                        F.row_number().over(Window.partitionBy("stem", F.col("problem").isNull())
+                                            .orderBy("received_at", "file_name")))
+    return classified.withColumn("_rank", valid_rank).where(
+        F.col("problem").isNotNull() | (F.col("_rank") == 1)).drop("_rank")
+
+
+def land(warehouse: Warehouse, match_files: DataFrame, staged_matches: DataFrame, folder: str,
+         arrivals: bool = False) -> DataFrame:
+    """Write the classification of every current file (or, with ``arrivals``, of the
+    arrivals of ``first_valid_arrivals``), with its parsed document when valid, and
+    whether its stem is already staged; returns the written table."""
+    if arrivals:
+        classified = first_valid_arrivals(match_files)
+    else:
+        classified = validate.classify(parse_documents(current_files(match_files)))
     staged = (staged_matches.select(F.col("source_filename").alias("stem")).distinct()
               .withColumn("already_staged", F.lit(True)))
     landed = (classified.join(staged, "stem", "left")
@@ -92,7 +111,7 @@ def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime,
     wicket_id = (base["staged_wickets"] + wicket_slot).alias("wicket_id")
 
     keep = ["stem", "position"]
-    flat_matches = flatten.match_rows(docs, keep=["position", "doc"])
+    flat_matches = flatten.match_rows(docs, keep=["position", "doc", "received_at"])
     innings = flatten.innings_rows(docs, keep)
     overs = flatten.over_rows(innings, keep)
     deliveries = flatten.delivery_rows(overs, keep)
@@ -107,7 +126,7 @@ def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime,
             "total_runs", "batter_runs", "extras", "wicket_taken", ts),
         "staged_wickets": wickets.select(wicket_id, delivery_id, "player_out", "kind", ts),
         "report": flat_matches.select(match_id, *match_fields, *[
-            v.alias(k) for k, v in flatten.child_counts("doc").items()]),
+            v.alias(k) for k, v in flatten.child_counts("doc").items()], "received_at"),
     }
 
 
@@ -153,14 +172,20 @@ def _is_empty(df: DataFrame) -> bool:
 
 
 # Operations ------------------------------------------------------------------------
-def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime | None = None) -> LoadResult:
+def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime | None = None,
+           arrivals: bool = False, extra: dict | None = None) -> LoadResult:
     """Stage every valid current file whose stem is not staged yet; quarantine the
-    invalid ones. Adds nothing when run again on the same input."""
+    invalid ones. Adds nothing when run again on the same input.
+
+    ``arrivals`` stages each stem's earliest valid arrival instead of its latest
+    file. ``extra`` maps a table name to a function of (load log, new staging rows)
+    whose result replaces that table in the same commit.
+    """
     spark = warehouse.spark
     version, entries = warehouse.state("staging")
     staging = warehouse.staging()
     batch = warehouse.new_data_dir()
-    landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed")
+    landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed", arrivals)
     fresh = landed.where(~F.col("already_staged"))
     docs = fresh.where(F.col("problem").isNull()).select("stem", "received_at", "doc")
     keys.check_slots(docs)
@@ -168,9 +193,14 @@ def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     quarantined = (validate.invalid_files(fresh)
                    .join(warehouse.quarantine(), ["file_name", "received_at"], "left_anti"))
     paths = write_batch(warehouse, {**tables, QUARANTINE: quarantined}, batch)
-    report = spark.read.parquet(paths.pop("report"))
+    paths[LOAD_LOG] = paths.pop("report")
+    report = spark.read.parquet(paths[LOAD_LOG])
     if not _is_empty(report) or not _is_empty(spark.read.parquet(paths[QUARANTINE])):
-        warehouse.commit("staging", _appended(entries, paths), version)
+        new_entries = _appended(entries, paths)
+        written = {t: spark.read.parquet(p) for t, p in paths.items() if t in STAGING_TABLES}
+        for table, make in (extra or {}).items():
+            new_entries[table] = [(warehouse.write_table(make(report, written), f"{batch}/{table}"), TYPED)]
+        warehouse.commit("staging", new_entries, version)
     return LoadResult(report=report, landed=landed)
 
 
@@ -214,7 +244,7 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     paths = write_batch(warehouse, {**tables, QUARANTINE: quarantined}, batch)
     report = (spark.read.parquet(paths.pop("report"))
               .join(applied.select(F.col("stem").alias("source_filename"), "action", "received_at"),
-                    "source_filename")
+                    ["source_filename", "received_at"])
               .select("source_filename", "action", "received_at", "match_id"))
     new_entries = _appended(entries, paths)
     if not _is_empty(replaced):
