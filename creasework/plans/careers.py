@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creasework.functions.names import name_key
+from creasework.functions.names import REPAIRED_NAMES_SQL, name_key
 from creasework.operators import star as star_ops
-from creasework.plans.questions import Star, batter_innings_runs, over_matches, player_names
+from creasework.plans.questions import CHAIN_SQL, Star, batter_innings_runs, over_matches, player_names
 from creasework.schemas import NOT_BOWLER_WICKETS, NOT_OUT_KINDS
 
 
@@ -179,3 +179,121 @@ def approx_batters_faced(star: Star, relative_error: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("batsman_id", relative_error).alias("batters"))
             .join(player_names(star, "bowler_id"), "bowler_id")
             .select("player_name", F.col("batters").cast("bigint")))
+
+
+# Reference SQL (DuckDB), over the staged tables registered under their own names.
+BATTER_CAREER_STATS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + ",\n" + CHAIN_SQL + """,
+per_innings AS (
+  SELECT d.batter, om.innings_id, sum(d.batter_runs) AS runs, count(*) AS balls
+  FROM deliveries d JOIN over_match om USING (over_id) GROUP BY d.batter, om.innings_id),
+outs AS (
+  SELECT player_out, count(*) AS outs FROM wickets
+  WHERE kind NOT IN ('retired hurt', 'retired not out') GROUP BY player_out),
+careers AS (
+  SELECT batter, count(*) AS innings, sum(runs) AS runs, sum(balls) AS balls, max(runs) AS highest,
+         count(*) FILTER (WHERE runs BETWEEN 50 AND 99) AS fifties,
+         count(*) FILTER (WHERE runs >= 100) AS hundreds
+  FROM per_innings GROUP BY batter)
+SELECT c.batter AS player_name, c.innings, CAST(c.runs AS BIGINT) AS runs, CAST(c.balls AS BIGINT) AS balls,
+       coalesce(o.outs, 0) AS outs, CAST(c.highest AS BIGINT) AS highest, c.fifties, c.hundreds,
+       CASE WHEN o.outs > 0 THEN CAST(c.runs AS DOUBLE) / o.outs END AS average,
+       100.0 * c.runs / c.balls AS strike_rate
+FROM careers c LEFT JOIN outs o ON o.player_out = c.batter
+"""
+
+BOWLER_CAREER_STATS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + ",\n" + CHAIN_SQL + """,
+totals AS (
+  SELECT bowler, count(*) AS balls, count(DISTINCT over_id) AS overs, sum(total_runs) AS runs_conceded
+  FROM deliveries GROUP BY bowler),
+per_match AS (
+  SELECT d.bowler, om.match_id, count(*) AS n
+  FROM wickets w JOIN deliveries d USING (delivery_id) JOIN over_match om ON om.over_id = d.over_id
+  WHERE w.kind NOT IN ('retired hurt', 'run out', 'retired not out')
+  GROUP BY d.bowler, om.match_id),
+hauls AS (SELECT bowler, sum(n) AS wickets, max(n) AS best_match FROM per_match GROUP BY bowler)
+SELECT t.bowler AS player_name, t.balls, t.overs, CAST(t.runs_conceded AS BIGINT) AS runs_conceded,
+       CAST(coalesce(h.wickets, 0) AS BIGINT) AS wickets, CAST(coalesce(h.best_match, 0) AS BIGINT) AS best_match,
+       CAST(t.runs_conceded AS DOUBLE) / t.overs AS economy
+FROM totals t LEFT JOIN hauls h USING (bowler)
+"""
+
+INNINGS_SCORECARD_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + ",\n" + CHAIN_SQL + """,
+faced AS (
+  SELECT om.match_id, om.innings_id, d.batter AS player_name, CAST(sum(d.batter_runs) AS BIGINT) AS runs,
+         count(*) AS balls, count(*) FILTER (WHERE d.batter_runs = 4) AS fours,
+         count(*) FILTER (WHERE d.batter_runs = 6) AS sixes
+  FROM deliveries d JOIN over_match om USING (over_id) GROUP BY om.match_id, om.innings_id, d.batter),
+outs AS (
+  SELECT om.innings_id, w.player_out, arg_min(w.kind, (w.delivery_id, w.wicket_id)) AS out_kind
+  FROM wickets w JOIN deliveries d USING (delivery_id) JOIN over_match om ON om.over_id = d.over_id
+  GROUP BY om.innings_id, w.player_out)
+SELECT f.match_id, f.innings_id, f.player_name, f.runs, f.balls, f.fours, f.sixes, o.out_kind
+FROM faced f LEFT JOIN outs o ON o.innings_id = f.innings_id AND o.player_out = f.player_name
+"""
+
+INNINGS_RUN_PROGRESSION_SQL = """
+WITH per_over AS (
+  SELECT o.innings_id, o.over_id, o.over_number,
+         CAST(coalesce(sum(d.total_runs), 0) AS BIGINT) AS runs,
+         count(d.delivery_id) FILTER (WHERE d.wicket_taken) AS wickets
+  FROM staged_overs o LEFT JOIN staged_deliveries d USING (over_id)
+  GROUP BY o.innings_id, o.over_id, o.over_number)
+SELECT innings_id, over_id, over_number, runs, wickets,
+       CAST(sum(runs) OVER w AS BIGINT) AS cum_runs, CAST(sum(wickets) OVER w AS BIGINT) AS cum_wickets
+FROM per_over
+WINDOW w AS (PARTITION BY innings_id ORDER BY over_number, over_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+BATTING_PARTNERSHIPS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """,
+ordered AS (
+  SELECT o.innings_id, o.over_number, d.over_id, d.delivery_number, d.total_runs,
+         least(d.batter, d.non_striker) AS batter_1, greatest(d.batter, d.non_striker) AS batter_2
+  FROM deliveries d JOIN staged_overs o USING (over_id)),
+flagged AS (
+  SELECT *, CASE WHEN lag(batter_1) OVER w IS NOT DISTINCT FROM batter_1
+                  AND lag(batter_2) OVER w IS NOT DISTINCT FROM batter_2
+                  AND lag(over_id) OVER w IS NOT NULL THEN 0 ELSE 1 END AS starts
+  FROM ordered WINDOW w AS (PARTITION BY innings_id ORDER BY over_number, over_id, delivery_number)),
+numbered AS (
+  SELECT *, CAST(sum(starts) OVER (PARTITION BY innings_id ORDER BY over_number, over_id, delivery_number
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS partnership_number
+  FROM flagged)
+SELECT innings_id, partnership_number, any_value(batter_1) AS batter_1, any_value(batter_2) AS batter_2,
+       CAST(sum(total_runs) AS BIGINT) AS runs, count(*) AS balls
+FROM numbered GROUP BY innings_id, partnership_number
+"""
+
+SEASON_RUN_LEADERS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + ",\n" + CHAIN_SQL + """,
+seasons AS (
+  SELECT match_id, match_type,
+         CAST(year(TRY_CAST(from_json(match_date, '["VARCHAR"]')[1] AS DATE)) AS INTEGER) AS year
+  FROM staged_matches),
+runs AS (
+  SELECT s.year, s.match_type, d.batter AS player_name, CAST(sum(d.batter_runs) AS BIGINT) AS runs
+  FROM deliveries d JOIN over_match om USING (over_id) JOIN seasons s ON s.match_id = om.match_id
+  GROUP BY s.year, s.match_type, d.batter),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY year, match_type ORDER BY runs DESC) AS INTEGER) AS rank FROM runs)
+SELECT year, match_type, player_name, runs, rank FROM ranked WHERE rank <= 10
+"""
+
+PLAYER_APPEARANCES_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """,
+days AS (
+  SELECT match_id, min(day) AS first_day, max(day) AS last_day FROM (
+    SELECT match_id, TRY_CAST(unnest(from_json(match_date, '["VARCHAR"]')) AS DATE) AS day FROM staged_matches) x
+  GROUP BY match_id),
+entries AS (
+  SELECT match_id, team1 AS team_name, unnest(from_json(team1_players, '["VARCHAR"]')) AS name FROM staged_matches
+  UNION ALL
+  SELECT match_id, team2, unnest(from_json(team2_players, '["VARCHAR"]')) FROM staged_matches)
+SELECT f.fixed AS player_name, e.team_name, count(DISTINCT e.match_id) AS matches,
+       min(d.first_day) AS first_date, max(d.last_day) AS last_date
+FROM entries e JOIN fixed_names f ON f.name = e.name LEFT JOIN days d USING (match_id)
+GROUP BY f.fixed, e.team_name
+"""
+
+PLAYER_NAME_VARIANTS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """,
+names AS (SELECT DISTINCT fixed AS name FROM fixed_names)
+SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS name_key, list(name ORDER BY name) AS variants,
+       count(*) AS n_variants
+FROM names GROUP BY name_key HAVING count(*) >= 2
+"""

@@ -74,3 +74,47 @@ def approx_match_total_quantiles(star: Star, accuracy: int = 10000) -> DataFrame
             .agg(F.count("*").alias("n"), pct.alias("q"))
             .select("match_type", "n", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99")))
+
+
+# Reference SQL (DuckDB), over the staged tables registered under their own names.
+TEAM_RESULTS_SQL = """
+WITH sides AS (
+  SELECT team1 AS team_name, match_type, winning_team FROM staged_matches
+  UNION ALL SELECT team2, match_type, winning_team FROM staged_matches)
+SELECT team_name, match_type, count(*) AS played,
+       count(*) FILTER (WHERE winning_team = team_name) AS won,
+       count(*) FILTER (WHERE winning_team IS NOT NULL AND winning_team <> team_name) AS lost,
+       count(*) FILTER (WHERE winning_team IS NULL) AS undecided
+FROM sides WHERE team_name IS NOT NULL GROUP BY team_name, match_type
+"""
+
+HEAD_TO_HEAD_SQL = """
+WITH pairs AS (
+  SELECT least(team1, team2) AS team_a, greatest(team1, team2) AS team_b, match_type, winning_team
+  FROM staged_matches)
+SELECT team_a, team_b, match_type, count(*) AS matches,
+       count(*) FILTER (WHERE winning_team = team_a) AS wins_a,
+       count(*) FILTER (WHERE winning_team = team_b) AS wins_b,
+       count(*) FILTER (WHERE winning_team IS NULL) AS undecided
+FROM pairs GROUP BY team_a, team_b, match_type
+"""
+
+CITY_SCORING_PROFILE_SQL = """
+WITH totals AS (
+  SELECT i.match_id, CAST(sum(d.total_runs) AS BIGINT) AS total_runs
+  FROM staged_deliveries d JOIN staged_overs o USING (over_id) JOIN staged_innings i USING (innings_id)
+  GROUP BY i.match_id)
+SELECT m.city, m.match_type, count(*) AS matches, avg(t.total_runs) AS mean_runs, max(t.total_runs) AS max_runs
+FROM staged_matches m JOIN totals t USING (match_id)
+WHERE t.total_runs IS NOT NULL
+GROUP BY m.city, m.match_type
+"""
+
+DISMISSAL_KINDS_BY_MATCH_TYPE_SQL = """
+WITH counts AS (
+  SELECT m.match_type, w.kind, count(*) AS wickets
+  FROM staged_wickets w JOIN staged_deliveries d USING (delivery_id) JOIN staged_overs o USING (over_id)
+  JOIN staged_innings i USING (innings_id) JOIN staged_matches m USING (match_id)
+  GROUP BY m.match_type, w.kind)
+SELECT match_type, kind, wickets, wickets / sum(wickets) OVER (PARTITION BY match_type) AS share FROM counts
+"""

@@ -8,7 +8,7 @@ whose output holds generated ids, or which parse JSON documents, have no entry.
 from __future__ import annotations
 
 from creasework.operators import cleanse, quality
-from creasework.plans import questions
+from creasework.plans import careers, questions, teams
 
 
 def reference_sql() -> dict[str, str]:
@@ -32,4 +32,16 @@ def reference_sql() -> dict[str, str]:
         "length_violations": quality.LENGTH_VIOLATIONS_SQL,
         "reconcile_staging_star_counts": quality.RECONCILE_STAGING_STAR_COUNTS_SQL,
         "null_parent_key_counts": quality.NULL_PARENT_KEY_COUNTS_SQL,
+        "team_results": teams.TEAM_RESULTS_SQL,
+        "head_to_head": teams.HEAD_TO_HEAD_SQL,
+        "city_scoring_profile": teams.CITY_SCORING_PROFILE_SQL,
+        "dismissal_kinds_by_match_type": teams.DISMISSAL_KINDS_BY_MATCH_TYPE_SQL,
+        "batter_career_stats": careers.BATTER_CAREER_STATS_SQL,
+        "bowler_career_stats": careers.BOWLER_CAREER_STATS_SQL,
+        "innings_scorecard": careers.INNINGS_SCORECARD_SQL,
+        "innings_run_progression": careers.INNINGS_RUN_PROGRESSION_SQL,
+        "batting_partnerships": careers.BATTING_PARTNERSHIPS_SQL,
+        "season_run_leaders": careers.SEASON_RUN_LEADERS_SQL,
+        "player_appearances": careers.PLAYER_APPEARANCES_SQL,
+        "player_name_variants": careers.PLAYER_NAME_VARIANTS_SQL,
     }
