@@ -164,14 +164,17 @@ def tidy_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 def tidy_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     rules = load_rules(read_name_fixes(spark, folder))
-    deliveries = read_staging(spark, folder)["staged_deliveries"]
-    return cleanse.tidy_deliveries(deliveries, rules).select("delivery_id", "batter", "bowler", "non_striker")
+    staging = read_staging(spark, folder)
+    fixes = cleanse.changed_names(staging, rules)
+    return (cleanse.tidy_deliveries(staging["staged_deliveries"], rules, fixes)
+            .select("delivery_id", "batter", "bowler", "non_striker"))
 
 
 def tidy_wickets(spark: SparkSession, folder: str) -> DataFrame:
     rules = load_rules(read_name_fixes(spark, folder))
-    wickets = read_staging(spark, folder)["staged_wickets"]
-    return cleanse.tidy_wickets(wickets, rules).select("wicket_id", "player_out", "kind")
+    staging = read_staging(spark, folder)
+    fixes = cleanse.changed_names(staging, rules)
+    return cleanse.tidy_wickets(staging["staged_wickets"], rules, fixes).select("wicket_id", "player_out", "kind")
 
 
 def duplicate_staged_matches(spark: SparkSession, folder: str) -> DataFrame:

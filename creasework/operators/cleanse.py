@@ -1,8 +1,16 @@
 """Repairing misspelled player names in the six name columns of staging.
 
 The columns are the elements of both rosters, the three delivery roles and the
-dismissed player. Repairs are row-local expressions, so tidying a table is one
-narrow projection: no shuffle, and the row count never changes.
+dismissed player. The row count never changes.
+
+Rosters are repaired row by row. The delivery and wicket columns hold the same few
+thousand names millions of times, so staging is tidied through a map of changed
+names instead: every distinct name is repaired once and the names a repair changes
+are written as a table under the shared folder. Each name column is then looked up
+in that map with a left join. The planner reads the map's size from its files: under
+the broadcast threshold it is sent to every task and the join is a hash lookup inside
+the scan (no shuffle of the large tables); above it, the join is shuffled. Both give
+the same rows.
 """
 
 from __future__ import annotations
@@ -12,6 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasework.operators.star import player_names
+from creasework.session import new_run_dir
+
 from creasework.functions.names import REPAIRED_NAMES_SQL, Rules, repair, repair_array
 
 # Name columns of each staging table: (table, column, holds an array of names).
@@ -25,6 +36,27 @@ NAME_COLUMNS = [
 ]
 
 
+def changed_names(staging: dict[str, DataFrame], rules: Rules) -> DataFrame:
+    """(name, fixed) for every distinct staged name a repair changes, written as a
+    table under the shared folder, so the planner knows its size on disk."""
+    names = player_names(staging["staged_matches"], staging["staged_deliveries"], staging["staged_wickets"])
+    changed = (names.select("name", repair("name", rules).alias("fixed"))
+               .where(F.col("name") != F.col("fixed")))
+    spark = names.sparkSession
+    folder = new_run_dir(spark, "changed-names")
+    changed.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _looked_up(df: DataFrame, columns: list[str], fixes: DataFrame) -> DataFrame:
+    order = df.columns
+    for col in columns:
+        lookup = fixes.select(F.col("name").alias(col), F.col("fixed").alias("_fixed"))
+        df = (df.join(lookup, col, "left")
+              .withColumn(col, F.coalesce("_fixed", col)).drop("_fixed"))
+    return df.select(*order)
+
+
 def _repaired(table: str, rules: Rules) -> dict:
     return {col: (repair_array(col, rules) if is_array else repair(col, rules))
             for t, col, is_array in NAME_COLUMNS if t == table}
@@ -35,22 +67,28 @@ def tidy_rosters(matches: DataFrame, rules: Rules) -> DataFrame:
     return matches.withColumns(_repaired("staged_matches", rules))
 
 
-def tidy_deliveries(deliveries: DataFrame, rules: Rules) -> DataFrame:
-    """Batter, bowler and non-striker repaired; other text stays exactly as it was."""
+def tidy_deliveries(deliveries: DataFrame, rules: Rules, fixes: DataFrame | None = None) -> DataFrame:
+    """Batter, bowler and non-striker repaired; other text stays exactly as it was.
+    With ``fixes`` (see ``changed_names``) the names are looked up instead."""
+    if fixes is not None:
+        return _looked_up(deliveries, ["batter", "bowler", "non_striker"], fixes)
     return deliveries.withColumns(_repaired("staged_deliveries", rules))
 
 
-def tidy_wickets(wickets: DataFrame, rules: Rules) -> DataFrame:
+def tidy_wickets(wickets: DataFrame, rules: Rules, fixes: DataFrame | None = None) -> DataFrame:
     """The dismissed player repaired; the kind is copied."""
+    if fixes is not None:
+        return _looked_up(wickets, ["player_out"], fixes)
     return wickets.withColumns(_repaired("staged_wickets", rules))
 
 
 def tidy_staging(staging: dict[str, DataFrame], rules: Rules) -> dict[str, DataFrame]:
     """Staging with all six name columns repaired."""
+    fixes = changed_names(staging, rules) if rules else None
     out = dict(staging)
     out["staged_matches"] = tidy_rosters(staging["staged_matches"], rules)
-    out["staged_deliveries"] = tidy_deliveries(staging["staged_deliveries"], rules)
-    out["staged_wickets"] = tidy_wickets(staging["staged_wickets"], rules)
+    out["staged_deliveries"] = tidy_deliveries(staging["staged_deliveries"], rules, fixes)
+    out["staged_wickets"] = tidy_wickets(staging["staged_wickets"], rules, fixes)
     return out
 
 
