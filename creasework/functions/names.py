@@ -52,6 +52,12 @@ def _rule_array(rules: Rules) -> Column:
     return F.from_json(F.lit(text), "array<struct<bad: string, good: string>>")
 
 
+def may_change(col: Column | str, rules: Rules) -> Column:
+    """False for values no rule can change (see the guard above); true otherwise."""
+    src = F.col(col) if isinstance(col, str) else col
+    return src.rlike(_guard_pattern(rules)) if rules else F.lit(False)
+
+
 def repair(col: Column | str, rules: Rules) -> Column:
     """Apply every rule, in order, to one string column.
 

@@ -24,15 +24,16 @@ from creasework.sources.warehouse import Warehouse
 from creasework.streaming import ingest as streaming
 
 
-def tidied_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Staging of a folder with the folder's name repairs applied."""
-    rules = load_rules(read_name_fixes(spark, folder))
-    return cleanse.tidy_staging(read_staging(spark, folder), rules)
+def tidied_staging(spark: SparkSession, folder: str, raw: dict[str, DataFrame] | None = None):
+    """Staging of a folder with the folder's name repairs applied, planned on use."""
+    raw = raw if raw is not None else read_staging(spark, folder)
+    return cleanse.tidy_staging(raw, lambda: load_rules(read_name_fixes(spark, folder)))
 
 
-def star_of(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The star built from a folder's tidied staging, as lazy plans."""
-    return build_star(spark, tidied_staging(spark, folder))
+def star_of(spark: SparkSession, folder: str):
+    """The star built from a folder's tidied staging, each table planned on use."""
+    raw = read_staging(spark, folder)
+    return build_star(spark, tidied_staging(spark, folder, raw), raw)
 
 
 # The ten questions -----------------------------------------------------------------
@@ -240,8 +241,9 @@ def fact_match(spark: SparkSession, folder: str) -> DataFrame:
 
 # Checks of the star against staging --------------------------------------------------
 def _staging_and_star(spark: SparkSession, folder: str):
-    staging = tidied_staging(spark, folder)
-    return staging, build_star(spark, staging)
+    raw = read_staging(spark, folder)
+    staging = tidied_staging(spark, folder, raw)
+    return staging, build_star(spark, staging, raw)
 
 
 def reconcile_staging_star_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,8 +381,9 @@ def batting_partnerships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_run_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    staging = tidied_staging(spark, folder)
-    return careers.season_run_leaders(build_star(spark, staging), staging["staged_matches"])
+    raw = read_staging(spark, folder)
+    return careers.season_run_leaders(build_star(spark, tidied_staging(spark, folder, raw), raw),
+                                      raw["staged_matches"])
 
 
 def player_appearances(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ dismissed player. The row count never changes.
 
 Rosters are repaired row by row. The delivery and wicket columns hold the same few
 thousand names millions of times, so staging is tidied through a map of changed
-names instead: every distinct name is repaired once and the names a repair changes
-are written as a table under the shared folder. Each name column is then looked up
+names instead: every distinct name that a rule could touch (by the exact guard of
+``functions.names``) is repaired once, and the names a repair changes are written as a table under the shared folder. Each name column is then looked up
 in that map with a left join. The planner reads the map's size from its files: under
 the broadcast threshold it is sent to every task and the join is a hash lookup inside
 the scan (no shuffle of the large tables); above it, the join is shuffled. Both give
@@ -15,15 +15,16 @@ the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creasework.operators.star import player_names
 from creasework.session import new_run_dir
+from creasework.tables import LazyTables
 
-from creasework.functions.names import REPAIRED_NAMES_SQL, Rules, repair, repair_array
+from creasework.functions.names import REPAIRED_NAMES_SQL, Rules, may_change, repair, repair_array
 
 # Name columns of each staging table: (table, column, holds an array of names).
 NAME_COLUMNS = [
@@ -39,8 +40,13 @@ NAME_COLUMNS = [
 def changed_names(staging: dict[str, DataFrame], rules: Rules) -> DataFrame:
     """(name, fixed) for every distinct staged name a repair changes, written as a
     table under the shared folder, so the planner knows its size on disk."""
-    names = player_names(staging["staged_matches"], staging["staged_deliveries"], staging["staged_wickets"])
-    changed = (names.select("name", repair("name", rules).alias("fixed"))
+    matches, deliveries = staging["staged_matches"], staging["staged_deliveries"]
+    names = (matches.select(F.explode(F.concat(F.coalesce("team1_players", F.array()),
+                                               F.coalesce("team2_players", F.array()))).alias("name"))
+             .unionByName(deliveries.select(F.explode(F.array("batter", "bowler", "non_striker")).alias("name")))
+             .unionByName(staging["staged_wickets"].select(F.col("player_out").alias("name"))))
+    candidates = names.where(may_change("name", rules)).distinct()
+    changed = (candidates.select("name", repair("name", rules).alias("fixed"))
                .where(F.col("name") != F.col("fixed")))
     spark = names.sparkSession
     folder = new_run_dir(spark, "changed-names")
@@ -82,31 +88,50 @@ def tidy_wickets(wickets: DataFrame, rules: Rules, fixes: DataFrame | None = Non
     return wickets.withColumns(_repaired("staged_wickets", rules))
 
 
-def tidy_staging(staging: dict[str, DataFrame], rules: Rules) -> dict[str, DataFrame]:
-    """Staging with all six name columns repaired."""
-    fixes = changed_names(staging, rules) if rules else None
-    out = dict(staging)
-    out["staged_matches"] = tidy_rosters(staging["staged_matches"], rules)
-    out["staged_deliveries"] = tidy_deliveries(staging["staged_deliveries"], rules, fixes)
-    out["staged_wickets"] = tidy_wickets(staging["staged_wickets"], rules, fixes)
-    return out
+def tidy_staging(staging: Mapping[str, DataFrame], rules: Rules | Callable[[], Rules]) -> LazyTables:
+    """Staging with all six name columns repaired, each table planned on first use.
+
+    ``rules`` may be a function that loads them, so a job that needs no repaired
+    table never reads them.
+    """
+    memo: dict[str, object] = {}
+
+    def get_rules() -> Rules:
+        if "rules" not in memo:
+            memo["rules"] = rules() if callable(rules) else rules
+        return memo["rules"]
+
+    def fixes() -> DataFrame | None:
+        if "fixes" not in memo:
+            memo["fixes"] = changed_names(staging, get_rules()) if get_rules() else None
+        return memo["fixes"]
+
+    factories = {t: (lambda t=t: staging[t]) for t in staging}
+    factories["staged_matches"] = lambda: tidy_rosters(staging["staged_matches"], get_rules())
+    factories["staged_deliveries"] = lambda: tidy_deliveries(staging["staged_deliveries"], get_rules(), fixes())
+    factories["staged_wickets"] = lambda: tidy_wickets(staging["staged_wickets"], get_rules(), fixes())
+    return LazyTables(factories)
 
 
-def tidy_report(staging: dict[str, DataFrame], rules: Rules) -> DataFrame:
+def tidy_report(staging: Mapping[str, DataFrame], rules: Rules, fixes: DataFrame | None = None) -> DataFrame:
     """Rows whose value a repair changes, per table and name column: always six rows.
 
-    One aggregate pass per table counts every column of that table at once.
+    Rosters are compared element-wise in one aggregate pass over the matches; the
+    other columns count the rows whose name is in the map of changed names.
     """
-    parts = []
-    for table in ("staged_matches", "staged_deliveries", "staged_wickets"):
-        repaired = _repaired(table, rules)
-        counts = staging[table].agg(*[
-            F.count_if(~F.col(col).eqNullSafe(expr)).alias(col) for col, expr in repaired.items()])
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                     F.col(col).cast("bigint").alias("rows_changed"))
-            for col in repaired])).alias("r")).select("r.*")
-        parts.append(stacked)
+    fixes = fixes if fixes is not None else changed_names(staging, rules)
+    rosters = _repaired("staged_matches", rules)
+    counts = staging["staged_matches"].agg(*[
+        F.count_if(~F.col(col).eqNullSafe(expr)).alias(col) for col, expr in rosters.items()])
+    parts = [counts.select(F.explode(F.array(*[
+        F.struct(F.lit("staged_matches").alias("table_name"), F.lit(col).alias("column_name"),
+                 F.col(col).cast("bigint").alias("rows_changed")) for col in rosters])).alias("r")).select("r.*")]
+    for table, col, is_array in NAME_COLUMNS:
+        if is_array:
+            continue
+        changed = staging[table].select(col).join(fixes.select(F.col("name").alias(col)), col, "left_semi")
+        parts.append(changed.agg(F.count("*").alias("rows_changed")).select(
+            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "rows_changed"))
     return reduce(DataFrame.unionByName, parts)
 
 

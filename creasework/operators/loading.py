@@ -287,12 +287,14 @@ def tidy(warehouse: Warehouse, rules: Rules) -> DataFrame:
     version, entries = warehouse.state("staging")
     staging = warehouse.staging()
     batch = warehouse.new_data_dir()
-    report_path = warehouse.write_table(cleanse.tidy_report(staging, rules), f"{batch}/changes")
+    fixes = cleanse.changed_names(staging, rules)
+    report_path = warehouse.write_table(cleanse.tidy_report(staging, rules, fixes), f"{batch}/changes")
     report = spark.read.parquet(report_path)
     if report.where(F.col("rows_changed") > 0).limit(1).collect():
-        tidied = cleanse.tidy_staging(staging, rules)
-        names = ["staged_matches", "staged_deliveries", "staged_wickets"]
-        rewritten = write_batch(warehouse, {t: tidied[t] for t in names}, batch)
+        tidied = {"staged_matches": cleanse.tidy_rosters(staging["staged_matches"], rules),
+                  "staged_deliveries": cleanse.tidy_deliveries(staging["staged_deliveries"], rules, fixes),
+                  "staged_wickets": cleanse.tidy_wickets(staging["staged_wickets"], rules, fixes)}
+        rewritten = write_batch(warehouse, tidied, batch)
         warehouse.commit("staging", {**entries, **_typed(rewritten)}, version)
     return report
 

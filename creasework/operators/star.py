@@ -19,11 +19,14 @@ Plan shape, chosen for very large delivery tables:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasework.functions.ids import date_id, name_id
 from creasework.schemas import CALENDAR_END, CALENDAR_START, STAR_COLUMNS
+from creasework.tables import LazyTables
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -169,22 +172,33 @@ def match_innings_bridge(innings: DataFrame) -> DataFrame:
     return innings.select("match_id", "innings_id")
 
 
-def build_star(spark: SparkSession, staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All twelve star tables, as lazy plans over tidied staging."""
-    m, i, o = staging["staged_matches"], staging["staged_innings"], staging["staged_overs"]
-    d, w = staging["staged_deliveries"], staging["staged_wickets"]
-    teams = dim_team(m)
-    return {
-        "dim_date": dim_date(spark),
-        "dim_team": teams,
-        "dim_player": dim_player(m, d, w),
-        "dim_city": dim_city(m),
-        "dim_innings": dim_innings(i, teams),
-        "dim_overs": dim_overs(o),
-        "dim_deliveries": dim_deliveries(d),
-        "dim_wicket": dim_wicket(w),
-        "fact_match": fact_match(m, i, o, d, teams),
-        "match_player_bridge": match_player_bridge(m),
-        "match_date_bridge": match_date_bridge(m),
-        "match_innings_bridge": match_innings_bridge(i),
-    }
+def build_star(spark: SparkSession, staging: Mapping[str, DataFrame],
+               raw: Mapping[str, DataFrame] | None = None) -> LazyTables:
+    """All twelve star tables over tidied staging, each planned on first use.
+
+    Tables without player names (the fact, its totals, teams, cities, innings, overs
+    and dates) may read ``raw``, the untidied staging, so they never wait for the
+    name repair.
+    """
+    raw = raw if raw is not None else staging
+
+    def teams() -> DataFrame:
+        return tables["dim_team"]
+
+    tables = LazyTables({
+        "dim_date": lambda: dim_date(spark),
+        "dim_team": lambda: dim_team(raw["staged_matches"]),
+        "dim_player": lambda: dim_player(staging["staged_matches"], staging["staged_deliveries"],
+                                         staging["staged_wickets"]),
+        "dim_city": lambda: dim_city(raw["staged_matches"]),
+        "dim_innings": lambda: dim_innings(raw["staged_innings"], teams()),
+        "dim_overs": lambda: dim_overs(raw["staged_overs"]),
+        "dim_deliveries": lambda: dim_deliveries(staging["staged_deliveries"]),
+        "dim_wicket": lambda: dim_wicket(staging["staged_wickets"]),
+        "fact_match": lambda: fact_match(raw["staged_matches"], raw["staged_innings"], raw["staged_overs"],
+                                         raw["staged_deliveries"], teams()),
+        "match_player_bridge": lambda: match_player_bridge(staging["staged_matches"]),
+        "match_date_bridge": lambda: match_date_bridge(raw["staged_matches"]),
+        "match_innings_bridge": lambda: match_innings_bridge(raw["staged_innings"]),
+    })
+    return tables
