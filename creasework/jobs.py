@@ -149,8 +149,9 @@ def late_file_arrivals(spark: SparkSession, folder: str, days: int = 30) -> Data
     match's last playing day (midnight UTC)."""
     docs = valid_documents(spark, folder)
     last = F.array_max(F.transform("doc.info.dates", lambda d: F.try_to_date(d, "yyyy-MM-dd")))
-    late = (F.floor((F.unix_micros("received_at") - F.unix_micros(F.col("last_match_date").cast("timestamp")))
-                    / F.lit(86_400_000_000)).cast("int"))
+    day = 86_400_000_000
+    late = F.floor((F.unix_micros("received_at") - F.unix_date("last_match_date").cast("bigint") * day)
+                   / F.lit(day)).cast("int")
     return (docs.select("file_name", last.alias("last_match_date"), "received_at")
             .withColumn("days_late", late)
             .where(F.col("days_late") > days))
@@ -282,7 +283,7 @@ def check_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     staging, built = _staging_and_star(spark, folder)
-    return {**staging, **built}
+    return {**staging, **{t: built[t] for t in STAR_TABLES}}
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,3 +438,8 @@ def stream_ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_event_wicket_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The per-event wicket leaderboard kept current by the stream of landed files."""
     return streaming.leaderboard(streaming.event_wickets(_streamed_warehouse(spark, folder)))
+
+
+def wicket_flag_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries whose wicket flag disagrees with their dismissal rows."""
+    return quality.wicket_flag_mismatches(read_staging(spark, folder))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from creasework.functions.names import Rules
 from creasework.operators import cleanse, flatten, keys, quality, validate
 from creasework.operators import star as star_ops
-from creasework.schemas import STAGING_COLUMNS, STAGING_KEYS, STAGING_TABLES
+from creasework.schemas import STAGING_COLUMNS, STAGING_KEYS, STAGING_TABLES, STAR_TABLES
 from creasework.sources.documents import current_files, json_files, parse_documents, stem
 from creasework.sources.warehouse import TYPED, Warehouse
 
@@ -314,7 +314,8 @@ def publish_star(warehouse: Warehouse, staging: dict[str, DataFrame] | None = No
     spark = warehouse.spark
     staging = staging or warehouse.staging()
     snapshot = warehouse.new_data_dir()
-    paths = write_batch(warehouse, star_ops.build_star(spark, staging), snapshot)
+    built = star_ops.build_star(spark, staging)
+    paths = write_batch(warehouse, {t: built[t] for t in STAR_TABLES}, snapshot)
     written = {t: spark.read.parquet(p) for t, p in paths.items()}
     checks_path = warehouse.write_table(quality.load_checks(staging, written), f"{snapshot}/_load_checks")
     checks = spark.read.parquet(checks_path)

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasework.operators.star import deliveries_without_players
 from creasework.schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, TEXT_WIDTHS
 
 Tables = dict[str, DataFrame]
@@ -36,9 +37,14 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
     return df.agg(F.count("*").alias(alias))
 
 
+def _star_table(star: Tables, name: str) -> DataFrame:
+    """A star table for counting; deliveries without resolving their players."""
+    return deliveries_without_players(star) if name == "dim_deliveries" else star[name]
+
+
 def reconcile_counts(staging: Tables, star: Tables) -> DataFrame:
     """Row counts of each staging table beside its star table."""
-    parts = [_count(staging[s], "staging_row_count").crossJoin(_count(star[t], "star_schema_row_count"))
+    parts = [_count(staging[s], "staging_row_count").crossJoin(_count(_star_table(star, t), "star_schema_row_count"))
              .select(F.lit(s).alias("table_name"), "staging_row_count", "star_schema_row_count")
              for s, t in STAR_OF_STAGING]
     return reduce(DataFrame.unionByName, parts)
@@ -72,7 +78,7 @@ def null_parent_keys(star: Tables) -> DataFrame:
     """NULL parent keys in the innings bridge, the overs and the deliveries."""
     return (null_count(star["match_innings_bridge"], "match_id", "null_matches")
             .crossJoin(null_count(star["dim_overs"], "innings_id", "null_innings"))
-            .crossJoin(null_count(star["dim_deliveries"], "over_id", "null_overs")))
+            .crossJoin(null_count(deliveries_without_players(star), "over_id", "null_overs")))
 
 
 def childless(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
@@ -98,7 +104,7 @@ def load_checks(staging: Tables, star: Tables) -> DataFrame:
     parts = []
     for (s, t), name in zip(STAR_OF_STAGING, ["count_matches", "count_innings", "count_overs",
                                                  "count_deliveries", "count_wickets"]):
-        parts.append(_count(staging[s], "staging_count").crossJoin(_count(star[t], "star_count"))
+        parts.append(_count(staging[s], "staging_count").crossJoin(_count(_star_table(star, t), "star_count"))
                      .select(F.lit(name).alias("check_name"), "staging_count", "star_count",
                              F.abs(F.col("staging_count") - F.col("star_count")).alias("offending")))
 
@@ -189,6 +195,24 @@ def length_violations(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def wicket_flag_mismatches(staging: Tables) -> DataFrame:
+    """Deliveries flagged as taking a wicket with no dismissal row, and dismissal rows
+    on deliveries not flagged: delivery_id, wicket_taken, dismissals and issue.
+
+    A flag with an empty dismissal list is how the files mark some deliveries, so the
+    first kind is informational; the second means a dismissal was staged without
+    its delivery being marked. Dismissals are counted per delivery before the join.
+    """
+    per_delivery = staging["staged_wickets"].groupBy("delivery_id").agg(F.count("*").alias("dismissals"))
+    joined = (staging["staged_deliveries"].select("delivery_id", "wicket_taken")
+              .join(per_delivery, "delivery_id", "left")
+              .withColumn("dismissals", F.coalesce("dismissals", F.lit(0)).cast("bigint")))
+    issue = (F.when(F.col("wicket_taken") & (F.col("dismissals") == 0), F.lit("flag_without_dismissal"))
+             .when(~F.coalesce(F.col("wicket_taken"), F.lit(False)) & (F.col("dismissals") > 0),
+                   F.lit("dismissal_without_flag")))
+    return joined.withColumn("issue", issue).where(F.col("issue").isNotNull())
+
+
 def failed_checks(checks: DataFrame) -> DataFrame:
     """Load checks that must stop a refresh: any nonzero check except the warnings."""
     return checks.where((F.col("offending") > 0) & ~F.col("check_name").isin(*WARNING_CHECKS))
@@ -254,3 +278,15 @@ SELECT (SELECT count(*) FROM staged_innings WHERE match_id IS NULL) AS null_matc
         WHERE over_id IS NULL AND batter IS NOT NULL AND bowler IS NOT NULL
           AND non_striker IS NOT NULL) AS null_overs
 """
+
+WICKET_FLAG_MISMATCHES_SQL = """
+WITH per_delivery AS (SELECT delivery_id, count(*) AS dismissals FROM staged_wickets GROUP BY delivery_id),
+joined AS (
+  SELECT d.delivery_id, d.wicket_taken, coalesce(p.dismissals, 0) AS dismissals
+  FROM staged_deliveries d LEFT JOIN per_delivery p USING (delivery_id))
+SELECT delivery_id, wicket_taken, dismissals,
+       CASE WHEN wicket_taken AND dismissals = 0 THEN 'flag_without_dismissal'
+            ELSE 'dismissal_without_flag' END AS issue
+FROM joined
+WHERE (wicket_taken AND dismissals = 0) OR (NOT coalesce(wicket_taken, false) AND dismissals > 0)
+"""

@@ -105,6 +105,20 @@ def dim_deliveries(deliveries: DataFrame) -> DataFrame:
         "total_runs", "batter_runs", "extras", "wicket_taken")
 
 
+def delivery_facts(deliveries: DataFrame) -> DataFrame:
+    """The rows of ``dim_deliveries`` without player ids."""
+    named = deliveries.where(F.col("batter").isNotNull() & F.col("bowler").isNotNull()
+                             & F.col("non_striker").isNotNull())
+    return named.select("delivery_id", "over_id", "delivery_number", "total_runs", "batter_runs",
+                        "extras", "wicket_taken")
+
+
+def deliveries_without_players(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Delivery rows for jobs that need no player: the name-free projection when the
+    star mapping has one, else the delivery dimension."""
+    return star["delivery_facts"] if "delivery_facts" in star else star["dim_deliveries"]
+
+
 def dim_wicket(wickets: DataFrame) -> DataFrame:
     """Staged dismissals with the dismissed player as a player id."""
     return (wickets.where(F.col("player_out").isNotNull())
@@ -200,5 +214,8 @@ def build_star(spark: SparkSession, staging: Mapping[str, DataFrame],
         "match_player_bridge": lambda: match_player_bridge(staging["staged_matches"]),
         "match_date_bridge": lambda: match_date_bridge(raw["staged_matches"]),
         "match_innings_bridge": lambda: match_innings_bridge(raw["staged_innings"]),
+        # Not a star table: the rows of dim_deliveries without the player ids, for
+        # jobs that need no player and so should not look any name up.
+        "delivery_facts": lambda: delivery_facts(raw["staged_deliveries"]),
     })
     return tables

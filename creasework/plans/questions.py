@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasework.functions.names import REPAIRED_NAMES_SQL
+from creasework.operators.star import deliveries_without_players
 from creasework.schemas import NOT_BOWLER_WICKETS, STAR_COLUMNS
 
 Star = dict[str, DataFrame]
@@ -54,7 +55,7 @@ def matches_in_city(star: Star, city: str = "Sydney") -> DataFrame:
 # 2 -------------------------------------------------------------------------------
 def wickets_per_match(star: Star) -> DataFrame:
     """Wicket-flagged deliveries per match that has deliveries (zero is a value)."""
-    per_over = (star["dim_deliveries"]
+    per_over = (deliveries_without_players(star)
                 .groupBy("over_id")
                 .agg(F.sum(F.col("wicket_taken").cast("int")).alias("flags")))
     return (per_over.join(over_matches(star), "over_id")

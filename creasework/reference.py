@@ -32,6 +32,7 @@ def reference_sql() -> dict[str, str]:
         "length_violations": quality.LENGTH_VIOLATIONS_SQL,
         "reconcile_staging_star_counts": quality.RECONCILE_STAGING_STAR_COUNTS_SQL,
         "null_parent_key_counts": quality.NULL_PARENT_KEY_COUNTS_SQL,
+        "wicket_flag_mismatches": quality.WICKET_FLAG_MISMATCHES_SQL,
         "team_results": teams.TEAM_RESULTS_SQL,
         "head_to_head": teams.HEAD_TO_HEAD_SQL,
         "city_scoring_profile": teams.CITY_SCORING_PROFILE_SQL,
