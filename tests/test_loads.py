@@ -99,3 +99,21 @@ def test_stream_restart_gives_same_tables(spark, small):
     board = sorted(tuple(r) for r in streaming.leaderboard(streaming.event_wickets(one_go)).collect())
     assert board == sorted(tuple(r) for r in streaming.leaderboard(streaming.event_wickets(stopped)).collect())
     assert loaded(one_go)
+
+
+def test_stream_loads_earliest_valid_arrival_of_each_new_stem(spark):
+    from tests import brute
+    from tests.conftest import scale
+    folder = scale("odd")
+    staged = {r.source_filename for r in spark.read.parquet(f"{folder}/staged_matches.parquet").collect()}
+    expected = {}
+    for name, received, body in sorted((tuple(r) for r in read_match_files(spark, folder).collect()),
+                                       key=lambda r: r[1]):
+        if not name.endswith(".json"):
+            continue
+        stem = name[: -len(".json")]
+        if stem in staged or stem in expected or brute.problem(body) is not None:
+            continue
+        expected[stem] = received
+    got = {r.source_filename: r.received_at for r in jobs.stream_ingest_match_files(spark, folder).collect()}
+    assert got == expected
