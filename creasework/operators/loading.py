@@ -14,6 +14,7 @@ from it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -130,9 +131,20 @@ def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime,
     }
 
 
+# Tables of one batch written at the same time; each write is its own Spark job.
+CONCURRENT_WRITES = 2
+
+
 def write_batch(warehouse: Warehouse, tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write every table of a batch under one folder; returns table -> path."""
-    return {name: warehouse.write_table(df, f"{folder}/{name}") for name, df in tables.items()}
+    """Write every table of a batch under one folder; returns table -> path.
+
+    The writes are submitted as concurrent Spark jobs, so small tables do not wait
+    for one another and the cluster stays busy. Nothing is published here: a failed
+    write leaves unreferenced folders and the caller does not commit.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(warehouse.write_table, df, f"{folder}/{name}") for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def cascade(staging: dict[str, DataFrame], removed_matches: DataFrame) -> dict[str, DataFrame]:
