@@ -168,18 +168,25 @@ def match_date_bridge(matches: DataFrame) -> DataFrame:
     return match_dates(matches).select("match_id", date_id("date").alias("date_id"))
 
 
-def match_player_bridge(matches: DataFrame) -> DataFrame:
-    """Distinct (player, match, team) from both rosters.
-
-    De-duplicated inside each match row, so no shuffle is needed.
-    """
+def roster_entries(matches: DataFrame) -> DataFrame:
+    """Distinct (player name, match, team name) from both rosters, de-duplicated
+    inside each match row."""
     def side(players: str, team: str):
         return F.transform(F.coalesce(players, F.array()),
                            lambda n: F.struct(n.alias("name"), F.col(team).alias("team")))
     entries = F.array_distinct(F.concat(side("team1_players", "team1"), side("team2_players", "team2")))
     return (matches.select("match_id", F.explode(entries).alias("e"))
             .where(F.col("e.name").isNotNull() & F.col("e.team").isNotNull())
-            .select(name_id("e.name").alias("player_id"), "match_id", name_id("e.team").alias("team_id")))
+            .select(F.col("e.name").alias("player_name"), "match_id", F.col("e.team").alias("team_name")))
+
+
+def match_player_bridge(matches: DataFrame) -> DataFrame:
+    """Distinct (player, match, team) from both rosters, as ids.
+
+    De-duplicated inside each match row, so no shuffle is needed.
+    """
+    return roster_entries(matches).select(name_id("player_name").alias("player_id"), "match_id",
+                                          name_id("team_name").alias("team_id"))
 
 
 def match_innings_bridge(innings: DataFrame) -> DataFrame:
@@ -217,5 +224,7 @@ def build_star(spark: SparkSession, staging: Mapping[str, DataFrame],
         # Not a star table: the rows of dim_deliveries without the player ids, for
         # jobs that need no player and so should not look any name up.
         "delivery_facts": lambda: delivery_facts(raw["staged_deliveries"]),
+        # Not a star table: the rows of match_player_bridge with names, not ids.
+        "roster_entries": lambda: roster_entries(staging["staged_matches"]),
     })
     return tables

@@ -66,6 +66,9 @@ def wickets_per_match(star: Star) -> DataFrame:
 # 3 -------------------------------------------------------------------------------
 def players_for_team(star: Star, team: str = "Pakistan") -> DataFrame:
     """Distinct players ever on one team's roster."""
+    if "roster_entries" in star:
+        return (star["roster_entries"].where(F.col("team_name") == F.lit(team))
+                .select("player_name").distinct())
     team_ids = star["dim_team"].where(F.col("team_name") == F.lit(team)).select("team_id")
     ids = (star["match_player_bridge"].join(team_ids, "team_id", "left_semi")
            .select("player_id").distinct())
