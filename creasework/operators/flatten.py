@@ -19,12 +19,12 @@ def win_columns(outcome: Column) -> tuple[Column, Column]:
     then runs."""
     by, has_winner = outcome["by"], outcome["winner"].isNotNull()
     kinds = [("wickets", by["wickets"]), ("innings", by["innings"]), ("runs", by["runs"])]
-    win_type = F.when(F.lit(False), F.lit(None).cast("string"))
-    win_margin = F.when(F.lit(False), F.lit(None).cast("int"))
-    for kind, value in kinds:
+    win_type = F.lit(None).cast("string")
+    win_margin = F.lit(None).cast("int")
+    for kind, value in reversed(kinds):
         present = has_winner & value.isNotNull()
-        win_type = win_type.when(present, F.lit(kind))
-        win_margin = win_margin.when(present, value)
+        win_type = F.when(present, F.lit(kind)).otherwise(win_type)
+        win_margin = F.when(present, value).otherwise(win_margin)
     return win_type, win_margin
 
 

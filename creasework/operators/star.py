@@ -113,6 +113,12 @@ def delivery_facts(deliveries: DataFrame) -> DataFrame:
                         "extras", "wicket_taken")
 
 
+def named_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The rows of ``dim_deliveries`` with the (repaired) player names themselves."""
+    return deliveries.where(F.col("batter").isNotNull() & F.col("bowler").isNotNull()
+                            & F.col("non_striker").isNotNull())
+
+
 def deliveries_without_players(star: Mapping[str, DataFrame]) -> DataFrame:
     """Delivery rows for jobs that need no player: the name-free projection when the
     star mapping has one, else the delivery dimension."""
@@ -224,6 +230,8 @@ def build_star(spark: SparkSession, staging: Mapping[str, DataFrame],
         # Not a star table: the rows of dim_deliveries without the player ids, for
         # jobs that need no player and so should not look any name up.
         "delivery_facts": lambda: delivery_facts(raw["staged_deliveries"]),
+        # Not a star table: the rows of dim_deliveries with player names, not ids.
+        "named_deliveries": lambda: named_deliveries(staging["staged_deliveries"]),
         # Not a star table: the rows of match_player_bridge with names, not ids.
         "roster_entries": lambda: roster_entries(staging["staged_matches"]),
     })

@@ -175,6 +175,9 @@ def approx_batters_faced(star: Star, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct batters per bowler, from mergeable sketches: each task
     sketches its share of a bowler's deliveries, so a bowler with a tenth of all
     deliveries is no heavier than any other."""
+    if "named_deliveries" in star:
+        return (star["named_deliveries"].groupBy(F.col("bowler").alias("player_name"))
+                .agg(F.approx_count_distinct("batter", relative_error).cast("bigint").alias("batters")))
     return (star["dim_deliveries"].groupBy("bowler_id")
             .agg(F.approx_count_distinct("batsman_id", relative_error).alias("batters"))
             .join(player_names(star, "bowler_id"), "bowler_id")

@@ -133,16 +133,21 @@ def top_scorers_per_match(star: Star) -> DataFrame:
 def bowler_economy(star: Star, exact: bool = False) -> DataFrame:
     """Distinct overs, runs conceded and runs per over for every bowler.
 
-    The default quotient is truncated to an integer; ``exact`` gives a double.
+    The default quotient is truncated to an integer; ``exact`` gives a double. With
+    the delivery rows' names at hand they are grouped by name directly, which names
+    every bowler without building the player dimension.
     """
-    per_bowler = (star["dim_deliveries"].groupBy("bowler_id")
-                  .agg(F.count_distinct("over_id").alias("TotalOvers"),
-                       F.sum("total_runs").alias("TotalRunsConceded")))
+    aggregates = [F.count_distinct("over_id").alias("TotalOvers"), F.sum("total_runs").alias("TotalRunsConceded")]
+    if "named_deliveries" in star:
+        per_bowler = star["named_deliveries"].groupBy(F.col("bowler").alias("player_name")).agg(*aggregates)
+    else:
+        per_bowler = (star["dim_deliveries"].groupBy("bowler_id").agg(*aggregates)
+                      .join(player_names(star, "bowler_id"), "bowler_id"))
     if exact:
         rpo = (F.col("TotalRunsConceded").cast("double") / F.col("TotalOvers")).alias("AverageRPO")
     else:
         rpo = F.expr("TotalRunsConceded div TotalOvers").alias("AverageRPO")
-    return (per_bowler.join(player_names(star, "bowler_id"), "bowler_id")
+    return (per_bowler
             .select("player_name", F.col("TotalOvers").cast("bigint").alias("TotalOvers"),
                     F.col("TotalRunsConceded").cast("bigint").alias("TotalRunsConceded"), rpo))
 
