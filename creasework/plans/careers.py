@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from creasework.functions.names import REPAIRED_NAMES_SQL, name_key
 from creasework.operators import star as star_ops
-from creasework.plans.questions import CHAIN_SQL, Star, batter_innings_runs, over_matches, player_names
+from creasework.plans.questions import (CHAIN_SQL, Star, named_batter_innings_runs, over_matches,
+                                       player_names)
 from creasework.schemas import NOT_BOWLER_WICKETS, NOT_OUT_KINDS
 
 
@@ -131,12 +132,11 @@ def season_run_leaders(star: Star, matches: DataFrame, top: int = 10) -> DataFra
     group limit, so each task ships at most ``top`` candidates per group."""
     seasons = matches.select("match_id", "match_type",
                              F.year(F.try_to_date(F.get("match_date", 0), "yyyy-MM-dd")).alias("year"))
-    runs = (batter_innings_runs(star).join(seasons, "match_id")
-            .groupBy("year", "match_type", "batsman_id").agg(F.sum("TotalRuns").alias("runs")))
+    runs = (named_batter_innings_runs(star).join(seasons, "match_id")
+            .groupBy("year", "match_type", "player_name").agg(F.sum("TotalRuns").alias("runs")))
     order = Window.partitionBy("year", "match_type").orderBy(F.desc("runs"))
     ranked = runs.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= top)
-    return (ranked.join(player_names(star, "batsman_id"), "batsman_id")
-            .select("year", "match_type", "player_name", F.col("runs").cast("bigint"), "rank"))
+    return ranked.select("year", "match_type", "player_name", F.col("runs").cast("bigint"), "rank")
 
 
 def player_appearances(matches: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creasework.functions.ids import name_id
 from creasework.functions.names import REPAIRED_NAMES_SQL
 from creasework.operators.star import deliveries_without_players
 from creasework.schemas import NOT_BOWLER_WICKETS, STAR_COLUMNS
@@ -45,6 +46,27 @@ def batter_innings_runs(star: Star) -> DataFrame:
             .agg(F.sum("batter_runs").alias("TotalRuns")))
 
 
+def named_batter_innings_runs(star: Star) -> DataFrame:
+    """(match_id, innings_id, batsman_id, player_name, TotalRuns). With the delivery
+    rows' names at hand the runs are grouped by name and the id derived from it, so no
+    player dimension is built; otherwise ids are grouped and then named."""
+    if "named_deliveries" in star:
+        return (star["named_deliveries"].select("over_id", F.col("batter").alias("player_name"), "batter_runs")
+                .join(over_matches(star), "over_id")
+                .groupBy("match_id", "innings_id", "player_name")
+                .agg(F.sum("batter_runs").alias("TotalRuns"))
+                .withColumn("batsman_id", name_id("player_name")))
+    return batter_innings_runs(star).join(player_names(star, "batsman_id"), "batsman_id")
+
+
+def named_bowler_rows(star: Star, columns: list[str]) -> DataFrame:
+    """Delivery rows with ``columns`` and the bowler's name as ``player_name``."""
+    if "named_deliveries" in star:
+        return star["named_deliveries"].select(*columns, F.col("bowler").alias("player_name"))
+    return (star["dim_deliveries"].select(*columns, "bowler_id")
+            .join(player_names(star, "bowler_id"), "bowler_id").drop("bowler_id"))
+
+
 # 1 -------------------------------------------------------------------------------
 def matches_in_city(star: Star, city: str = "Sydney") -> DataFrame:
     """Fact rows of one city (exact, case-sensitive), with the city name."""
@@ -77,14 +99,14 @@ def players_for_team(star: Star, team: str = "Pakistan") -> DataFrame:
 
 # 4 -------------------------------------------------------------------------------
 def _bowler_dismissals(star: Star, excluded_kinds: list[str]) -> DataFrame:
-    """(match_id, bowler_id) for each dismissal credited to the bowler."""
+    """(match_id, player_name) for each dismissal credited to the bowler."""
     wickets = (star["dim_wicket"]
                .where(F.col("kind").isNotNull() & ~F.col("kind").isin(*excluded_kinds))
                .select("delivery_id"))
-    deliveries = star["dim_deliveries"].select("delivery_id", "over_id", "bowler_id")
+    deliveries = named_bowler_rows(star, ["delivery_id", "over_id"])
     return (wickets.join(deliveries, "delivery_id")
             .join(over_matches(star), "over_id")
-            .select("match_id", "bowler_id"))
+            .select("match_id", "player_name"))
 
 
 def bowler_wickets(star: Star, start: str = "2020-01-01", end: str = "2020-12-31",
@@ -103,9 +125,8 @@ def bowler_wickets(star: Star, start: str = "2020-01-01", end: str = "2020-12-31
             .groupBy("match_id").agg(F.count("*").alias("days")))
     weight = F.lit(1) if once_per_match else F.col("days")
     counts = (_bowler_dismissals(star, excluded).join(days, "match_id")
-              .groupBy("bowler_id").agg(F.sum(weight).cast("bigint").alias("TotalWicketsTaken")))
-    return (counts.join(player_names(star, "bowler_id"), "bowler_id")
-            .select("player_name", "TotalWicketsTaken")
+              .groupBy("player_name").agg(F.sum(weight).cast("bigint").alias("TotalWicketsTaken")))
+    return (counts.select("player_name", "TotalWicketsTaken")
             .orderBy(F.desc("TotalWicketsTaken"), "player_name"))
 
 
@@ -113,7 +134,7 @@ def bowler_wickets(star: Star, start: str = "2020-01-01", end: str = "2020-12-31
 def top_scorers(star: Star) -> DataFrame:
     """The one batter with the most batter runs in each innings; a tie goes to the
     name first in binary order."""
-    runs = batter_innings_runs(star).join(player_names(star, "batsman_id"), "batsman_id")
+    runs = named_batter_innings_runs(star)
     order = Window.partitionBy("innings_id").orderBy(F.desc("TotalRuns"), "player_name")
     return (runs.withColumn("rn", F.row_number().over(order)).where(F.col("rn") == 1)
             .select("match_id", "innings_id", "batsman_id", "TotalRuns"))
@@ -121,9 +142,8 @@ def top_scorers(star: Star) -> DataFrame:
 
 def top_scorers_per_match(star: Star) -> DataFrame:
     """The one batter with the most batter runs in each match, over all its innings."""
-    runs = (batter_innings_runs(star).groupBy("match_id", "batsman_id")
-            .agg(F.sum("TotalRuns").alias("TotalRuns"))
-            .join(player_names(star, "batsman_id"), "batsman_id"))
+    runs = (named_batter_innings_runs(star).groupBy("match_id", "player_name")
+            .agg(F.sum("TotalRuns").alias("TotalRuns")))
     order = Window.partitionBy("match_id").orderBy(F.desc("TotalRuns"), "player_name")
     return (runs.withColumn("rn", F.row_number().over(order)).where(F.col("rn") == 1)
             .select("match_id", "player_name", F.col("TotalRuns").cast("bigint").alias("TotalRuns")))
@@ -155,9 +175,9 @@ def bowler_economy(star: Star, exact: bool = False) -> DataFrame:
 # 7 -------------------------------------------------------------------------------
 def centuries(star: Star, threshold: int = 100, inclusive: bool = False) -> DataFrame:
     """Batter innings above the threshold (``inclusive`` also keeps it), highest first."""
-    runs = batter_innings_runs(star)
+    runs = named_batter_innings_runs(star)
     keep = F.col("TotalRuns") >= threshold if inclusive else F.col("TotalRuns") > threshold
-    return (runs.where(keep).join(player_names(star, "batsman_id"), "batsman_id")
+    return (runs.where(keep)
             .select("match_id", "innings_id", "player_name", "TotalRuns")
             .orderBy(F.desc("TotalRuns"), "match_id", "innings_id", "player_name"))
 
@@ -180,12 +200,11 @@ def best_win_margins(star: Star) -> DataFrame:
 def event_top_wicket_takers(star: Star) -> DataFrame:
     """Per event name, the bowlers with the most wicket-flagged deliveries; ties kept."""
     events = star["fact_match"].where(F.col("event_name").isNotNull()).select("match_id", "event_name")
-    flagged = star["dim_deliveries"].where(F.col("wicket_taken")).select("over_id", "bowler_id")
+    flagged = named_bowler_rows(star, ["over_id", "wicket_taken"]).where(F.col("wicket_taken"))
     counts = (flagged.join(over_matches(star), "over_id").join(events, "match_id")
-              .groupBy("event_name", "bowler_id").agg(F.count("*").alias("wickets_taken")))
+              .groupBy("event_name", "player_name").agg(F.count("*").alias("wickets_taken")))
     best = counts.groupBy("event_name").agg(F.max("wickets_taken").alias("wickets_taken"))
     return (counts.join(best, ["event_name", "wickets_taken"])
-            .join(player_names(star, "bowler_id"), "bowler_id")
             .select("event_name", "player_name", "wickets_taken", F.lit(1).alias("rank")))
 
 
