@@ -12,27 +12,29 @@ from pyspark.sql import functions as F
 
 from creasework.functions.names import REPAIRED_NAMES_SQL, name_key
 from creasework.operators import star as star_ops
-from creasework.plans.questions import (CHAIN_SQL, Star, named_batter_innings_runs, over_matches,
-                                       player_names)
+from creasework.functions.ids import name_id
+from creasework.operators.star import deliveries_without_players
+from creasework.plans.questions import (CHAIN_SQL, Star, deliveries_with_names, named_batter_innings_runs,
+                                       over_matches, player_names)
 from creasework.schemas import NOT_BOWLER_WICKETS, NOT_OUT_KINDS
 
 
 def batter_career_stats(star: Star) -> DataFrame:
     """Innings, runs, balls, outs, highest score, fifties, hundreds, average and
     strike rate of every player who faced a delivery."""
-    per_innings = (star["dim_deliveries"].select("over_id", "batsman_id", "batter_runs")
+    per_innings = (deliveries_with_names(star).select("over_id", F.col("batter").alias("player_name"), "batter_runs")
                    .join(over_matches(star), "over_id")
-                   .groupBy("innings_id", "batsman_id")
+                   .groupBy("innings_id", "player_name")
                    .agg(F.sum("batter_runs").alias("runs"), F.count("*").alias("balls")))
-    careers = per_innings.groupBy("batsman_id").agg(
+    careers = per_innings.groupBy("player_name").agg(
         F.count("*").alias("innings"), F.sum("runs").alias("runs"), F.sum("balls").alias("balls"),
         F.max("runs").alias("highest"),
         F.count_if(F.col("runs").between(50, 99)).alias("fifties"),
         F.count_if(F.col("runs") >= 100).alias("hundreds"))
     outs = (star["dim_wicket"].where(F.col("kind").isNotNull() & ~F.col("kind").isin(*NOT_OUT_KINDS))
             .groupBy(F.col("batsman_out_id").alias("batsman_id")).agg(F.count("*").alias("outs")))
-    return (careers.join(outs, "batsman_id", "left")
-            .join(player_names(star, "batsman_id"), "batsman_id")
+    return (careers.withColumn("batsman_id", name_id("player_name"))
+            .join(outs, "batsman_id", "left")
             .select("player_name", F.col("innings").cast("bigint"), F.col("runs").cast("bigint"),
                     F.col("balls").cast("bigint"), F.coalesce("outs", F.lit(0)).cast("bigint").alias("outs"),
                     F.col("highest").cast("bigint"), F.col("fifties").cast("bigint"),
@@ -43,19 +45,18 @@ def batter_career_stats(star: Star) -> DataFrame:
 
 def bowler_career_stats(star: Star) -> DataFrame:
     """Balls, overs, runs conceded, wickets, best match haul and economy per bowler."""
-    deliveries = star["dim_deliveries"]
-    totals = deliveries.groupBy("bowler_id").agg(
+    deliveries = deliveries_with_names(star).withColumnRenamed("bowler", "player_name")
+    totals = deliveries.groupBy("player_name").agg(
         F.count("*").alias("balls"), F.count_distinct("over_id").alias("overs"),
         F.sum("total_runs").alias("runs_conceded"))
     credited = (star["dim_wicket"]
                 .where(F.col("kind").isNotNull() & ~F.col("kind").isin(*NOT_BOWLER_WICKETS))
                 .select("delivery_id")
-                .join(deliveries.select("delivery_id", "over_id", "bowler_id"), "delivery_id"))
+                .join(deliveries.select("delivery_id", "over_id", "player_name"), "delivery_id"))
     per_match = (credited.join(over_matches(star), "over_id")
-                 .groupBy("bowler_id", "match_id").agg(F.count("*").alias("n")))
-    hauls = per_match.groupBy("bowler_id").agg(F.sum("n").alias("wickets"), F.max("n").alias("best_match"))
-    return (totals.join(hauls, "bowler_id", "left")
-            .join(player_names(star, "bowler_id"), "bowler_id")
+                 .groupBy("player_name", "match_id").agg(F.count("*").alias("n")))
+    hauls = per_match.groupBy("player_name").agg(F.sum("n").alias("wickets"), F.max("n").alias("best_match"))
+    return (totals.join(hauls, "player_name", "left")
             .select("player_name", F.col("balls").cast("bigint"), F.col("overs").cast("bigint"),
                     F.col("runs_conceded").cast("bigint"),
                     F.coalesce("wickets", F.lit(0)).cast("bigint").alias("wickets"),
@@ -65,19 +66,19 @@ def bowler_career_stats(star: Star) -> DataFrame:
 
 def innings_scorecard(star: Star) -> DataFrame:
     """Runs, balls, fours, sixes and manner of dismissal of every batter innings."""
-    faced = (star["dim_deliveries"].select("over_id", "batsman_id", "batter_runs")
+    faced = (deliveries_with_names(star).select("over_id", F.col("batter").alias("player_name"), "batter_runs")
              .join(over_matches(star), "over_id")
-             .groupBy("match_id", "innings_id", "batsman_id")
+             .groupBy("match_id", "innings_id", "player_name")
              .agg(F.sum("batter_runs").alias("runs"), F.count("*").alias("balls"),
                   F.count_if(F.col("batter_runs") == 4).alias("fours"),
                   F.count_if(F.col("batter_runs") == 6).alias("sixes")))
     dismissals = (star["dim_wicket"]
-                  .join(star["dim_deliveries"].select("delivery_id", "over_id"), "delivery_id")
+                  .join(deliveries_without_players(star).select("delivery_id", "over_id"), "delivery_id")
                   .join(over_matches(star), "over_id")
                   .groupBy("innings_id", F.col("batsman_out_id").alias("batsman_id"))
                   .agg(F.min_by("kind", F.struct("delivery_id", "wicket_id")).alias("out_kind")))
-    return (faced.join(dismissals, ["innings_id", "batsman_id"], "left")
-            .join(player_names(star, "batsman_id"), "batsman_id")
+    return (faced.withColumn("batsman_id", name_id("player_name"))
+            .join(dismissals, ["innings_id", "batsman_id"], "left")
             .select("match_id", "innings_id", "player_name", F.col("runs").cast("bigint"),
                     F.col("balls").cast("bigint"), F.col("fours").cast("bigint"),
                     F.col("sixes").cast("bigint"), "out_kind"))

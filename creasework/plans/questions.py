@@ -59,6 +59,18 @@ def named_batter_innings_runs(star: Star) -> DataFrame:
     return batter_innings_runs(star).join(player_names(star, "batsman_id"), "batsman_id")
 
 
+def deliveries_with_names(star: Star) -> DataFrame:
+    """Delivery rows with the batter's and bowler's names: the tidied rows when the
+    star mapping has them, else the delivery dimension named through the player one."""
+    columns = ["delivery_id", "over_id", "total_runs", "batter_runs", "wicket_taken"]
+    if "named_deliveries" in star:
+        return star["named_deliveries"].select(*columns, "batter", "bowler")
+    return (star["dim_deliveries"].select(*columns, "batsman_id", "bowler_id")
+            .join(player_names(star, "batsman_id", "batter"), "batsman_id")
+            .join(player_names(star, "bowler_id", "bowler"), "bowler_id")
+            .drop("batsman_id", "bowler_id"))
+
+
 def named_bowler_rows(star: Star, columns: list[str]) -> DataFrame:
     """Delivery rows with ``columns`` and the bowler's name as ``player_name``."""
     if "named_deliveries" in star:
