@@ -83,3 +83,20 @@ def test_faulty_bodies(spark):
     assert got == {name: (p, path) for name, (_, p, path) in FAULTS.items()}
     for name, (body, expected, _) in FAULTS.items():
         assert brute.problem(body) == expected, name
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_late_file_arrivals_match_brute_force(spark, folder_name):
+    folder = scale(folder_name)
+    rows = [tuple(r) for r in read_match_files(spark, folder).collect()]
+    expected = {}
+    for name, (received, body) in brute.current_files(rows).items():
+        if brute.problem(body) is not None:
+            continue
+        last = max(dt.date.fromisoformat(d) for d in json.loads(body)["info"]["dates"])
+        midnight = dt.datetime(last.year, last.month, last.day)
+        days = (received.replace(tzinfo=None) - midnight) // dt.timedelta(days=1)
+        if days > 30:
+            expected[name] = (last, days)
+    got = {r.file_name: (r.last_match_date, r.days_late) for r in jobs.late_file_arrivals(spark, folder).collect()}
+    assert got == expected
