@@ -5,19 +5,15 @@ space gives two signature values, the smallest and the largest permuted shingle,
 multiplications a shingle yield 128 values. They are banded four by four; two sets with a
 Jaccard similarity of 0.75 share none of the 32 bands with a chance of 5e-6.
 
-Nobody compares all pairs within a bucket. Documents with equal sets are one node. In each
-bucket the most connected node becomes the centre, and all others are compared with it alone,
-on their full sets. What the centre doesn't link is regrouped without loss: two sets A and B
-that are similar, while A isn't similar to centre C, must share a shingle that C lacks, unless
-B is smaller than C and lies in a range of sizes that A's overlap with C fixes. The members are
-grouped again by prefixes of the shingles that C lacks, and by those sizes, and the new groups
-elect centres in turn, until none holds two components. A centre never returns below itself, so
-this ends, and the work follows the number of memberships instead of the square of a group.
+Documents with equal sets are one node. In each bucket the most connected node becomes the centre, and all others are
+compared with it alone, on their full sets. That settles most groups, since what is similar to the centre is connected.
+Members that aren't similar to their centre may still be similar to another member: these few are compared with all
+members of the centre's buckets, in blocks of fixed size that any task can take, and only the links that connect
+something leave a block. No link that the bands bring together is lost, and no group meets in one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +27,8 @@ from creasework.llm.work import saved
 
 PERMUTATIONS = 64
 BAND_ROWS = 4
+#: Members of each side of a block of comparisons.
+BLOCK = 256
 _MULTIPLIERS = np.random.default_rng(2024).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -80,46 +78,92 @@ def _full_sets(size: int):
     return run
 
 
-def _regroup(centre: np.ndarray, own: np.ndarray, family: np.uint64, percent: int) -> tuple[bool, np.ndarray]:
-    """Whether two sets are linked, and the keys under which ``own`` may meet further partners."""
-    at = np.minimum(np.searchsorted(centre, own), len(centre) - 1)
-    shared = centre[at] == own
-    both, n, c = int(shared.sum()), len(own), len(centre)
-    linked = 100 * both >= percent * (n + c - both)
-    needed = max(1, -(-percent * n // 100) - both)
-    lacking = own[~shared]
-    keys = [lacking[:max(0, len(lacking) - needed + 1)].view(np.uint64)]
-    sizes = [n] if n < c and 100 * both >= percent * n else []
-    if not linked:
-        sizes += range(-(-percent * n // 100), min(c - 1, math.floor(both * (100 + percent) / percent - n)) + 1)
-    keys.append(mix(np.array(sorted(set(sizes)), np.uint64) + np.uint64(0x5157)))
-    return linked, mix(np.concatenate(keys) + family).view(np.int64)
+def _linked(both: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * both >= percent * (a + b - both)
 
 
 def _compare(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, keys = [], []
-            sides = []
-            for name in ("centre_set", "own_set"):
-                column = batch.column(name)
-                sides.append((column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()))
-            (c, c_at), (o, o_at) = sides
-            for i, family in enumerate(batch.column("centre").to_pylist()):
-                found = _regroup(c[c_at[i]:c_at[i + 1]], o[o_at[i]:o_at[i + 1]], np.frombuffer(family, np.uint64)[0], percent)
-                linked.append(found[0])
-                keys.append(found[1])
+            (c, c_at), (o, o_at) = ((x.values.to_numpy(zero_copy_only=False), x.offsets.to_numpy())
+                                    for x in (batch.column("centre_set"), batch.column("own_set")))
+            both = np.zeros(len(batch), np.int64)
+            for i in range(len(batch)):
+                centre, own = c[c_at[i]:c_at[i + 1]], o[o_at[i]:o_at[i + 1]]
+                both[i] = (centre[np.minimum(np.searchsorted(centre, own), len(centre) - 1)] == own).sum()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("centre"), batch.column("node"), batch.column("reach"), pa.array(linked, pa.bool_()), lists(keys, pa.int64())],
-                ["centre", "node", "reach", "linked", "keys"])
+                [batch.column("centre"), batch.column("node"), pa.array(_linked(both, np.diff(c_at), np.diff(o_at), percent))],
+                ["centre", "node", "linked"])
     return run
 
 
+def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets of a with all of b, a few thousand shared elements at a time."""
+    values = [np.concatenate(side) for side in (a, b)]
+    owners = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (a, b)]
+    shared = np.intersect1d(*values)
+    out = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(shared), 4096):
+        part = shared[at:at + 4096]
+        marks = []
+        for value, owner, side in zip(values, owners, (a, b), strict=True):
+            place = np.minimum(np.searchsorted(part, value), len(part) - 1)
+            there = part[place] == value
+            mark = np.zeros((len(side), len(part)), np.float32)
+            mark[owner[there], place[there]] = 1
+            marks.append(mark)
+        out += marks[0] @ marks[1].T
+    return out.astype(np.int64)
+
+
+def _block_links(percent: int):
+    """Links between the open members of a block and its other members, as few as connect the same."""
+    def run(block: pa.Table) -> pa.Table:
+        is_open = block.column("open").to_numpy()
+        nodes = np.array(block.column("node").to_pylist(), object)
+        column = block.column("shingles").combine_chunks()
+        values, at = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+        sides = [np.flatnonzero(is_open), np.flatnonzero(~is_open)]
+        links = np.zeros((len(sides[0]), len(sides[1])), bool)
+        if links.size:
+            sets = [[values[at[i]:at[i + 1]] for i in side] for side in sides]
+            links = _linked(_overlaps(*sets), *np.meshgrid(*[np.array([len(s) for s in side]) for side in sets], indexing="ij"), percent)
+            links &= nodes[sides[0]][:, None] != nodes[sides[1]][None, :]
+        rows, labels = np.arange(len(sides[0])), np.full(len(sides[1]), len(sides[0]))
+        while links.any():  # the smallest row number spreads along the links
+            labels = np.where(links, rows[:, None], len(rows)).min(0)
+            spread = np.minimum(rows, np.where(links, labels[None, :], len(rows)).min(1))
+            if (spread == rows).all():
+                break
+            rows = spread
+        pairs = [(nodes[sides[0][i]], nodes[sides[0][r]]) for i, r in enumerate(rows) if i != r]
+        pairs += [(nodes[sides[1][i]], nodes[sides[0][r]]) for i, r in enumerate(labels) if r < len(rows)]
+        return pa.table({"centre": pa.array([p[0] for p in pairs], pa.binary()), "node": pa.array([p[1] for p in pairs], pa.binary())})
+    return run
+
+
+def _links_beside_centres(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (centre, node) of members that aren't linked with their centre to the centre's other members."""
+    counts = (compared.groupBy("centre").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("n_open"))
+              .where("n > 1 and n_open > 0")
+              .select("centre", F.ceil(F.col("n") / BLOCK).cast("int").alias("across"), F.ceil(F.col("n_open") / BLOCK).cast("int").alias("down")))
+    members = compared.join(counts, "centre")
+
+    def side(rows: DataFrame, opened: bool) -> DataFrame:
+        own, other = ("down", "across") if opened else ("across", "down")
+        return (rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("node", F.lit(own)), F.col(own)).cast("int"))
+                .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select("centre", "node", "across_block", "down_block", F.lit(opened).alias("open")))
+
+    blocks = side(members, False).unionByName(side(members.where("not linked"), True)).join(sets, "node")
+    return blocks.groupBy("centre", "across_block", "down_block").applyInArrow(_block_links(percent), "centre binary, node binary")
+
+
 def _centred(members: DataFrame) -> DataFrame:
-    """Distinct (centre, node, reach) of groups given as (bucket, node, reach); centres have the largest reach."""
+    """Distinct (centre, node) pairs of buckets given as (bucket, node, reach); centres have the largest reach."""
     centres = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top"))
     pairs = members.join(centres.select("bucket", F.col("top.node").alias("centre")), "bucket")
-    return pairs.where("node != centre").select("centre", "node", "reach").distinct()
+    return pairs.where("node != centre").select("centre", "node").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 5,
@@ -148,29 +192,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .mapInArrow(_full_sets(words_per_shingle), "node binary, shingles array<long>")
                  .where("node is not null").groupBy("node").agg(F.any_value("shingles").alias("shingles")))
 
-    links = None
-    while not pairs.isEmpty():
-        compared = saved(
-            pairs.join(sets.select("node", F.col("shingles").alias("own_set")), "node")
-            .join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_set")), "centre")
-            .select("centre", "node", "reach", "centre_set", "own_set")
-            .mapInArrow(_compare(percent), "centre binary, node binary, reach long, linked boolean, keys array<long>"))
-        new = compared.where("linked").select("centre", "node")
-        links = new if links is None else links.union(new)
-        roots = components(links, "centre", "node")
-        open_families = compared.where("not linked").select("centre").distinct()
-        members = (compared.join(open_families, "centre", "left_semi").join(roots, "node", "left")
-                   .select("node", "reach", F.coalesce("root", "node").alias("root"), F.explode("keys").alias("bucket")))
-        mixed = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-        pairs = saved(_centred(members.join(mixed, "bucket", "left_semi").select("bucket", "node", "reach")))
-
-    firsts = nodes.select("node", "doc_id")
-    if links is not None:
-        grouped = firsts.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
-        least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        firsts = grouped.join(least, "root").select("node", "component_id")
-    else:
-        firsts = firsts.withColumnRenamed("doc_id", "component_id")
+    compared = saved(
+        pairs.join(sets.select("node", F.col("shingles").alias("own_set")), "node")
+        .join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_set")), "centre")
+        .select("centre", "node", "centre_set", "own_set")
+        .mapInArrow(_compare(percent), "centre binary, node binary, linked boolean"))
+    links = compared.where("linked").select("centre", "node").union(_links_beside_centres(compared, sets, percent))
+    roots = components(links, "centre", "node")
+
+    grouped = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
+    least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    firsts = grouped.join(least, "root").select("node", "component_id")
     return (sketch.select("doc_id", "n_shingles", "node").join(firsts, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
