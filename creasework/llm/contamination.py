@@ -16,6 +16,7 @@ from creasework.llm.urls import lower_ascii
 from creasework.llm.work import saved
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE = 5
 
 
@@ -24,10 +25,15 @@ def content_words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def _shingles(words: Column, size: Column | int) -> Column:
-    size = F.lit(size) if isinstance(size, int) else size
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+def _folded_words(text: Column) -> Column:
+    """The same words with all letters folded: what content_words finds equal is equal here too, and this is faster."""
+    return F.array_remove(F.split(F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ς"), F.lit("σ")), SEPARATORS), "")
+
+
+def _shingles(words: Column, size: int) -> Column:
+    """A hash of the words from each place on that ``size`` words follow; one hash where there are fewer."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(size)]))
 
 
 def benchmark_windows(items: DataFrame, window: int) -> DataFrame:
@@ -37,7 +43,8 @@ def benchmark_windows(items: DataFrame, window: int) -> DataFrame:
     windows = (cut.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("w", i, window))).alias("passage"))
                .groupBy("passage").agg(F.collect_set("item_id").alias("items"))
                .select(F.xxhash64("passage").alias("window_id"), "passage", F.size("passage").alias("length"), "items"))
-    tokens = windows.select("*", F.posexplode(_shingles(F.col("passage"), F.least(F.col("length"), F.lit(SHINGLE)))).alias("offset", "shingle"))
+    folded = _folded_words(F.array_join("passage", " "))
+    tokens = windows.select("*", F.posexplode(_shingles(folded, SHINGLE)).alias("offset", "shingle"))
     tokens = tokens.withColumn("frequency", F.count("*").over(Window.partitionBy("shingle")))
     rarest = F.row_number().over(Window.partitionBy("passage").orderBy("frequency", "shingle", "offset"))
     return tokens.withColumn("place", rarest).where("place = 1").drop("place", "frequency")
@@ -53,10 +60,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, doc_
     windows = saved(benchmark_windows(items, window))
     sizes = sorted({min(r[0], SHINGLE) for r in windows.select("length").distinct().collect()})
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), F.col(text).alias("text"))
-    cut = rows.select("doc_id", "row", content_words(F.col("text")).alias("w"))
-    empty = F.array().cast("array<struct<start:int,length:int,passage:array<string>,items:array<string>>>")
+    counted = rows.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    empty_type = "array<struct<start:int,length:int,passage:array<string>,items:array<string>>>"
     if sizes:
         # The join sees a hash and a position for each word, not the words.
+        cut = rows.select("row", _folded_words(F.col("text")).alias("w"))
         tokens = None
         for size in sizes:
             part = cut.select("row", F.size("w").alias("n"), F.posexplode(_shingles(F.col("w"), size)).alias("at", "shingle"))
@@ -67,15 +75,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, doc_
                     .select("row", "window_id", start.alias("start")).distinct())
         found = (possible.join(windows.select("window_id", "passage", "length", "items"), "window_id")
                  .groupBy("row").agg(F.collect_list(F.struct("start", "length", "passage", "items")).alias("possible")))
-        cut = rows.join(found, "row", "left").select("doc_id", content_words(F.col("text")).alias("w"), F.coalesce("possible", empty).alias("possible"))
+        counted = counted.join(found, "row", "left")
     else:
-        cut = cut.withColumn("possible", empty)
+        counted = counted.withColumn("possible", F.lit(None).cast(empty_type))
+    counted = counted.select("doc_id", "n_words", "possible", F.when(F.col("possible").isNotNull(), content_words(F.col("text"))).alias("w"))
     hits = F.array_sort(F.filter("possible", lambda p: F.slice("w", p["start"] + 1, p["length"]) == p["passage"]))
     covered = F.aggregate(
         "hits", F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
         lambda a, h: F.struct((a["n"] + F.greatest(h["start"] + h["length"] - F.greatest(h["start"], a["upto"]), F.lit(0))).alias("n"),
                               F.greatest(a["upto"], h["start"] + h["length"]).alias("upto")), lambda a: a["n"])
-    marked = cut.select("doc_id", F.size("w").cast("long").alias("n_words"), F.when(F.size("possible") > 0, hits).otherwise(empty).alias("hits"))
+    marked = counted.select("doc_id", "n_words", F.coalesce(F.when(F.col("possible").isNotNull(), hits), F.array().cast(empty_type)).alias("hits"))
     named = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"]))))
     return (marked.select("doc_id", "n_words", covered.cast("long").alias("n_hit"), named.alias("item_ids"))
             .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids", (F.col("n_hit") > 0).alias("contaminated")))
