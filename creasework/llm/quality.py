@@ -137,7 +137,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None
     picked = (known.where(usable) if usable is not None else known).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-              .repartition(8, "doc_id").select("doc_id", "text", "quality").persist())
+              .repartition(8).select("doc_id", "text", "quality").persist())
     index = _index_vectors()
     sums = sum((np.frombuffer(r[0], np.float32).reshape(TERMS, DIMENSIONS)
                 for r in sample.select("text").mapInArrow(_neighbour_sums, "sums binary").collect()), np.zeros((TERMS, DIMENSIONS)))
