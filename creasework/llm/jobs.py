@@ -81,4 +81,4 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, packed into rows of 2048."""
-    return packed_rows(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packed_rows(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -9,7 +9,9 @@ bounded whatever the table's size, and a lost task repeats only its own share.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasework.llm.text import lists, slices
-from creasework.llm.tokens import PieceEncoder
 
 WINDOW_TOKENS = 2_000_000
+#: How byte-level tokenizers of this family split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = ("ids binary, n_tokens int, doc_ids array<long>, doc_offsets array<long>, cu_seqlens array<int>, "
           "position_resets array<int>")
 
@@ -92,18 +95,25 @@ def _rows(parts: list[tuple[int | None, int, bytes]], length: int, width: int) -
         ["ids", "n_tokens", "doc_ids", "doc_offsets", "cu_seqlens", "position_resets"])
 
 
-def _pack(tokenizer_json: str, length: int):
+@lru_cache(maxsize=1)
+def byte_encoding(ranks: bytes):
+    """The tokenizer of a rank file (a base64 token and its id on each line), one for all tasks of a Python worker."""
+    import tiktoken
+
+    ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+
+
+def _pack(ranks: bytes, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 2
-        encoder = PieceEncoder(tokenizer_json, lambda ids: np.array(ids, "<u2").tobytes(), plain=True)
-        if encoder.tokenizer.get_vocab_size() > 1 << 16:
-            width, encoder.value = 4, lambda ids: np.array(ids, "<u4").tobytes()
+        encoding = byte_encoding(ranks)
+        width = 2 if encoding.n_vocab <= 1 << 16 else 4
         full = length * width
         parts, held = [], 0
         for batch in batches:
             for row, texts in slices(batch.column(1)):
-                for doc, found in zip(batch.column(0).slice(row, len(texts)).to_pylist(), encoder.encode(texts.to_pylist()), strict=True):
-                    ids = b"".join(found)
+                for doc, text in zip(batch.column(0).slice(row, len(texts)).to_pylist(), texts.to_pylist(), strict=True):
+                    ids = np.array(encoding.encode_ordinary(text or ""), f"<u{width}").tobytes()
                     parts += [(doc, at // width, ids[at:at + full]) for at in range(0, len(ids), full)]
                     held += len(ids)
                 if held >= WINDOW_TOKENS * width:
@@ -114,8 +124,8 @@ def _pack(tokenizer_json: str, length: int):
     return run
 
 
-def packed_rows(docs: DataFrame, tokenizer_path: str, length: int = 2048, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode all documents and pack them into rows of ``length`` tokens.
+def packed_rows(docs: DataFrame, ranks_path: str, length: int = 2048, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode all documents with a byte-level rank file and pack them into rows of ``length`` tokens.
 
     Columns: row_id; ids, the row of the id matrix as little-endian unsigned integers (two bytes each, or four
     for vocabularies over 65,536), zero-padded to ``length``; n_tokens before padding; doc_ids and doc_offsets,
@@ -125,5 +135,5 @@ def packed_rows(docs: DataFrame, tokenizer_path: str, length: int = 2048, doc_id
     segment; repeated rows have one each. Write the result as Parquet to store it.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    packed = rows.mapInArrow(_pack(Path(tokenizer_path).read_text(encoding="utf-8"), length), SCHEMA)
+    packed = rows.mapInArrow(_pack(Path(ranks_path).read_bytes(), length), SCHEMA)
     return packed.select(F.monotonically_increasing_id().alias("row_id"), "*")

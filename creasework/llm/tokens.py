@@ -1,18 +1,20 @@
-"""Token counts and token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
+"""Token counts of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
 Texts are cut at safe boundaries, before a space that a non-white character follows. No token of
 a word-splitting or byte-level tokenizer reaches across such a place, so the pieces' tokens, put
-together, are the text's. Invented or real, words repeat: each task encodes a piece once, in
-batches, and looks it up from then on. The table of pieces is emptied at a fixed size.
+together, are the text's. Pieces that recur are encoded once and looked up from then on; the others of a
+text are encoded together. The table of pieces is emptied at a fixed size.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,54 +27,52 @@ _BOUNDARY = re.compile(r" (?=\S)")
 _SPACE_BEFORE_WHITE = [" " + c for c in map(chr, range(0x3001)) if c.isspace()]
 
 
-class PieceEncoder:
-    """Encodes texts by pieces; ``value`` turns a piece's list of ids into what is kept of it."""
+def pieces(text: str) -> list[str]:
+    """Parts of a text that, joined by spaces, give it back, and that a tokenizer can take one by one."""
+    return _BOUNDARY.split(text) if any(x in text for x in _SPACE_BEFORE_WHITE) else text.split(" ")
 
-    def __init__(self, tokenizer_json: str, value, plain: bool):
+
+class TokenCounter:
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        if plain:
-            self.tokenizer.encode_special_tokens = True
-        self.value = value
-        self.kept: dict[str, object] = {}
+        self.kept: dict[str, int] = {}
+
+    def _lengths(self, texts: list[str]) -> list[int]:
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[list]:
-        """For each text the kept values of its pieces, in order."""
+    def count(self, texts: list[str]) -> list[int]:
         if len(self.kept) > MOST_KEPT:
             self.kept = {}
-        pieces = []
-        for text in texts:
-            text = text or ""
-            if any(x in text for x in _SPACE_BEFORE_WHITE):
-                pieces.append(_BOUNDARY.split(text))
-            else:
-                pieces.append(text.split(" "))
-        firsts = [p[0] for p in pieces]
-        rest = set().union(*(p[1:] for p in pieces))
-        new = [p for p in rest if p not in self.kept]
-        found = self.tokenizer.encode_batch_fast([" " + p for p in new] + firsts, add_special_tokens=False)
-        values = [self.value(e.ids) for e in found]
-        here = dict(zip(new, values, strict=False))
-        self.kept.update(here)
-        out = [[first, *map(self.kept.__getitem__, p[1:])] for first, p in zip(values[len(new):], pieces, strict=True)]
-        for p in new:
-            if len(p) > LONGEST_KEPT:
-                del self.kept[p]
-        return out
+        parts = [pieces(t) for t in texts]
+        often = [p for p, n in Counter(chain.from_iterable(p[1:] for p in parts)).items()
+                 if n > 1 and len(p) <= LONGEST_KEPT and p not in self.kept]
+        self.kept.update(zip(often, self._lengths([" " + p for p in often]), strict=True))
+        known, rest = [], []
+        for part in parts:
+            found = [self.kept.get(p) for p in part[1:]]
+            known.append(sum(n for n in found if n is not None))
+            rest.append(" ".join([part[0], *(p for p, n in zip(part[1:], found, strict=True) if n is None)]))
+        return [a + b for a, b in zip(known, self._lengths(rest), strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _counter(tokenizer_json: str) -> TokenCounter:
+    """One counter for all tasks of a Python worker."""
+    return TokenCounter(tokenizer_json)
 
 
 def _counts(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json, len, plain=False)
+        counter = _counter(tokenizer_json)
         for batch in batches:
             for row, texts in slices(batch.column(1)):
-                counts = [sum(x) for x in encoder.encode(texts.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), batch.column(2).slice(row, len(texts)), pa.array(counts, pa.int64())],
-                    ["doc_id", "n_bytes", "n_tokens"])
+                    [batch.column(0).slice(row, len(texts)), batch.column(2).slice(row, len(texts)),
+                     pa.array(counter.count(texts.fill_null("").to_pylist()), pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
     return run
 
 
