@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids in rows of equal length."""
-    return packed_rows(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packed_rows(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [("quality", keep_good), ("near duplicates", keep_distinct), ("decontamination", keep_uncontaminated), ("mixing", mix), ("token rows", pack)]
