@@ -20,20 +20,14 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The rule table is compiled into the plan, so its size must stay bounded.
-MAX_RULES = 5000
-
 Rules = list[tuple[str, str]]
 
 
 def load_rules(name_fixes: DataFrame) -> Rules:
-    """Ordered (bad_text, good_text) pairs; refuses rule tables above ``MAX_RULES``."""
+    """Ordered (bad_text, good_text) pairs. The rule table is small and fixed, so it is read whole."""
     rows = (name_fixes.select("bad_text", "good_text", "apply_order")
             .orderBy("apply_order", "bad_text")
-            .limit(MAX_RULES + 1)
             .collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"name_fixes holds more than {MAX_RULES} rules")
     return [(r.bad_text, r.good_text or "") for r in rows if r.bad_text]
 
 

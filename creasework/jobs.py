@@ -19,7 +19,7 @@ from creasework.plans import careers, questions, teams
 from creasework.schemas import STAGING_TABLES, STAR_COLUMNS, STAR_TABLES
 from creasework.sources.documents import current_files, parse_documents
 from creasework.session import new_run_dir
-from creasework.sources.tables import read_match_files, read_name_fixes, read_staging, table_path
+from creasework.sources.tables import read_match_files, read_name_fixes, read_staging, read_table, table_path
 from creasework.sources.warehouse import Warehouse
 from creasework.streaming import ingest as streaming
 
@@ -188,7 +188,9 @@ def duplicate_staged_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.length_violations(read_staging(spark, folder))
+    """Checks the text as staged: the typed reader would turn win_margin into a number."""
+    staging = dict(read_staging(spark, folder))
+    return quality.length_violations(staging | {"staged_matches": read_table(spark, folder, "staged_matches")})
 
 
 # Star tables -----------------------------------------------------------------------
@@ -310,7 +312,12 @@ def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) ->
 def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the folder's new valid match files into staging; one row per new match."""
     report = loading.ingest(open_warehouse(spark, folder), read_match_files(spark, folder)).report
-    return report.drop("received_at")
+    return _with_file_second(report.drop("received_at"))
+
+
+def _with_file_second(report: DataFrame) -> DataFrame:
+    first = ["match_id", "source_filename"]
+    return report.select(*first, *[c for c in report.columns if c not in first])
 
 
 def ingest_load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,11 +427,19 @@ def approx_match_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streams ----------------------------------------------------------------------------------
+WHOLE_BACKLOG = 2**31 - 1
+LOADED_SCHEMA = ("match_id bigint, source_filename string, match_date array<string>, city string, match_type string, "
+                 "result string, team1 string, team2 string, winning_team string, win_type string, win_margin int, "
+                 "event_name string, team1_players array<string>, team2_players array<string>, n_innings bigint, "
+                 "n_overs bigint, n_deliveries bigint, n_wickets bigint, received_at timestamp")
+
+
 def _streamed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = open_warehouse(spark, folder)
     rules = load_rules(read_name_fixes(spark, folder))
-    streaming.stream_match_files(spark, warehouse, folder, rules, f"{warehouse.root}/stream_checkpoint",
-                                 glob="match_files.parquet")
+    # All files that are there form one batch, in which arrivals are put in order whatever file holds them.
+    streaming.stream_match_files(spark, warehouse, table_path(folder, "match_files"), rules,
+                                 f"{warehouse.root}/stream_checkpoint", files_per_batch=WHOLE_BACKLOG)
     return warehouse
 
 
@@ -432,7 +447,7 @@ def stream_ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's landed files into staging in arrival order; one row per
     stem loaded, from its earliest valid arrival."""
     loaded = streaming.loaded_matches(_streamed_warehouse(spark, folder))
-    return loaded if loaded is not None else spark.createDataFrame([], "match_id bigint")
+    return _with_file_second(loaded) if loaded is not None else spark.createDataFrame([], LOADED_SCHEMA)
 
 
 def stream_event_wicket_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,20 +37,12 @@ NAME_COLUMNS = [
 ]
 
 
-# Written maps of changed names, by the input files they were built from and the
-# rules: later jobs of the same session over the same files reuse the map.
-_WRITTEN_MAPS: dict[tuple, str] = {}
-
-
 def changed_names(staging: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     """(name, fixed) for every distinct staged name a repair changes, written as a
     table under the shared folder, so the planner knows its size on disk."""
     matches, deliveries = staging["staged_matches"], staging["staged_deliveries"]
     wickets = staging["staged_wickets"]
     spark = matches.sparkSession
-    key = (tuple(sorted(f for df in (matches, deliveries, wickets) for f in df.inputFiles())), tuple(rules))
-    if key in _WRITTEN_MAPS:
-        return spark.read.parquet(_WRITTEN_MAPS[key])
     names = (matches.select(F.explode(F.concat(F.coalesce("team1_players", F.array()),
                                                F.coalesce("team2_players", F.array()))).alias("name"))
              .unionByName(deliveries.select(F.explode(F.array("batter", "bowler", "non_striker")).alias("name")))
@@ -60,7 +52,6 @@ def changed_names(staging: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
                .where(F.col("name") != F.col("fixed")))
     folder = new_run_dir(spark, "changed-names")
     changed.write.parquet(folder)
-    _WRITTEN_MAPS[key] = folder
     return spark.read.parquet(folder)
 
 

@@ -9,13 +9,14 @@ running sum over the per-bucket counts (one small row per bucket).
 Children take keys derived from their parent's position and their own position in
 the document, so no join or second numbering pass is needed:
 
-    innings slot  = match position * 100  + innings number    (innings number < 100)
-    over slot     = innings slot   * 1000 + over position      (over position < 1000)
-    delivery slot = over slot      * 100  + delivery number    (delivery number < 100)
-    wicket slot   = delivery slot  * 10   + wicket position    (wicket position < 10)
-
-and each key is the table's largest staged key plus the slot, which keeps keys of
-old and new rows apart. A batch whose positions do not fit is refused.
+    innings slot  = match position * innings width   + innings number
+    over slot     = innings slot   * over width      + over position
+    delivery slot = over slot      * delivery width  + delivery number
+    wicket slot   = delivery slot  * dismissal width + wicket position
+
+A level's width is one more than the most children that the batch holds there, so
+every document fits. Each key is the table's largest staged key plus the slot, which
+keeps keys of old and new rows apart.
 """
 
 from __future__ import annotations
@@ -23,9 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest position allowed per level: innings, overs, deliveries, dismissals.
-SLOT_LIMITS = {"innings": 99, "overs": 999, "deliveries": 99, "wickets": 9}
-
 
 def dense_positions(df: DataFrame, key: str, buckets: int, alias: str = "position") -> DataFrame:
     """Number the distinct values of ``key`` from 1, deterministically."""
@@ -42,7 +40,7 @@ def dense_positions(df: DataFrame, key: str, buckets: int, alias: str = "positio
             .drop("_bucket", "_rank", "_offset"))
 
 
-def slot_overflow(docs: DataFrame, doc: str = "doc") -> DataFrame:
+def longest_lists(docs: DataFrame, doc: str = "doc") -> DataFrame:
     """One row with the largest position at each level of a batch of documents."""
     innings = F.coalesce(F.col(f"{doc}.innings"), F.array())
     overs = F.transform(innings, lambda i: F.coalesce(i["overs"], F.array()))
@@ -57,9 +55,7 @@ def slot_overflow(docs: DataFrame, doc: str = "doc") -> DataFrame:
                                       lambda d: F.size(F.coalesce(d["wickets"], F.array()))))).alias("wickets"))
 
 
-def check_slots(docs: DataFrame) -> None:
-    """Refuse a batch whose positions do not fit their key slots."""
-    row = slot_overflow(docs).collect()[0]
-    for level, limit in SLOT_LIMITS.items():
-        if row[level] is not None and row[level] > limit:
-            raise ValueError(f"a document holds {row[level]} {level} at one level; keys allow {limit}")
+def slot_widths(docs: DataFrame) -> dict[str, int]:
+    """Slots for each level of a batch of documents: its longest list there, plus one."""
+    row = longest_lists(docs).collect()[0]
+    return {level: (row[level] or 0) + 1 for level in ("innings", "overs", "deliveries", "wickets")}

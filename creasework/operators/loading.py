@@ -41,7 +41,7 @@ class LoadResult:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _buckets(spark: SparkSession) -> int:
@@ -97,14 +97,15 @@ def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime,
 
     ``docs`` holds stem, received_at and doc; see ``operators.keys`` for the keys.
     """
+    width = keys.slot_widths(docs)
     positions = keys.dense_positions(docs.select("stem"), "stem", buckets)
     docs = docs.join(positions, "stem")
     ts = F.lit(load_ts).cast("timestamp").alias("load_timestamp")
     base = {t: F.lit(bases[t]).cast("bigint") for t in STAGING_TABLES}
-    innings_slot = F.col("position") * 100 + F.col("innings_number")
-    over_slot = innings_slot * 1000 + F.col("over_position")
-    delivery_slot = over_slot * 100 + F.col("delivery_number")
-    wicket_slot = delivery_slot * 10 + F.col("wicket_position")
+    innings_slot = F.col("position") * width["innings"] + F.col("innings_number")
+    over_slot = innings_slot * width["overs"] + F.col("over_position")
+    delivery_slot = over_slot * width["deliveries"] + F.col("delivery_number")
+    wicket_slot = delivery_slot * width["wickets"] + F.col("wicket_position")
     match_id = (base["staged_matches"] + F.col("position")).alias("match_id")
     innings_id = (base["staged_innings"] + innings_slot).alias("innings_id")
     over_id = (base["staged_overs"] + over_slot).alias("over_id")
@@ -200,7 +201,6 @@ def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed", arrivals)
     fresh = landed.where(~F.col("already_staged"))
     docs = fresh.where(F.col("problem").isNull()).select("stem", "received_at", "doc")
-    keys.check_slots(docs)
     tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now(), _buckets(spark))
     quarantined = (validate.invalid_files(fresh)
                    .join(warehouse.quarantine(), ["file_name", "received_at"], "left_anti"))
@@ -246,7 +246,6 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
                .join(last_load, "stem", "left").withColumn("action", action)
                .where(F.col("action").isNotNull()))
     docs = applied.select("stem", "received_at", "doc")
-    keys.check_slots(docs)
     tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now(), _buckets(spark))
     replaced = staging["staged_matches"].join(
         applied.where(F.col("action") == "replace").select(F.col("stem").alias("source_filename")),

@@ -43,11 +43,17 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """Adds ``doc``, the body parsed with the explicit document schema, and
     ``is_object``, whether the body is one JSON object at all.
 
-    Fields of the wrong JSON type parse as NULL, as absent keys do.
+    Fields of the wrong JSON type parse as NULL, as absent keys do. White space around
+    the object is allowed, a second value or other text is not: inside brackets the body
+    must be an array of one element. Rosters are parsed one by one, so that an entry
+    which is no list doesn't hide the others.
     """
-    is_object = (F.json_object_keys("body").isNotNull()
-                 & F.rtrim(F.col("body")).endswith("}"))
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = F.json_object_keys("body").isNotNull() & alone
+    doc = F.from_json("body", DOCUMENT_SCHEMA.replace("map<string, array<string>>", "map<string, string>"),
+                      {"mode": "PERMISSIVE"})
+    rosters = F.transform_values(doc["info"]["players"], lambda _, names: F.from_json(names, "array<string>"))
     return files.withColumns({
-        "doc": F.from_json("body", DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"}),
+        "doc": doc.withField("info.players", rosters),
         "is_object": F.coalesce(is_object, F.lit(False)),
     })

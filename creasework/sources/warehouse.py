@@ -26,7 +26,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from creasework.schemas import STAGING_COLUMNS, STAGING_SCHEMA, STAGING_TABLES, STAR_TABLES
 from creasework.sources.tables import normalize_matches
@@ -49,34 +48,47 @@ class Warehouse:
     def _commit_dir(self, area: str) -> str:
         return f"{self.root}/commits/{area}"
 
+    def _record(self, area: str, version: int) -> str:
+        return f"{self._commit_dir(area)}/v{version:010d}"
+
+    def _versions(self, area: str) -> list[tuple[int, bool]]:
+        """Versions of an area in order, and whether each record was written to its end."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(self._commit_dir(area))
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("v")]
+        return sorted((int(p.getName()[1:]), files.exists(hadoop.Path(p, "_SUCCESS"))) for p in found)
+
     def state(self, area: str) -> tuple[int, dict[str, list[tuple[str, str]]]]:
         """Newest version of an area and, per table, its (path, layout) entries."""
-        try:
-            records = (self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commit_dir(area)}/v*")
-                       .groupBy("version").agg(F.collect_list(F.struct("table_name", "path", "layout"))
-                                               .alias("entries"))
-                       .orderBy(F.desc("version")).limit(1).collect())
-        except AnalysisException:
-            return 0, {}
-        if not records:
+        finished = [v for v, complete in self._versions(area) if complete]
+        if not finished:
             return 0, {}
         tables: dict[str, list[tuple[str, str]]] = {}
-        for entry in records[0].entries:
+        for entry in self.spark.read.schema(COMMIT_SCHEMA).json(self._record(area, finished[-1])).collect():
             tables.setdefault(entry.table_name, [])
             if entry.path:
                 tables[entry.table_name].append((entry.path, entry.layout))
-        return records[0].version, tables
+        return finished[-1], tables
 
     def commit(self, area: str, tables: dict[str, list[tuple[str, str]]], expected_version: int) -> int:
-        """Publish a new state of an area; fails if another commit got there first."""
-        version = expected_version + 1
+        """Publish a new state of an area; fails if another commit got there first.
+
+        A record that a stopped run left unfinished counts for nothing and is passed over.
+        """
+        versions = self._versions(area)
+        if any(complete and v > expected_version for v, complete in versions):
+            raise RuntimeError(f"another load has committed to {area} since version {expected_version}")
+        version = max([expected_version, *(v for v, _ in versions)]) + 1
         rows = []
         for table, entries in tables.items():
             if not entries:
                 rows.append((version, table, None, None))
             rows.extend((version, table, path, layout) for path, layout in entries)
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self._commit_dir(area)}/v{version:010d}"))
+         .write.mode("errorifexists").json(self._record(area, version)))
         return version
 
     def new_data_dir(self) -> str:
