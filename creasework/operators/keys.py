@@ -1,10 +1,10 @@
 """Generated keys for newly staged rows.
 
-A new match gets ``base + position``, where the position numbers the batch's
-distinct stems from 1 and the base is the largest staged match id. Numbering is
-deterministic and needs no single-task sort: stems are spread over hash buckets,
-each bucket numbers its own stems in binary order, and bucket offsets come from a
-running sum over the per-bucket counts (one small row per bucket).
+A new match gets ``base + position``, where the base is the largest staged match id and
+the position is its row's place in the landed table: the rows of the files before its
+own, plus its row number there. Parquet scans give both without a sort or a shuffle;
+only one small row per file is looked up. Positions are unique, with gaps where a
+landed file isn't staged.
 
 Children take keys derived from their parent's position and their own position in
 the document, so no join or second numbering pass is needed:
@@ -21,23 +21,19 @@ keeps keys of old and new rows apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def dense_positions(df: DataFrame, key: str, buckets: int, alias: str = "position") -> DataFrame:
-    """Number the distinct values of ``key`` from 1, deterministically."""
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    counts = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    return (bucketed.withColumn("_rank", within)
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn(alias, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rank")).cast("bigint"))
-            .drop("_bucket", "_rank", "_offset"))
+def read_with_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """A written table with ``position``, each row's place in it, counted from 1."""
+    rows = spark.read.parquet(folder).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_file").agg(F.count("*").alias("_n"))
+    offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (rows.join(F.broadcast(offsets), "_file")
+            .withColumn("position", F.col("_offset") + F.col("_row") + 1).drop("_file", "_row", "_offset"))
 
 
 def longest_lists(docs: DataFrame, doc: str = "doc") -> DataFrame:

@@ -17,7 +17,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasework.functions.names import Rules
@@ -44,10 +44,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def staged_id_bases(staging: dict[str, DataFrame]) -> dict[str, int]:
     """The largest id of each staging table (0 for an empty one), in one job."""
     parts = [staging[t].agg(F.coalesce(F.max(k), F.lit(0)).cast("bigint").alias(t))
@@ -59,47 +55,49 @@ def staged_id_bases(staging: dict[str, DataFrame]) -> dict[str, int]:
     return {t: int(values[t]) for t in STAGING_KEYS}
 
 
-def first_valid_arrivals(match_files: DataFrame) -> DataFrame:
-    """Every distinct arrival of a ``*.json`` file, parsed and classified, keeping for
-    each stem only its earliest valid arrival and all of its invalid ones."""
-    arrivals = (json_files(match_files).dropDuplicates(["file_name", "received_at"])
-                .select("file_name", stem().alias("stem"), "received_at", "body"))
-    classified = validate.classify(parse_documents(arrivals))
-    valid_rank = F.when(F.col("problem").isNull(),
-                        F.row_number().over(Window.partitionBy("stem", F.col("problem").isNull())
-                                            .orderBy("received_at", "file_name")))
-    return classified.withColumn("_rank", valid_rank).where(
-        F.col("problem").isNotNull() | (F.col("_rank") == 1)).drop("_rank")
+def arrivals_of(match_files: DataFrame) -> DataFrame:
+    """Every distinct arrival of a ``*.json`` file."""
+    return (json_files(match_files).dropDuplicates(["file_name", "received_at"])
+            .select("file_name", stem().alias("stem"), "received_at", "body"))
+
+
+def earliest_valid(classified: DataFrame) -> DataFrame:
+    """For each stem its earliest valid arrival, and all of its invalid ones."""
+    valid = F.col("problem").isNull()
+    order = Window.partitionBy("stem", valid).orderBy("received_at", "file_name")
+    return classified.withColumn("_rank", F.row_number().over(order)).where(~valid | (F.col("_rank") == 1)).drop("_rank")
 
 
 def land(warehouse: Warehouse, match_files: DataFrame, staged_matches: DataFrame, folder: str,
-         arrivals: bool = False) -> DataFrame:
+         arrivals: bool = False, revisions: bool = False) -> DataFrame:
     """Write the classification of every current file (or, with ``arrivals``, of the
-    arrivals of ``first_valid_arrivals``), with its parsed document when valid, and
-    whether its stem is already staged; returns the written table."""
-    if arrivals:
-        classified = first_valid_arrivals(match_files)
-    else:
-        classified = validate.classify(parse_documents(current_files(match_files)))
+    arrivals of ``earliest_valid``), with its parsed document when valid, and
+    whether its stem is already staged; returns the written table with positions.
+
+    Files of staged stems are only listed, without being parsed or classified, unless
+    ``revisions`` asks for them.
+    """
     staged = (staged_matches.select(F.col("source_filename").alias("stem")).distinct()
               .withColumn("already_staged", F.lit(True)))
-    landed = (classified.join(staged, "stem", "left")
-              .select("file_name", "stem", "received_at", "problem", "missing_path",
-                      F.coalesce("already_staged", F.lit(False)).alias("already_staged"),
-                      F.when(F.col("problem").isNull(), F.col("doc")).alias("doc")))
+    files = (arrivals_of(match_files) if arrivals else current_files(match_files)).join(staged, "stem", "left")
+    files = files.withColumn("already_staged", F.coalesce("already_staged", F.lit(False)))
+    wanted = F.lit(revisions) | ~F.col("already_staged")
+    parsed = parse_documents(files.withColumn("body", F.when(wanted, F.col("body"))))
+    classified = validate.classify(parsed).withColumn("problem", F.when(wanted, F.col("problem")))
+    if arrivals:
+        classified = earliest_valid(classified)
+    landed = classified.select("file_name", "stem", "received_at", "problem", "missing_path", "already_staged",
+                               F.when(F.col("problem").isNull(), F.col("doc")).alias("doc"))
     warehouse.write_table(landed, folder)
-    return warehouse.spark.read.parquet(folder)
+    return keys.read_with_positions(warehouse.spark, folder)
 
 
-def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime,
-                 buckets: int) -> dict[str, DataFrame]:
+def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime) -> dict[str, DataFrame]:
     """The five staging tables of a batch of valid documents, and its ``report``.
 
-    ``docs`` holds stem, received_at and doc; see ``operators.keys`` for the keys.
+    ``docs`` holds stem, received_at, doc and position; see ``operators.keys`` for the keys.
     """
     width = keys.slot_widths(docs)
-    positions = keys.dense_positions(docs.select("stem"), "stem", buckets)
-    docs = docs.join(positions, "stem")
     ts = F.lit(load_ts).cast("timestamp").alias("load_timestamp")
     base = {t: F.lit(bases[t]).cast("bigint") for t in STAGING_TABLES}
     innings_slot = F.col("position") * width["innings"] + F.col("innings_number")
@@ -200,8 +198,8 @@ def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     batch = warehouse.new_data_dir()
     landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed", arrivals)
     fresh = landed.where(~F.col("already_staged"))
-    docs = fresh.where(F.col("problem").isNull()).select("stem", "received_at", "doc")
-    tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now(), _buckets(spark))
+    docs = fresh.where(F.col("problem").isNull()).select("stem", "received_at", "doc", "position")
+    tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now())
     quarantined = (validate.invalid_files(fresh)
                    .join(warehouse.quarantine(), ["file_name", "received_at"], "left_anti"))
     paths = write_batch(warehouse, {**tables, QUARANTINE: quarantined}, batch)
@@ -237,7 +235,7 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     version, entries = warehouse.state("staging")
     staging = warehouse.staging()
     batch = warehouse.new_data_dir()
-    landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed")
+    landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed", revisions=True)
     last_load = (staging["staged_matches"].groupBy(F.col("source_filename").alias("stem"))
                  .agg(F.max("load_timestamp").alias("last_load")))
     action = (F.when(F.col("last_load").isNull(), F.lit("insert"))
@@ -245,8 +243,8 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     applied = (landed.where(F.col("problem").isNull())
                .join(last_load, "stem", "left").withColumn("action", action)
                .where(F.col("action").isNotNull()))
-    docs = applied.select("stem", "received_at", "doc")
-    tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now(), _buckets(spark))
+    docs = applied.select("stem", "received_at", "doc", "position")
+    tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now())
     replaced = staging["staged_matches"].join(
         applied.where(F.col("action") == "replace").select(F.col("stem").alias("source_filename")),
         "source_filename", "left_semi")

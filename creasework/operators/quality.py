@@ -120,10 +120,9 @@ def load_checks(staging: Tables, star: Tables) -> DataFrame:
         rows("duplicate_fact_matches", duplicate_keys(star["fact_match"], "match_id")),
     ]
     nulls = null_parent_keys(star)
-    for name, col in [("null_matches", "null_matches"), ("null_innings", "null_innings"),
-                      ("null_overs", "null_overs")]:
-        parts.append(nulls.select(F.lit(name).alias("check_name"), null_long.alias("staging_count"),
-                                  null_long.alias("star_count"), F.col(col).alias("offending")))
+    parts.append(nulls.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), null_long.alias("staging_count"), null_long.alias("star_count"),
+                 F.col(name).alias("offending")) for name in nulls.columns]))))
     parts += [
         rows("matches_without_innings", matches_without_innings(star)),
         rows("innings_without_overs", innings_without_overs(star)),
@@ -149,17 +148,28 @@ def primary_key_violations(tables: Tables) -> DataFrame:
 
 
 def foreign_key_violations(tables: Tables) -> DataFrame:
-    """Per declared foreign key, child rows whose non-null value has no parent."""
-    parts = []
-    for child, col, parent, parent_key in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        parents = tables[parent].select(F.col(parent_key).alias(col)).where(F.col(col).isNotNull())
-        orphans = tables[child].select(col).where(F.col(col).isNotNull()).join(parents, col, "left_anti")
-        parts.append(orphans.agg(F.count("*").alias("violations")).select(
-            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-            F.lit(parent).alias("parent_table"), "violations"))
-    return reduce(DataFrame.unionByName, parts)
+    """Per declared foreign key, child rows whose non-null value has no parent.
+
+    Every child table is read once, and its rows are counted per key value before they
+    meet the parents, so a value that a tenth of all rows share moves as one row a task.
+    """
+    declared = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+
+    def values(child: str) -> DataFrame:
+        entries = [F.struct(F.lit(i).alias("fk"), F.lit(parent).alias("parent_table"), F.col(col).cast("bigint").alias("value"))
+                   for i, (table, col, parent, _) in enumerate(declared) if table == child]
+        return (tables[child].select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+                .groupBy("fk", "parent_table", "value").agg(F.count("*").alias("n")))
+
+    used = reduce(DataFrame.unionByName, [values(child) for child in dict.fromkeys(k[0] for k in declared)])
+    known = reduce(DataFrame.unionByName, [
+        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(key).cast("bigint").alias("value"))
+        for parent, key in dict.fromkeys((k[2], k[3]) for k in declared)])
+    orphans = used.join(known, ["parent_table", "value"], "left_anti").groupBy("fk").agg(F.sum("n").alias("n"))
+    keys = used.sparkSession.createDataFrame([(i, *k[:3]) for i, k in enumerate(declared)],
+                                             "fk int, table_name string, column_name string, parent_table string")
+    return keys.join(orphans, "fk", "left").select(
+        "table_name", "column_name", "parent_table", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"))
 
 
 def not_null_violations(tables: Tables) -> DataFrame:

@@ -8,12 +8,12 @@ Layout under the warehouse root:
 An area is ``staging`` (the five staging tables and the quarantine of invalid files)
 or ``star`` (twelve tables). A
 commit record lists, for every table of its area, the data folders that make up the
-table. Data is always written first; the commit record is written last by a Spark
-job of its own, whose output only appears once the job has committed. Readers take
-the newest record, so they see either the whole of a load or none of it, and a
-failed or interrupted run leaves the previous state readable. A commit never
-overwrites an existing version: two writers racing for one version make the second
-fail instead of losing an update.
+table. Data is always written first; the commit record is written last, beside the
+others, and renamed to its version. Readers take the newest record, so they see either
+the whole of a load or none of it, and a failed or interrupted run leaves the previous
+state readable. The rename fails when the version exists, so of two writers racing for
+one version the second fails instead of losing an update; the warehouse must be on a
+file system whose renames are atomic.
 
 Staging written by the older loader can be the starting state: its tables are listed
 by path, tagged ``legacy``, and typed on read like every other staging table.
@@ -24,6 +24,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,10 +88,24 @@ class Warehouse:
             if not entries:
                 rows.append((version, table, None, None))
             rows.extend((version, table, path, layout) for path, layout in entries)
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(self._record(area, version)))
+        written = f"{self._commit_dir(area)}/_{uuid.uuid4().hex}"
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(written)
+        self._publish(written, self._record(area, version))
         return version
 
+    def _publish(self, written: str, record: str) -> None:
+        """Rename a finished record to its version; fails when that version exists."""
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        hadoop = jvm.org.apache.hadoop.fs
+        source, target = hadoop.Path(written), hadoop.Path(record)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        files = hadoop.FileContext.getFileContext(source.getFileSystem(conf).makeQualified(source).toUri(), conf)
+        never_overwrite = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            files.rename(source, target, never_overwrite)
+        except Py4JJavaError as error:
+            raise RuntimeError(f"another load has committed {record}") from error
+
     def new_data_dir(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"
 

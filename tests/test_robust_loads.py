@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creasework import jobs
 from creasework.operators import loading, validate
+from creasework.schemas import STAGING_TABLES
 from creasework.sources.documents import current_files, parse_documents
 from creasework.sources.warehouse import Warehouse
 
@@ -59,6 +60,30 @@ def test_an_unfinished_commit_is_passed_over_and_a_second_writer_fails(spark, tm
         warehouse.commit("staging", tables, version)
 
 
+def test_of_two_writers_that_saw_the_same_version_one_wins(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    warehouse.ensure_staging()
+    version, tables = warehouse.state("staging")
+    seen = warehouse._versions("staging")
+    assert warehouse.commit("staging", tables, version) == version + 1
+    monkeypatch.setattr(warehouse, "_versions", lambda area: seen)  # the second listed the records before the first's commit
+    with pytest.raises(RuntimeError):
+        warehouse.commit("staging", tables, version)
+
+
+def test_a_second_load_parses_no_staged_document_and_writes_without_shuffles(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    warehouse.ensure_staging()
+    files = landed(spark, {"1.json": json.dumps(match()), "2.json": json.dumps(match(3))})
+    first = loading.ingest(warehouse, files)
+    docs = first.landed.select("stem", "received_at", "doc", "position")
+    for name, table in loading.staging_rows(docs, dict.fromkeys(STAGING_TABLES, 0), dt.datetime(2024, 1, 1)).items():
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(stem" not in plan and "SortMergeJoin" not in plan, name
+    again = loading.ingest(warehouse, files).landed
+    assert again.where("already_staged and doc is null and problem is null").count() == 2 == again.count()
+
+
 def test_names_are_repaired_after_a_staging_file_is_replaced(spark, tiny, tmp_path):
     for name in ("staged_matches", "staged_innings", "staged_overs", "staged_deliveries", "staged_wickets", "name_fixes"):
         spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
