@@ -9,6 +9,8 @@ return a DataFrame that describes what they did.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -438,7 +440,9 @@ def _streamed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = open_warehouse(spark, folder)
     rules = load_rules(read_name_fixes(spark, folder))
     # All files that are there form one batch, in which arrivals are put in order whatever file holds them.
-    streaming.stream_match_files(spark, warehouse, table_path(folder, "match_files"), rules,
+    # A stream takes a plain path for a folder; the same name as a pattern fits a table of one file too.
+    parent, name = os.path.split(table_path(folder, "match_files"))
+    streaming.stream_match_files(spark, warehouse, f"{parent}/{{{name}}}", rules,
                                  f"{warehouse.root}/stream_checkpoint", files_per_batch=WHOLE_BACKLOG)
     return warehouse
 
