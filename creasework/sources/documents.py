@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from creasework.schemas import DOCUMENT_SCHEMA
 
 JSON_SUFFIX = ".json"
+#: Keys of text fields with a value that is no text, and ``teams`` with anything but two texts. Counts of runs are
+#: matched first and kept (group 1), since one of them is called batter like the player.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NO_TEXT = (r'"(?:(runs"\s*+:\s*+\{[^{}]*+)|(?:city|match_type|name|result|winner|team|batter|bowler|non_striker|player_out|kind)'
+            r'(")(?=\s*+:\s*+[^"\s])|teams(")(?!\s*+:\s*+\[\s*+' + _TEXT + r"\s*+,\s*+" + _TEXT + r"\s*+\]))")
 
 
 def json_files(match_files: DataFrame) -> DataFrame:
@@ -43,17 +48,19 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """Adds ``doc``, the body parsed with the explicit document schema, and
     ``is_object``, whether the body is one JSON object at all.
 
-    Fields of the wrong JSON type parse as NULL, as absent keys do. White space around
+    Fields of the wrong JSON type parse as NULL, as absent keys do. The parser would take
+    a number or an object for text, so the keys of such fields are blanked first. White space around
     the object is allowed, a second value or other text is not: inside brackets the body
     must be an array of one element. Rosters are parsed one by one, so that an entry
     which is no list doesn't hide the others.
     """
     alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
     is_object = F.json_object_keys("body").isNotNull() & alone
-    doc = F.from_json("body", DOCUMENT_SCHEMA.replace("map<string, array<string>>", "map<string, string>"),
+    typed = F.regexp_replace("body", _NO_TEXT, '"$1$2$3')
+    doc = F.from_json(typed, DOCUMENT_SCHEMA.replace("map<string, array<string>>", "map<string, string>"),
                       {"mode": "PERMISSIVE"})
-    rosters = F.transform_values(doc["info"]["players"], lambda _, names: F.from_json(names, "array<string>"))
-    return files.withColumns({
-        "doc": doc.withField("info.players", rosters),
-        "is_object": F.coalesce(is_object, F.lit(False)),
-    })
+    # Through a generator, since the optimizer would otherwise parse the body again for each field that is read.
+    columns = [*files.columns, doc.alias("doc"), F.coalesce(is_object, F.lit(False)).alias("is_object")]
+    parsed = files.select(F.inline(F.array(F.struct(*columns))))
+    rosters = F.transform_values("doc.info.players", lambda _, names: F.from_json(names, "array<string>"))
+    return parsed.withColumn("doc", F.col("doc").withField("info.players", rosters))

@@ -69,6 +69,14 @@ FAULTS = {
                         "innings.overs.deliveries.runs.total"),
     "no_kind.json": (_body(innings__0__overs__1__deliveries__0__wickets=[{"player_out": "P1"}]),
                      "missing_key", "innings.overs.deliveries.wickets.kind"),
+    "number_type.json": (_body(info__match_type=20), "missing_key", "info.match_type"),
+    "number_team.json": (_body(info__teams=["Pakistan", 5]), "missing_key", "info.teams"),
+    "object_event_name.json": (_body(info__event={"name": {"name": "Cup"}}), "missing_key", "info.event.name"),
+    "list_innings_team.json": (_body(innings__0__team=["Pakistan"]), "missing_key", "innings.team"),
+    "number_batter.json": (_body(innings__0__overs__0__deliveries__0__batter=5), "missing_key", "innings.overs.deliveries.batter"),
+    "flag_bowler.json": (_body(innings__0__overs__0__deliveries__0__bowler=True), "missing_key", "innings.overs.deliveries.bowler"),
+    "number_city.json": (_body(info__city=5), None, None),
+    "digits_batter.json": (_body(innings__0__overs__0__deliveries__0__batter='5 "x": 1'), None, None),
     "null_event.json": (_body(info__event=None), None, None),
     "null_wickets.json": (_body(innings__0__overs__0__deliveries__0__wickets=None), None, None),
 }
