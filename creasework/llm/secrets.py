@@ -1,7 +1,7 @@
 """Secrets in texts: assignments, access keys, long hexadecimal strings, and strings that look random.
 
-Patterns find the first three. For the fourth, every long mixed token is read in the encoding that its characters
-suggest, and a test battery asks whether it could be random: a chi-squared test of a uniform alphabet, a runs test
+Patterns find the first three. For the fourth, every long mixed token is read in the smallest alphabet that holds its
+characters, without separators, and a test battery asks whether it could be random: a chi-squared test of a uniform alphabet, a runs test
 around the alphabet's middle, and lag-one serial correlation. Tokens that are not random are told apart by a
 false-discovery procedure within each class of lengths over the whole corpus, since short tokens give weak evidence and
 long ones strong; what it cannot reject is reported.
@@ -10,6 +10,7 @@ long ones strong; what it cannot reject is reported.
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS, HEX = "AKIA[A-Z0-9]{16,}", "[0-9a-f]{24,}"
 TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
-#: Alphabets of encodings, in the order of values.
-HEX_DIGITS = "0123456789abcdef"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+_UPPER, _LOWER, _DIGITS = string.ascii_uppercase, string.ascii_lowercase, string.digits
+#: Patterns of tokens without separators and their alphabets in the order of values; the first that fits holds.
+ALPHABETS = [("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"), ("^[A-Z2-7]+$", _UPPER + "234567"), ("^[a-z2-7]+$", _LOWER + "234567"),
+             ("^[A-Z0-9]+$", _UPPER + _DIGITS), ("^[a-z0-9]+$", _LOWER + _DIGITS), ("^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS),
+             ("", _UPPER + _LOWER + _DIGITS + "+/")]
 #: Shortest lengths of the classes; bins of the p-value's negative logarithm, two a unit.
 LENGTH_CLASSES, LAST_BIN = [20, 32, 64], 400
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -51,10 +53,9 @@ def _tail(z: Column) -> Column:
 
 def evidence_against_randomness(token: Column) -> Column:
     """Bin of the battery's combined p-value for one token; higher bins are less random."""
-    hexed = token.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    upper = token.rlike("^[A-Z2-7]+=*$")
-    letters = F.when(hexed, HEX_DIGITS).when(upper, BASE32).otherwise(BASE64)
-    plain = F.when(hexed, F.lower(token)).otherwise(F.translate(token, "-_=", "+/"))
+    clean = F.translate(token, "-_=", "")
+    letters = F.coalesce(*[F.when(clean.rlike(pattern), alphabet) for pattern, alphabet in ALPHABETS])
+    plain = F.when(clean.rlike(ALPHABETS[0][0]), F.lower(clean)).otherwise(clean)
 
     def tests(x: Column) -> Column:
         clean, k = x["clean"], F.length(x["letters"])

@@ -85,6 +85,23 @@ def test_secrets_of_every_kind_and_no_ordinary_words(spark):
     assert not any(found.values())
 
 
+def test_random_keys_of_every_alphabet_are_secrets(spark):
+    rng = random.Random(7)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    grouped = lambda letters: "-".join("".join(rng.choices(letters, k=n)) for n in (8, 4, 4, 4, 12))
+    # All keys are made up for this test.
+    kinds = {"lower": lambda: "".join(rng.choices(lower + digits, k=40)), "upper": lambda: "".join(rng.choices(lower.upper() + digits, k=40)),
+             "letters": lambda: "".join(rng.choices(lower + lower.upper() + digits, k=64)), "long lower": lambda: "".join(rng.choices(lower + digits, k=64)),
+             "upper hex": lambda: "".join(rng.choices(digits + "ABCDEF", k=40)), "groups": lambda: grouped(digits + "abcdef"),
+             "upper groups": lambda: grouped(digits + "ABCDEF"), "url-safe": lambda: "".join(rng.choices(lower + lower.upper() + digits + "-_", k=43))}
+    keys = [(kind, make()) for kind, make in kinds.items() for _ in range(50)]
+    ordinary = [f"{'the_committee_of_the_internationalisation_report_' * n}{i}_of_the_year" for n in (1, 2) for i in range(60)]
+    rows = find_secrets(documents(spark, [f"see {t} here" for _, t in keys] + ordinary)).collect()
+    found = collections.Counter(keys[r.doc_id][0] for r in rows if r.doc_id < len(keys) and [(s.start, s.end) for s in r.spans] == [(4, 4 + len(keys[r.doc_id][1]))])
+    assert all(found[kind] >= 45 for kind in kinds), found
+    assert not any(r.spans for r in rows if r.doc_id >= len(keys))
+
+
 def test_shards_have_gapless_slots_and_a_new_shard_only_receives(spark):
     rows = assign_shards(documents(spark, [f"t{i % 7}" for i in range(3000)])).collect()
     by = collections.defaultdict(list)
