@@ -1,8 +1,9 @@
 """Document fingerprints from spot signatures, and their likeness.
 
 Common words are anchors. Each anchor with the next two content words after it is a spot signature: anchors are spread
-through running text and rare in menus and lists, so the signatures describe the prose. A text without anchors takes
-every word for one. The fingerprint is the sorted set of signatures; likeness is the Jaccard similarity, and a pair whose
+through running text and rare in menus and lists, so there are few signatures in prose. Where no anchor is near, as in
+menus, lists and other languages, every word starts a signature too. That depends on the words around alone, so an edit
+changes the signatures beside it and no others. The fingerprint is the sorted set of signatures; likeness is the Jaccard similarity, and a pair whose
 set lengths alone keep it under a bound needs no comparison.
 """
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from creasework.llm.text import mix, slices, words
 
 CHAIN = 2
+#: A word with no anchor among so many words on either side starts a signature itself.
+REACH = 4
 #: Common words of English, German, French and Spanish.
 ANCHORS = """a an and are as at be by for from in is it of on or that the this to was were with
 der die das den dem des ein eine ist und zu von mit auf für im nicht sich auch
@@ -33,12 +36,13 @@ def signatures(texts: pa.Array) -> list[np.ndarray]:
     found = words(texts, _LETTERS)
     n = len(found.hashes)
     anchor = np.isin(found.hashes, words(pa.array(ANCHORS)).hashes)
-    _, counts = found.places()
     doc = np.repeat(np.arange(len(texts)), found.counts)
-    has = np.zeros(len(texts), bool)
-    has[doc[anchor]] = True
-    content = np.flatnonzero(~anchor | ~has[doc]) if n else np.zeros(0, np.int64)
-    starts = np.flatnonzero(anchor | ~has[doc]) if n else np.zeros(0, np.int64)
+    near = anchor.copy()
+    for step in range(1, min(REACH + 1, n)):
+        same = doc[step:] == doc[:-step]
+        near[step:] |= anchor[:-step] & same
+        near[:-step] |= anchor[step:] & same
+    content, starts = np.flatnonzero(~anchor), np.flatnonzero(anchor | ~near)
     chains = found.hashes[starts]
     after = np.searchsorted(content, starts, side="right")
     for step in range(CHAIN):

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creasework.llm.contamination import find_contamination
@@ -17,7 +18,7 @@ from creasework.llm.packing import SPLIT, best_fit_decreasing, packed_rows
 from creasework.llm.quality import fit_quality, score_quality
 from creasework.llm.secrets import KINDS, find_secrets
 from creasework.llm.shards import assign_shards
-from creasework.llm.spots import compare_fingerprints
+from creasework.llm.spots import compare_fingerprints, likeness, signatures
 from creasework.llm.tokens import token_counts
 from creasework.llm.urls import judge_urls
 
@@ -135,6 +136,12 @@ def test_fingerprints_of_equal_texts_are_equal_and_likeness_is_graded(spark):
     assert 1 > got[2].near_other > got[3].near_other
 
 
+def test_one_sentence_leaves_the_fingerprint_of_a_list_almost_whole():
+    dishes = " ".join(f"dish{i}" for i in range(60))
+    plain, longer, within = signatures(pa.array([dishes, dishes + " the cook was here", dishes.replace("dish30", "the")]))
+    assert len(plain) == 60 and likeness(plain, longer) > 0.8 and likeness(plain, within) > 0.6
+
+
 @pytest.fixture(scope="module")
 def tokenizer(tmp_path_factory):
     """A byte-level tokenizer of single bytes and a few pairs, as both kinds of files."""
