@@ -8,13 +8,15 @@ again for the next, so a lost executor costs a part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creasework.llm.contamination import find_contamination
 from creasework.llm.jobs import tokenizer_file
 from creasework.llm.mixing import mixed_documents
-from creasework.llm.neardup import near_duplicates
+from creasework.llm.neardup import distinct_documents
 from creasework.llm.packing import packed_rows
 from creasework.llm.quality import fit_quality, score_quality
+from creasework.llm.rows import row_key
 from creasework.llm.work import saved
 from creasework.sources.tables import read_table
 
@@ -27,14 +29,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return distinct_documents(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
+    found = find_contamination(keyed, read_table(spark, folder, "benchmark"), doc_id="_row").where("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,15 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creasework.llm.rows import row_key
 from creasework.llm.work import saved
 
 BUCKET_ROWS = 4096
-_STATE = "doc_id long, source string, size long, copies long, part double, rank int, bucket long"
+_STATE = "row long, doc_id long, source string, size long, copies long, part double, rank int, bucket long"
 
 
 def _settle(last: bool):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id"], kind="stable", ignore_index=True)
+        rows = rows.sort_values(["size", "doc_id", "row"], kind="stable", ignore_index=True)
         draw = np.random.default_rng([int(key[0]), int(key[1]), int(last)]).random(len(rows) + 1)
         part, size = rows["part"].to_numpy(copy=True), np.maximum(rows["size"].to_numpy(), 1).astype(float)
         held = -1
@@ -74,24 +75,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: floa
     return ranked.withColumn("target", F.least(F.col("source_size") * float(most_copies), F.col("weight") * level))
 
 
-def source_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
-    """Decide how often each document (doc_id, source, text) enters the mix, one row per input row.
-
-    Columns: doc_id, source, size (words without white space; null text: 0), source_size, target (the source's words
-    in the mix), copies and taken (copies * size). A source's taken words miss its target by less than its largest
-    document; no document comes more than ``most_copies`` times. Documents of one source have the same expected
-    copies. Draws depend on the rows alone, so reruns agree. A null source is a source of its own; repeated rows are
-    decided one by one, alike but for the draw.
-    """
+def _decided(docs: DataFrame, weights: Sequence[float], most_copies: int) -> DataFrame:
+    """The columns of ``source_mix`` and row, the key of doc_id, source and text."""
     sized = saved(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        row_key("doc_id", "source", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")))
     targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")),
                                    weights, most_copies).select("source", "source_size", "rows", "rank", "target"))
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     known = targets.select(F.col("source").alias("of"), "rank", "rows", wanted.alias("wanted"))
     state = (sized.join(known, F.col("source").eqNullSafe(F.col("of")))
-             .select("doc_id", "source", "size", F.floor("wanted").alias("copies"), (F.col("wanted") - F.floor("wanted")).alias("part"), "rank",
+             .select("row", "doc_id", "source", "size", F.floor("wanted").alias("copies"), (F.col("wanted") - F.floor("wanted")).alias("part"), "rank",
                      F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("rows") / BUCKET_ROWS)).alias("bucket")))
     buckets = -(-(targets.agg(F.max("rows")).collect()[0][0] or 0) // BUCKET_ROWS)
     settled = None
@@ -105,14 +99,28 @@ def source_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copie
         state = state.where("part not in (0, 1)").withColumn("bucket", F.floor(F.col("bucket") / BUCKET_ROWS))
     copies = (F.col("copies") + F.col("part")).cast("long")
     return (settled.join(targets.select("rank", "source_size", "target"), "rank")
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+            .select("row", "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+
+
+def source_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
+    """Decide how often each document (doc_id, source, text) enters the mix, one row per input row.
+
+    Columns: doc_id, source, size (words without white space; null text: 0), source_size, target (the source's words
+    in the mix), copies and taken (copies * size). A source's taken words miss its target by less than its largest
+    document; no document comes more than ``most_copies`` times. Documents of one source have the same expected
+    copies. Draws depend on the rows alone, so reruns agree. A null source is a source of its own; repeated rows are
+    decided one by one, alike but for the draw.
+    """
+    return _decided(docs, weights, most_copies).drop("row")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
     """The mix itself: each document as often as ``source_mix`` decides, with the input's columns.
 
-    Rows that share a doc_id share the copies of all of them.
+    Ids may be null or repeated. Rows alike in id, source and text share the copies decided for them as evenly as whole numbers allow.
     """
-    copies = source_mix(docs, weights, most_copies).groupBy("doc_id").agg(F.ceil(F.avg("copies")).cast("int").alias("_copies"))
-    same = docs["doc_id"].eqNullSafe(copies["doc_id"])
-    return docs.join(copies, same).select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    decided = _decided(docs, weights, most_copies).groupBy(F.col("row").alias("_row")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_alike"))
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    rows = docs.withColumn("_row", row_key("doc_id", "source", "text")).withColumn("_place", place).join(decided, "_row")
+    copies = F.floor(F.col("_copies") / F.col("_alike")) + F.when(F.col("_place") <= F.col("_copies") % F.col("_alike"), 1).otherwise(0)
+    return rows.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_copy")).drop("_copy")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasework.llm.graph import components
+from creasework.llm.rows import row_key
 from creasework.llm.text import lists, mix, shingle_sets, slices, words
 from creasework.llm.work import saved
 
@@ -63,9 +64,9 @@ def _signatures(size: int):
                 rows = iter(_bands(full) if full else ())
                 none = np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column(0).slice(row, len(texts)), batch.column(2).slice(row, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(_nodes(sets), pa.binary()), lists([next(rows) if len(s) else none for s in sets], pa.int64())],
-                    ["doc_id", "n_shingles", "node", "bands"])
+                    ["doc_id", "row", "n_shingles", "node", "bands"])
     return run
 
 
@@ -166,29 +167,19 @@ def _centred(members: DataFrame) -> DataFrame:
     return pairs.where("node != centre").select("centre", "node").distinct()
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 5,
-                    percent: int = 75) -> DataFrame:
-    """Group documents that a chain of similar documents joins: one row per input row.
-
-    Columns: doc_id, n_shingles (long), component_id (smallest doc_id of the group) and kept (whether
-    this row is that document). Documents whose sets have 100 * intersection >= percent * union are linked.
-    Words are runs without white space, with A-Z in lower case. A null or empty text, or one of white space,
-    has no shingle and stays alone. Repeated rows come out as often as they came in; a null doc_id is a
-    member like others but never names a group that has another id. Other columns are ignored.
-    """
-    sketch = saved(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-                   .mapInArrow(_signatures(words_per_shingle), "doc_id long, n_shingles long, node binary, bands array<long>"))
-    nodes = (sketch.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")))
+def _groups(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All rows (doc_id, row, n_shingles, node), and the root of each node's group (node, root)."""
+    keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), row_key(doc_id, text).alias("row"))
+    sketch = saved(keyed.mapInArrow(_signatures(words_per_shingle), "doc_id long, row long, n_shingles long, node binary, bands array<long>"))
+    nodes = sketch.where("node is not null").groupBy("node").agg(F.any_value("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(shared, "bucket"))
     reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
     pairs = saved(_centred(members.join(reach, "node").select("bucket", "node", "reach")))
 
-    wanted = docs.join(reach.join(sketch, "node").groupBy("node").agg(F.min("doc_id").alias(doc_id)).select(doc_id).distinct(),
-                       doc_id, "left_semi")
-    sets = saved(wanted.select(F.col(text).alias("text"))
+    wanted = keyed.join(reach.join(sketch, "node").groupBy("node").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
+    sets = saved(wanted.select("text")
                  .mapInArrow(_full_sets(words_per_shingle), "node binary, shingles array<long>")
                  .where("node is not null").groupBy("node").agg(F.any_value("shingles").alias("shingles")))
 
@@ -198,11 +189,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .select("centre", "node", "centre_set", "own_set")
         .mapInArrow(_compare(percent), "centre binary, node binary, linked boolean"))
     links = compared.where("linked").select("centre", "node").union(_links_beside_centres(compared, sets, percent))
-    roots = components(links, "centre", "node")
+    return sketch.drop("bands"), nodes.select("node").join(components(links, "centre", "node"), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
-    grouped = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 5,
+                    percent: int = 75) -> DataFrame:
+    """Group documents that a chain of similar documents joins: one row per input row.
+
+    Columns: doc_id, n_shingles (long), component_id (smallest doc_id of the group) and kept (whether
+    this row is that document). Documents whose sets have 100 * intersection >= percent * union are linked.
+    Words are runs without white space, with A-Z in lower case. A null or empty text, or one of white space,
+    has no shingle and stays alone. Repeated rows come out as often as they came in; a null doc_id is a
+    member like others but never names a group that has another id. Other columns are ignored.
+    """
+    sketch, roots = _groups(docs, doc_id, text, words_per_shingle, percent)
+    grouped = sketch.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(roots, "node")
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     firsts = grouped.join(least, "root").select("node", "component_id")
     return (sketch.select("doc_id", "n_shingles", "node").join(firsts, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def distinct_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 5,
+                       percent: int = 75) -> DataFrame:
+    """One document of each group that ``near_duplicates`` finds, with all columns: the one with the smallest id, null last.
+
+    Ids may be null or name several texts. Documents without words stay, but rows alike in id and text are one document.
+    """
+    sketch, roots = _groups(docs, doc_id, text, words_per_shingle, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    firsts = sketch.where("node is not null").groupBy("node").agg(first).join(roots, "node").groupBy("root").agg(F.min("first").alias("first"))
+    kept = firsts.select(F.col("first.row").alias("_row")).union(sketch.where("node is null").select("row"))
+    return docs.withColumn("_row", row_key(doc_id, text)).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
