@@ -22,8 +22,13 @@ from creasework.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
+    """Drop documents that the quality classifier, trained on the labelled ones, rejects.
+
+    Without labelled documents of both kinds there is nothing to learn from, and all documents stay.
+    """
     model = fit_quality(docs, read_table(spark, folder, "labels"))
+    if model.classes < 2:
+        return docs
     return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
 

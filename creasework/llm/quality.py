@@ -90,6 +90,8 @@ class QualityModel:
     scale: np.ndarray
     layers: list[np.ndarray]
     temperature: float
+    #: Different labels seen in training; with fewer than two the scores tell nothing apart.
+    classes: int
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
@@ -156,7 +158,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None
     y = np.array([r[1] for r in rows], float)
     centre, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(DIMENSIONS + 1), np.ones(DIMENSIONS + 1))
     back = np.arange(len(x)) % 5 == 4
-    model = QualityModel(vectors, centre, scale, [np.zeros((DIMENSIONS + 1, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)], 1.0)
+    model = QualityModel(vectors, centre, scale, [np.zeros((DIMENSIONS + 1, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)], 1.0, len(set(y)))
     if len(x):
         model.layers = _train((x[~back] - centre) / scale, y[~back])
         model.temperature = _temperature(model.logits(x[back]), y[back])

@@ -49,3 +49,10 @@ def test_mix_repeats_each_row_of_a_shared_id_as_decided(spark):
     for r in corpus_pipeline.mix(spark, docs, "").collect():
         mixed[r.source] += len(r.text.split())
     assert mixed == taken
+
+
+@pytest.mark.parametrize("labels", [[], [(99, 1), (98, 0)], [(1, 0)]])
+def test_all_documents_stay_without_labels_to_learn_from(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "some words"), (2, "other words"), (None, None)], "doc_id long, text string")
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 3
