@@ -15,8 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most labelled URLs that the trees are trained on, and the bins of host suffixes.
-TRAINING_URLS, SUFFIX_BINS = 50_000, 1024
+from creasework.llm.work import saved
+
+#: About so many distinct labelled URLs of each verdict train the trees.
+TRAINING_URLS = 50_000
 FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "suffix_blocked", "suffix_rows"]
 
 
@@ -45,7 +47,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, bool]])
 
 
 def lexical_features(pages: DataFrame) -> DataFrame:
-    """Add the features that need the URL alone (columns url, host, path) and the bin of its suffix."""
+    """Add the features that need the URL alone (columns url, host, path) and the host's suffix."""
     url = F.lower(F.coalesce("url", F.lit("")))
     length = F.greatest(F.length(url), F.lit(1))
     shares = [(F.length(url) - F.length(F.replace(url, F.lit(c), F.lit("")))) / length
@@ -56,38 +58,42 @@ def lexical_features(pages: DataFrame) -> DataFrame:
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / length,
         "entropy": F.aggregate(F.array(*shares), F.lit(0.0), lambda s, p: s - F.when(p > 0, p * F.log2(p)).otherwise(0.0)),
         "parameters": F.regexp_count(url, F.lit("[?&][^=&#]*=")).cast("double"),
-        "suffix": F.pmod(F.xxhash64(F.regexp_extract("host", r"[^.]*\.?[^.]*$", 0)), F.lit(SUFFIX_BINS))})
+        "suffix": F.regexp_extract("host", r"[^.]*\.?[^.]*$", 0)})
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]], most: int = TRAINING_URLS) -> DataFrame:
     """Judge every page (page_id, url): page_id, host, path, rule, verdict ('allow' or 'block') and blocked (a chance).
 
-    The fitting rule decides, else the trees do: 'block' from a chance of 0.5 on. They are trained on at most ``most`` URLs
-    that a rule decides, picked by their hash, with both verdicts weighted alike. Without URLs of both verdicts there is
+    The fitting rule decides, else the trees do: 'block' from a chance of 0.5 on. They know each host suffix
+    by all URLs that a rule decides, and are trained on about ``most`` distinct ones of each verdict, picked by their hash and
+    weighted by their rows, with both verdicts weighted alike. Without URLs of both verdicts there is
     nothing to learn, and pages without a rule are allowed. Null and malformed URLs have an empty host and path and are
     judged like others. Each input row gives one row; other columns of the input are ignored.
     """
     host, path = host_and_path(F.col("url"))
     known = pages.select(F.col("page_id"), F.col("url"), host.alias("host"), path.alias("path"))
     rule, allowed = fitting_rule(F.col("host"), F.col("path"), rules)
-    known = lexical_features(known.select("*", rule.alias("rule"), allowed.alias("allowed")))
-    labelled = (known.where("allowed is not null").withColumn("label", F.when(F.col("allowed"), 0.0).otherwise(1.0))
-                .select("url", "suffix", "label", *FEATURES[:6]).orderBy(F.xxhash64("url"), "url").limit(most).persist())
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    known = known.select("*", rule.alias("rule"), allowed.alias("allowed"))
+    urls = saved(lexical_features(known.where("allowed is not null").groupBy("url", "host", "path", "allowed").agg(F.count("*").alias("n")))
+                 .select("url", "suffix", "n", F.when(F.col("allowed"), 0.0).otherwise(1.0).alias("label"), *FEATURES[:6]))
+    known = lexical_features(known)
+    distinct = {r["label"]: r["count"] for r in urls.groupBy("label").count().collect()}
     by_rule = F.when(F.col("allowed"), "allow").when(~F.col("allowed"), "block")
     out = ["page_id", "host", "path", "rule"]
-    if len(counts) < 2:
+    if len(distinct) < 2:
         return known.select(*out, F.coalesce(by_rule, F.lit("allow")).alias("verdict"), F.lit(None).cast("double").alias("blocked"))
-    average = counts[1.0] / sum(counts.values())
-    # One row a bin at most, so this table is small whatever the number of hosts.
-    suffixes = labelled.groupBy("suffix").agg(((F.sum("label") + 5 * average) / (F.count("*") + 5)).alias("suffix_blocked"),
-                                              F.log1p(F.count("*")).alias("suffix_rows"))
+    share = F.when(F.col("label") == 1, most / distinct[1.0]).otherwise(most / distinct[0.0])
+    labelled = urls.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share * (1 << 30)).persist()
+    counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    average = urls.agg(F.sum(F.col("label") * F.col("n")) / F.sum("n")).collect()[0][0]
+    suffixes = saved(urls.groupBy("suffix").agg(((F.sum(F.col("label") * F.col("n")) + 5 * average) / (F.sum("n") + 5)).alias("suffix_blocked"),
+                                                F.log1p(F.sum("n")).alias("suffix_rows")))
 
     def with_suffix(rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": average, "suffix_rows": 0.0})
+        joined = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": average, "suffix_rows": 0.0})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined)
 
-    weight = F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values())
+    weight = F.col("n") * F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values())
     trees = GBTClassifier(maxIter=12, maxDepth=4, seed=1, weightCol="weight")
     model = trees.fit(with_suffix(labelled).withColumn("weight", weight))
     judged = model.transform(with_suffix(known)).withColumn("blocked", vector_to_array("probability")[1])

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from creasework.llm.contamination import find_contamination
 from creasework.llm.mixing import mixed_documents, source_mix
@@ -209,6 +210,15 @@ def test_urls_follow_the_longest_rule(spark):
     assert all(r.verdict in ("allow", "block") for r in got.values()) and got[2].rule is None
 
 
+def test_copies_of_one_url_do_not_hide_the_others_from_the_trees(spark):
+    rules = [("good.net/a", True), ("bad.org/a", False)]
+    urls = [f"http://{h}/a{i}" for h in ("good.net", "bad.org") for i in range(100)]
+    hot = spark.createDataFrame([(u,) for u in urls], "url string").orderBy(F.xxhash64("url")).first().url
+    rows = spark.createDataFrame(list(enumerate(urls + ["http://bad.org/b", "http://good.net/b"] + [hot] * 3000)), "page_id long, url string")
+    got = {r.page_id: r for r in judge_urls(rows, rules, most=50).where("page_id in (200, 201)").collect()}
+    assert got[200].verdict == "block" and got[201].verdict == "allow"
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     folder, docs = tokenizer[1], documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
