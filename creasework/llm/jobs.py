@@ -15,6 +15,7 @@ from creasework.llm.quality import fit_quality, score_quality
 from creasework.llm.secrets import KINDS, find_secrets, spans_text
 from creasework.llm.shards import assign_shards
 from creasework.llm.tokens import token_counts
+from creasework.llm.toxicity import fit_toxicity, score_toxicity
 from creasework.llm.urls import judge_urls
 from creasework.sources.tables import read_table
 
@@ -79,6 +80,14 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its toxicity score, from a model that saw no label of a held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels"), ~apart))
+    return scored.select("doc_id", apart.alias("held_out"), "score", "predicted")
+
+
 def token_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, packed into rows of 2048."""
     return packed_rows(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
