@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,34 @@ def name_key(col: Column | str) -> Column:
     return F.lower(F.regexp_replace(src, r"(?U)^\s+|\s+$", ""))
 
 
+def _cp1252_letters() -> tuple[str, str]:
+    """The characters that Windows-1252 has at bytes 0x80 to 0x9F, and the Latin-1 characters of those bytes."""
+    known = [(bytes([b]).decode("cp1252", "ignore"), chr(b)) for b in range(0x80, 0xA0)]
+    return "".join(c for c, _ in known), "".join(b for c, b in known if c)
+
+
+def _accented_letters() -> tuple[str, str]:
+    """Latin letters with accents or strokes, and the same letters without, from their Unicode names."""
+    pairs = []
+    for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]):
+        found = re.match("LATIN (SMALL|CAPITAL) LETTER ([A-Z]) WITH ", unicodedata.name(c, ""))
+        if found:
+            pairs.append((c, found[2] if found[1] == "CAPITAL" else found[2].lower()))
+    return "".join(c for c, _ in pairs), "".join(plain for _, plain in pairs)
+
+
+def plain_form(col: Column | str) -> Column:
+    """A name as it is read and without accents: a misreading of UTF-8 as Windows-1252 is undone, then accented
+    Latin letters become plain ones. Case, white space and everything else stay."""
+    src = F.col(col) if isinstance(col, str) else col
+    special, latin = _cp1252_letters()
+    # Only text that Windows-1252 can hold has bytes there; those must be more than ASCII to change anything.
+    misread = src.rlike(f"^[\\x00-\\x7F\\xA0-\\xFF{special}]*$") & src.rlike("[^\\x00-\\x7F]")
+    read = F.try_validate_utf8(F.encode(F.translate(src, special, latin), "ISO-8859-1").cast("string"))
+    letters = F.translate(F.coalesce(F.when(misread, read), src), *_accented_letters())
+    return F.regexp_replace(letters, r"(?<=[A-Za-z])[\u0300-\u036F]+", "")
+
+
 # Reference SQL (DuckDB) for the repair, over the tables registered as views under
 # their own names: the rules fold over every distinct name with a recursive CTE, one
 # step per rule in apply order. ``fixed_names`` maps each raw name to its repair.

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from creasework.functions.names import load_rules
 from creasework.operators import cleanse, flatten, loading, quality, star, validate
 from creasework.operators.star import build_star
-from creasework.plans import careers, questions, teams
+from creasework.plans import careers, play, questions, ratings, teams
 from creasework.schemas import STAGING_TABLES, STAR_COLUMNS, STAR_TABLES
 from creasework.sources.documents import current_files, parse_documents
-from creasework.session import new_run_dir
+from creasework.session import new_run_dir, written
 from creasework.sources.tables import read_match_files, read_name_fixes, read_staging, read_table, table_path
 from creasework.sources.warehouse import Warehouse
 from creasework.streaming import ingest as streaming
@@ -428,6 +428,37 @@ def approx_match_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return teams.approx_match_total_quantiles(star_of(spark, folder))
 
 
+def event_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.event_standings(read_staging(spark, folder))
+
+
+def find_namesakes(spark: SparkSession, folder: str) -> DataFrame:
+    return teams.find_namesakes(tidied_staging(spark, folder)["staged_matches"])
+
+
+def derive_name_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Name repairs found by comparing the staged names with one another."""
+    return cleanse.derive_name_fixes(read_staging(spark, folder))
+
+
+# The course of play -----------------------------------------------------------------------
+def build_ball_by_ball(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide delivery table, with the state of play after each delivery, under the shared folder; returns it."""
+    return written(play.ball_by_ball(tidied_staging(spark, folder)), "ball-by-ball")
+
+
+def expected_runs_remaining(spark: SparkSession, folder: str) -> DataFrame:
+    return play.expected_runs_remaining(read_staging(spark, folder))
+
+
+def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return play.bowler_spells(read_staging(spark, folder), load_rules(read_name_fixes(spark, folder)))
+
+
+def rate_players_by_opposition(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.rate_players_by_opposition(read_staging(spark, folder), load_rules(read_name_fixes(spark, folder)))
+
+
 # Streams ----------------------------------------------------------------------------------
 WHOLE_BACKLOG = 2**31 - 1
 LOADED_SCHEMA = ("match_id bigint, source_filename string, match_date array<string>, city string, match_type string, "

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from creasework.session import new_run_dir
 from creasework.tables import LazyTables
 
-from creasework.functions.names import REPAIRED_NAMES_SQL, Rules, may_change, repair, repair_array
+from creasework.functions.names import REPAIRED_NAMES_SQL, Rules, may_change, plain_form, repair, repair_array
 
 # Name columns of each staging table: (table, column, holds an array of names).
 NAME_COLUMNS = [
@@ -136,6 +136,26 @@ def tidy_report(staging: Mapping[str, DataFrame], rules: Rules, fixes: DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def derive_name_fixes(staging: Mapping[str, DataFrame]) -> DataFrame:
+    """Repairs that the staged names themselves suggest: bad_text, good_text and uses (how often the name stands in staging).
+
+    Different names with one plain form are spellings of one name; each that isn't plain is repaired to it. An accented name
+    without another spelling is left alone. Rows are counted by name first, so only distinct names are compared.
+    """
+    matches, deliveries, wickets = (staging[t] for t in ("staged_matches", "staged_deliveries", "staged_wickets"))
+    rosters = F.explode(F.concat(F.coalesce("team1_players", F.array()), F.coalesce("team2_players", F.array())))
+    # Deliveries are counted by their three names together before these are taken apart.
+    trios = deliveries.groupBy("batter", "bowler", "non_striker").agg(F.count("*").alias("n"))
+    names = (matches.select(rosters.alias("name"), F.lit(1).cast("bigint").alias("n"))
+             .unionByName(trios.select(F.explode(F.array("batter", "bowler", "non_striker")).alias("name"), "n"))
+             .unionByName(wickets.select(F.col("player_out").alias("name"), F.lit(1).cast("bigint").alias("n"))))
+    counted = (names.where(F.col("name").isNotNull()).groupBy("name").agg(F.sum("n").alias("uses"))
+               .select(plain_form("name").alias("good_text"), F.struct(F.col("name").alias("bad_text"), "uses").alias("spelling")))
+    return (counted.groupBy("good_text").agg(F.collect_list("spelling").alias("spellings")).where(F.size("spellings") > 1)
+            .select("good_text", F.inline("spellings")).where(F.col("bad_text") != F.col("good_text"))
+            .select("bad_text", "good_text", "uses"))
+
+
 # Reference SQL (DuckDB), over the staged tables registered under their own names.
 TIDY_DELIVERIES_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """
 SELECT delivery_id, batter, bowler, non_striker FROM deliveries

@@ -8,7 +8,7 @@ whose output holds generated ids, or which parse JSON documents, have no entry.
 from __future__ import annotations
 
 from creasework.operators import cleanse, quality
-from creasework.plans import careers, questions, teams
+from creasework.plans import careers, play, questions, teams
 
 
 def reference_sql() -> dict[str, str]:
@@ -45,4 +45,9 @@ def reference_sql() -> dict[str, str]:
         "season_run_leaders": careers.SEASON_RUN_LEADERS_SQL,
         "player_appearances": careers.PLAYER_APPEARANCES_SQL,
         "player_name_variants": careers.PLAYER_NAME_VARIANTS_SQL,
+        "build_ball_by_ball": play.BALL_BY_BALL_SQL,
+        "expected_runs_remaining": play.EXPECTED_RUNS_REMAINING_SQL,
+        "bowler_spells": play.BOWLER_SPELLS_SQL,
+        "event_standings": teams.EVENT_STANDINGS_SQL,
+        "find_namesakes": teams.FIND_NAMESAKES_SQL,
     }

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by ``build_session``. A cluster deployment passes its own master
 # and partition counts; everything else here is safe at any scale.
@@ -80,3 +80,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A folder, unique to one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """Write a frame under the shared folder and return it as read back: later steps neither compute it again nor lose
+    it with an executor, and the planner knows its size."""
+    folder = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
