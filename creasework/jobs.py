@@ -10,11 +10,13 @@ return a DataFrame that describes what they did.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasework.functions.names import load_rules
+from creasework.functions.names import load_rules, repair
 from creasework.operators import cleanse, flatten, loading, quality, star, validate
 from creasework.operators.star import build_star
 from creasework.plans import careers, play, questions, ratings, teams
@@ -35,7 +37,13 @@ def tidied_staging(spark: SparkSession, folder: str, raw: dict[str, DataFrame] |
 def star_of(spark: SparkSession, folder: str):
     """The star built from a folder's tidied staging, each table planned on use."""
     raw = read_staging(spark, folder)
-    return build_star(spark, tidied_staging(spark, folder, raw), raw)
+    return build_star(spark, tidied_staging(spark, folder, raw), raw, name_repair(spark, folder))
+
+
+def name_repair(spark: SparkSession, folder: str) -> Callable[[str], Column]:
+    """A function that repairs a column of names by the folder's rules, which are read on first use."""
+    rules = cache(lambda: load_rules(read_name_fixes(spark, folder)))
+    return lambda column: repair(column, rules())
 
 
 # The ten questions -----------------------------------------------------------------
@@ -246,9 +254,8 @@ def fact_match(spark: SparkSession, folder: str) -> DataFrame:
 
 # Checks of the star against staging --------------------------------------------------
 def _staging_and_star(spark: SparkSession, folder: str):
-    raw = read_staging(spark, folder)
-    staging = tidied_staging(spark, folder, raw)
-    return staging, build_star(spark, staging, raw)
+    """Staging as it is and the star; checks of keys and row counts need no repaired name."""
+    return read_staging(spark, folder), star_of(spark, folder)
 
 
 def reconcile_staging_star_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +293,9 @@ def check_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    staging, built = _staging_and_star(spark, folder)
+    raw = read_staging(spark, folder)
+    staging = tidied_staging(spark, folder, raw)
+    built = build_star(spark, staging, raw)
     return {**staging, **{t: built[t] for t in STAR_TABLES}}
 
 
@@ -392,8 +401,7 @@ def batting_partnerships(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_run_leaders(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_staging(spark, folder)
-    return careers.season_run_leaders(build_star(spark, tidied_staging(spark, folder, raw), raw),
-                                      raw["staged_matches"])
+    return careers.season_run_leaders(star_of(spark, folder), raw["staged_matches"])
 
 
 def player_appearances(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,9 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
 
 
 def _star_table(star: Tables, name: str) -> DataFrame:
-    """A star table for counting; deliveries without resolving their players."""
+    """A star table for counting; deliveries and dismissals without resolving their players."""
+    if name == "dim_wicket" and "spelled_wickets" in star:
+        return star["spelled_wickets"]
     return deliveries_without_players(star) if name == "dim_deliveries" else star[name]
 
 

@@ -19,9 +19,9 @@ Plan shape, chosen for very large delivery tables:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasework.functions.ids import date_id, name_id
@@ -199,13 +199,14 @@ def match_innings_bridge(innings: DataFrame) -> DataFrame:
     return innings.select("match_id", "innings_id")
 
 
-def build_star(spark: SparkSession, staging: Mapping[str, DataFrame],
-               raw: Mapping[str, DataFrame] | None = None) -> LazyTables:
+def build_star(spark: SparkSession, staging: Mapping[str, DataFrame], raw: Mapping[str, DataFrame] | None = None,
+               repaired: Callable[[str], Column] | None = None) -> LazyTables:
     """All twelve star tables over tidied staging, each planned on first use.
 
     Tables without player names (the fact, its totals, teams, cities, innings, overs
     and dates) may read ``raw``, the untidied staging, so they never wait for the
-    name repair.
+    name repair. With ``repaired``, which repairs a column of names, jobs that group by player can
+    do so by the names as staged and repair the few that are left.
     """
     raw = raw if raw is not None else staging
 
@@ -232,7 +233,10 @@ def build_star(spark: SparkSession, staging: Mapping[str, DataFrame],
         "delivery_facts": lambda: delivery_facts(raw["staged_deliveries"]),
         # Not a star table: the rows of dim_deliveries with player names, not ids.
         "named_deliveries": lambda: named_deliveries(staging["staged_deliveries"]),
+        # Not star tables: the rows of dim_deliveries and dim_wicket with names that may still need a repair.
+        "spelled_deliveries": lambda: named_deliveries((raw if repaired else staging)["staged_deliveries"]),
+        "spelled_wickets": lambda: (raw if repaired else staging)["staged_wickets"].where(F.col("player_out").isNotNull()),
         # Not a star table: the rows of match_player_bridge with names, not ids.
         "roster_entries": lambda: roster_entries(staging["staged_matches"]),
-    })
+    }, repaired)
     return tables

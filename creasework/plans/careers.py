@@ -12,29 +12,33 @@ from pyspark.sql import functions as F
 
 from creasework.functions.names import REPAIRED_NAMES_SQL, name_key
 from creasework.operators import star as star_ops
-from creasework.functions.ids import name_id
 from creasework.operators.star import deliveries_without_players
 from creasework.plans.questions import (CHAIN_SQL, Star, deliveries_with_names, named_batter_innings_runs,
-                                       over_matches, player_names)
+                                       over_matches, player_names, repaired_name, sums_by_player)
 from creasework.schemas import NOT_BOWLER_WICKETS, NOT_OUT_KINDS
 
 
+def dismissals_with_names(star: Star) -> DataFrame:
+    """Dismissal rows (wicket_id, delivery_id, kind) with the dismissed player's name, to be repaired after grouping."""
+    if "spelled_wickets" in star:
+        return star["spelled_wickets"].select("wicket_id", "delivery_id", "kind", F.col("player_out").alias("player_name"))
+    return star["dim_wicket"].join(player_names(star, "batsman_out_id"), "batsman_out_id").drop("batsman_out_id")
+
+
 def batter_career_stats(star: Star) -> DataFrame:
     """Innings, runs, balls, outs, highest score, fifties, hundreds, average and
     strike rate of every player who faced a delivery."""
-    per_innings = (deliveries_with_names(star).select("over_id", F.col("batter").alias("player_name"), "batter_runs")
-                   .join(over_matches(star), "over_id")
-                   .groupBy("innings_id", "player_name")
-                   .agg(F.sum("batter_runs").alias("runs"), F.count("*").alias("balls")))
+    faced = (deliveries_with_names(star).select("over_id", F.col("batter").alias("player_name"), F.col("batter_runs").alias("runs"), F.lit(1).alias("balls"))
+             .join(over_matches(star), "over_id"))
+    per_innings = sums_by_player(star, faced, ["innings_id"], ["runs", "balls"])
     careers = per_innings.groupBy("player_name").agg(
         F.count("*").alias("innings"), F.sum("runs").alias("runs"), F.sum("balls").alias("balls"),
         F.max("runs").alias("highest"),
         F.count_if(F.col("runs").between(50, 99)).alias("fifties"),
         F.count_if(F.col("runs") >= 100).alias("hundreds"))
-    outs = (star["dim_wicket"].where(F.col("kind").isNotNull() & ~F.col("kind").isin(*NOT_OUT_KINDS))
-            .groupBy(F.col("batsman_out_id").alias("batsman_id")).agg(F.count("*").alias("outs")))
-    return (careers.withColumn("batsman_id", name_id("player_name"))
-            .join(outs, "batsman_id", "left")
+    dismissed = dismissals_with_names(star).where(F.col("kind").isNotNull() & ~F.col("kind").isin(*NOT_OUT_KINDS))
+    outs = sums_by_player(star, dismissed.select("player_name", F.lit(1).alias("outs")), [], ["outs"])
+    return (careers.join(outs, "player_name", "left")
             .select("player_name", F.col("innings").cast("bigint"), F.col("runs").cast("bigint"),
                     F.col("balls").cast("bigint"), F.coalesce("outs", F.lit(0)).cast("bigint").alias("outs"),
                     F.col("highest").cast("bigint"), F.col("fifties").cast("bigint"),
@@ -46,15 +50,14 @@ def batter_career_stats(star: Star) -> DataFrame:
 def bowler_career_stats(star: Star) -> DataFrame:
     """Balls, overs, runs conceded, wickets, best match haul and economy per bowler."""
     deliveries = deliveries_with_names(star).withColumnRenamed("bowler", "player_name")
-    totals = deliveries.groupBy("player_name").agg(
-        F.count("*").alias("balls"), F.count_distinct("over_id").alias("overs"),
-        F.sum("total_runs").alias("runs_conceded"))
-    credited = (star["dim_wicket"]
+    by_over = sums_by_player(star, deliveries.withColumn("balls", F.lit(1)), ["over_id"], ["balls", "total_runs"])
+    totals = by_over.groupBy("player_name").agg(
+        F.sum("balls").alias("balls"), F.count("*").alias("overs"), F.sum("total_runs").alias("runs_conceded"))
+    credited = (dismissals_with_names(star)
                 .where(F.col("kind").isNotNull() & ~F.col("kind").isin(*NOT_BOWLER_WICKETS))
                 .select("delivery_id")
                 .join(deliveries.select("delivery_id", "over_id", "player_name"), "delivery_id"))
-    per_match = (credited.join(over_matches(star), "over_id")
-                 .groupBy("player_name", "match_id").agg(F.count("*").alias("n")))
+    per_match = sums_by_player(star, credited.join(over_matches(star), "over_id").withColumn("n", F.lit(1)), ["match_id"], ["n"])
     hauls = per_match.groupBy("player_name").agg(F.sum("n").alias("wickets"), F.max("n").alias("best_match"))
     return (totals.join(hauls, "player_name", "left")
             .select("player_name", F.col("balls").cast("bigint"), F.col("overs").cast("bigint"),
@@ -66,19 +69,17 @@ def bowler_career_stats(star: Star) -> DataFrame:
 
 def innings_scorecard(star: Star) -> DataFrame:
     """Runs, balls, fours, sixes and manner of dismissal of every batter innings."""
-    faced = (deliveries_with_names(star).select("over_id", F.col("batter").alias("player_name"), "batter_runs")
-             .join(over_matches(star), "over_id")
-             .groupBy("match_id", "innings_id", "player_name")
-             .agg(F.sum("batter_runs").alias("runs"), F.count("*").alias("balls"),
-                  F.count_if(F.col("batter_runs") == 4).alias("fours"),
-                  F.count_if(F.col("batter_runs") == 6).alias("sixes")))
-    dismissals = (star["dim_wicket"]
+    balls = (deliveries_with_names(star)
+             .select("over_id", F.col("batter").alias("player_name"), F.col("batter_runs").alias("runs"), F.lit(1).alias("balls"),
+                     F.when(F.col("batter_runs") == 4, 1).otherwise(0).alias("fours"), F.when(F.col("batter_runs") == 6, 1).otherwise(0).alias("sixes"))
+             .join(over_matches(star), "over_id"))
+    faced = sums_by_player(star, balls, ["match_id", "innings_id"], ["runs", "balls", "fours", "sixes"])
+    dismissals = (dismissals_with_names(star).withColumn("player_name", repaired_name(star))
                   .join(deliveries_without_players(star).select("delivery_id", "over_id"), "delivery_id")
                   .join(over_matches(star), "over_id")
-                  .groupBy("innings_id", F.col("batsman_out_id").alias("batsman_id"))
+                  .groupBy("innings_id", "player_name")
                   .agg(F.min_by("kind", F.struct("delivery_id", "wicket_id")).alias("out_kind")))
-    return (faced.withColumn("batsman_id", name_id("player_name"))
-            .join(dismissals, ["innings_id", "batsman_id"], "left")
+    return (faced.join(dismissals, ["innings_id", "player_name"], "left")
             .select("match_id", "innings_id", "player_name", F.col("runs").cast("bigint"),
                     F.col("balls").cast("bigint"), F.col("fours").cast("bigint"),
                     F.col("sixes").cast("bigint"), "out_kind"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasework.functions.ids import name_id
@@ -50,21 +50,37 @@ def named_batter_innings_runs(star: Star) -> DataFrame:
     """(match_id, innings_id, batsman_id, player_name, TotalRuns). With the delivery
     rows' names at hand the runs are grouped by name and the id derived from it, so no
     player dimension is built; otherwise ids are grouped and then named."""
-    if "named_deliveries" in star:
-        return (star["named_deliveries"].select("over_id", F.col("batter").alias("player_name"), "batter_runs")
-                .join(over_matches(star), "over_id")
-                .groupBy("match_id", "innings_id", "player_name")
-                .agg(F.sum("batter_runs").alias("TotalRuns"))
-                .withColumn("batsman_id", name_id("player_name")))
+    if "spelled_deliveries" in star:
+        runs = (star["spelled_deliveries"].select("over_id", F.col("batter").alias("player_name"), F.col("batter_runs").alias("TotalRuns"))
+                .join(over_matches(star), "over_id"))
+        return sums_by_player(star, runs, ["match_id", "innings_id"], ["TotalRuns"]).withColumn("batsman_id", name_id("player_name"))
     return batter_innings_runs(star).join(player_names(star, "batsman_id"), "batsman_id")
 
 
+def repaired_name(star: Star, column: str = "player_name") -> Column:
+    """A name column repaired, where the star mapping's rows hold names as staged."""
+    repaired = getattr(star, "repaired", None)
+    return repaired(column) if repaired else F.col(column)
+
+
+def sums_by_player(star: Star, rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Sum some columns by ``keys`` and player_name: first by the name as it stands, then once more by the repaired one.
+
+    So repairs run on grouped rows, and no name has to be looked up for a single delivery.
+    """
+    sums = [F.sum(v).alias(v) for v in values]
+    spelled = rows.groupBy(*keys, "player_name").agg(*sums)
+    if getattr(star, "repaired", None) is None:
+        return spelled
+    return spelled.withColumn("player_name", repaired_name(star)).groupBy(*keys, "player_name").agg(*sums)
+
+
 def deliveries_with_names(star: Star) -> DataFrame:
-    """Delivery rows with the batter's and bowler's names: the tidied rows when the
-    star mapping has them, else the delivery dimension named through the player one."""
+    """Delivery rows with the batter's and bowler's names, as staged when the star mapping has such rows (to be
+    repaired after grouping), else the delivery dimension named through the player one."""
     columns = ["delivery_id", "over_id", "total_runs", "batter_runs", "wicket_taken"]
-    if "named_deliveries" in star:
-        return star["named_deliveries"].select(*columns, "batter", "bowler")
+    if "spelled_deliveries" in star:
+        return star["spelled_deliveries"].select(*columns, "batter", "bowler")
     return (star["dim_deliveries"].select(*columns, "batsman_id", "bowler_id")
             .join(player_names(star, "batsman_id", "batter"), "batsman_id")
             .join(player_names(star, "bowler_id", "bowler"), "bowler_id")
@@ -72,9 +88,9 @@ def deliveries_with_names(star: Star) -> DataFrame:
 
 
 def named_bowler_rows(star: Star, columns: list[str]) -> DataFrame:
-    """Delivery rows with ``columns`` and the bowler's name as ``player_name``."""
-    if "named_deliveries" in star:
-        return star["named_deliveries"].select(*columns, F.col("bowler").alias("player_name"))
+    """Delivery rows with ``columns`` and the bowler's name as ``player_name``, to be repaired after grouping."""
+    if "spelled_deliveries" in star:
+        return star["spelled_deliveries"].select(*columns, F.col("bowler").alias("player_name"))
     return (star["dim_deliveries"].select(*columns, "bowler_id")
             .join(player_names(star, "bowler_id"), "bowler_id").drop("bowler_id"))
 
@@ -136,9 +152,9 @@ def bowler_wickets(star: Star, start: str = "2020-01-01", end: str = "2020-12-31
                   .select("date_id"), "date_id")
             .groupBy("match_id").agg(F.count("*").alias("days")))
     weight = F.lit(1) if once_per_match else F.col("days")
-    counts = (_bowler_dismissals(star, excluded).join(days, "match_id")
-              .groupBy("player_name").agg(F.sum(weight).cast("bigint").alias("TotalWicketsTaken")))
-    return (counts.select("player_name", "TotalWicketsTaken")
+    counted = _bowler_dismissals(star, excluded).join(days, "match_id").withColumn("TotalWicketsTaken", weight)
+    counts = sums_by_player(star, counted, [], ["TotalWicketsTaken"])
+    return (counts.select("player_name", F.col("TotalWicketsTaken").cast("bigint"))
             .orderBy(F.desc("TotalWicketsTaken"), "player_name"))
 
 
@@ -165,16 +181,11 @@ def top_scorers_per_match(star: Star) -> DataFrame:
 def bowler_economy(star: Star, exact: bool = False) -> DataFrame:
     """Distinct overs, runs conceded and runs per over for every bowler.
 
-    The default quotient is truncated to an integer; ``exact`` gives a double. With
-    the delivery rows' names at hand they are grouped by name directly, which names
-    every bowler without building the player dimension.
+    The default quotient is truncated to an integer; ``exact`` gives a double. Runs are summed by over and
+    bowler first, so what is left to count are overs.
     """
-    aggregates = [F.count_distinct("over_id").alias("TotalOvers"), F.sum("total_runs").alias("TotalRunsConceded")]
-    if "named_deliveries" in star:
-        per_bowler = star["named_deliveries"].groupBy(F.col("bowler").alias("player_name")).agg(*aggregates)
-    else:
-        per_bowler = (star["dim_deliveries"].groupBy("bowler_id").agg(*aggregates)
-                      .join(player_names(star, "bowler_id"), "bowler_id"))
+    by_over = sums_by_player(star, named_bowler_rows(star, ["over_id", "total_runs"]), ["over_id"], ["total_runs"])
+    per_bowler = by_over.groupBy("player_name").agg(F.count("*").alias("TotalOvers"), F.sum("total_runs").alias("TotalRunsConceded"))
     if exact:
         rpo = (F.col("TotalRunsConceded").cast("double") / F.col("TotalOvers")).alias("AverageRPO")
     else:
@@ -212,9 +223,8 @@ def best_win_margins(star: Star) -> DataFrame:
 def event_top_wicket_takers(star: Star) -> DataFrame:
     """Per event name, the bowlers with the most wicket-flagged deliveries; ties kept."""
     events = star["fact_match"].where(F.col("event_name").isNotNull()).select("match_id", "event_name")
-    flagged = named_bowler_rows(star, ["over_id", "wicket_taken"]).where(F.col("wicket_taken"))
-    counts = (flagged.join(over_matches(star), "over_id").join(events, "match_id")
-              .groupBy("event_name", "player_name").agg(F.count("*").alias("wickets_taken")))
+    flagged = named_bowler_rows(star, ["over_id", "wicket_taken"]).where(F.col("wicket_taken")).withColumn("wickets_taken", F.lit(1))
+    counts = sums_by_player(star, flagged.join(over_matches(star), "over_id").join(events, "match_id"), ["event_name"], ["wickets_taken"])
     best = counts.groupBy("event_name").agg(F.max("wickets_taken").alias("wickets_taken"))
     return (counts.join(best, ["event_name", "wickets_taken"])
             .select("event_name", "player_name", "wickets_taken", F.lit(1).alias("rank")))

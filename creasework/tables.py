@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 class LazyTables(Mapping):
-    def __init__(self, factories: dict[str, Callable[[], DataFrame]]):
+    """``repaired``, if given, repairs a column of player names of those tables that hold names as staged."""
+
+    def __init__(self, factories: dict[str, Callable[[], DataFrame]], repaired: Callable[[str], Column] | None = None):
         self._factories = dict(factories)
+        self.repaired = repaired
         self._built: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
