@@ -315,9 +315,7 @@ def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
 def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
     """A warehouse whose staging starts as the folder's staged tables (referenced, not
     copied). Without ``root``, a new warehouse under the session's shared folder."""
-    warehouse = Warehouse(spark, root or new_run_dir(spark, "warehouse"))
-    warehouse.ensure_staging({t: table_path(folder, t) for t in STAGING_TABLES})
-    return warehouse
+    return Warehouse(spark, root or new_run_dir(spark, "warehouse"), read_staging(spark, folder))
 
 
 def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,34 +466,29 @@ def rate_players_by_opposition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streams ----------------------------------------------------------------------------------
-WHOLE_BACKLOG = 2**31 - 1
-LOADED_SCHEMA = ("match_id bigint, source_filename string, match_date array<string>, city string, match_type string, "
-                 "result string, team1 string, team2 string, winning_team string, win_type string, win_margin int, "
-                 "event_name string, team1_players array<string>, team2_players array<string>, n_innings bigint, "
-                 "n_overs bigint, n_deliveries bigint, n_wickets bigint, received_at timestamp")
+#: Files of landed rows that one micro-batch takes.
+FILES_PER_BATCH = 64
 
 
 def _streamed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = open_warehouse(spark, folder)
     rules = load_rules(read_name_fixes(spark, folder))
-    # All files that are there form one batch, in which arrivals are put in order whatever file holds them.
     # A stream takes a plain path for a folder; the same name as a pattern fits a table of one file too.
     parent, name = os.path.split(table_path(folder, "match_files"))
     streaming.stream_match_files(spark, warehouse, f"{parent}/{{{name}}}", rules,
-                                 f"{warehouse.root}/stream_checkpoint", files_per_batch=WHOLE_BACKLOG)
+                                 f"{warehouse.root}/stream_checkpoint", files_per_batch=FILES_PER_BATCH)
     return warehouse
 
 
 def stream_ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's landed files into staging in arrival order; one row per
+    """Stream the folder's landed files into staging; one row per
     stem loaded, from its earliest valid arrival."""
-    loaded = streaming.loaded_matches(_streamed_warehouse(spark, folder))
-    return _with_file_second(loaded) if loaded is not None else spark.createDataFrame([], LOADED_SCHEMA)
+    return _with_file_second(streaming.loaded_matches(_streamed_warehouse(spark, folder)))
 
 
 def stream_event_wicket_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The per-event wicket leaderboard kept current by the stream of landed files."""
-    return streaming.leaderboard(streaming.event_wickets(_streamed_warehouse(spark, folder)))
+    return streaming.current_leaderboard(_streamed_warehouse(spark, folder))
 
 
 def wicket_flag_mismatches(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,18 +21,18 @@ keeps keys of old and new rows apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def read_with_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """A written table with ``position``, each row's place in it, counted from 1."""
-    rows = spark.read.parquet(folder).select(
+def with_positions(written: DataFrame) -> DataFrame:
+    """A written table, as read, with ``position``: each row's place in it, counted from 1."""
+    rows = written.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("_file").agg(F.count("*").alias("_n"))
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (rows.join(F.broadcast(offsets), "_file")
+    return (rows.join(offsets, "_file")
             .withColumn("position", F.col("_offset") + F.col("_row") + 1).drop("_file", "_row", "_offset"))
 
 

@@ -1,7 +1,7 @@
 """Loading landed match files into staging, and keeping staging clean.
 
-Every operation here writes its new data first and then publishes it with one
-commit of the warehouse (see ``sources.warehouse``), so a run that stops half way
+Every operation here writes its new data first and then publishes all of it at
+once (see ``sources.warehouse``), so a run that stops half way
 leaves staging as it was and can simply be run again.
 
 A load parses each current file exactly once: the classification of every current
@@ -14,6 +14,7 @@ from it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,10 +26,8 @@ from creasework.operators import cleanse, flatten, keys, quality, validate
 from creasework.operators import star as star_ops
 from creasework.schemas import STAGING_COLUMNS, STAGING_KEYS, STAGING_TABLES, STAR_TABLES
 from creasework.sources.documents import current_files, json_files, parse_documents, stem
-from creasework.sources.warehouse import TYPED, Warehouse
+from creasework.sources.warehouse import EVENT_WICKETS, QUARANTINE, STREAM_LOG, Warehouse
 
-QUARANTINE = "quarantine"
-LOAD_LOG = "load_log"
 REPORT_COLUMNS = STAGING_COLUMNS["staged_matches"][:-1]
 
 
@@ -68,28 +67,24 @@ def earliest_valid(classified: DataFrame) -> DataFrame:
     return classified.withColumn("_rank", F.row_number().over(order)).where(~valid | (F.col("_rank") == 1)).drop("_rank")
 
 
-def land(warehouse: Warehouse, match_files: DataFrame, staged_matches: DataFrame, folder: str,
-         arrivals: bool = False, revisions: bool = False) -> DataFrame:
-    """Write the classification of every current file (or, with ``arrivals``, of the
-    arrivals of ``earliest_valid``), with its parsed document when valid, and
-    whether its stem is already staged; returns the written table with positions.
+def land(warehouse: Warehouse, files: DataFrame, staged: DataFrame, load: str, revisions: bool = False,
+         choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Write the classification of every file, with its parsed document when valid, and
+    whether its stem is one of the ``staged`` ones; returns the written table with positions.
 
     Files of staged stems are only listed, without being parsed or classified, unless
-    ``revisions`` asks for them.
+    ``revisions`` asks for them. ``choose`` picks some of the classified files.
     """
-    staged = (staged_matches.select(F.col("source_filename").alias("stem")).distinct()
-              .withColumn("already_staged", F.lit(True)))
-    files = (arrivals_of(match_files) if arrivals else current_files(match_files)).join(staged, "stem", "left")
+    files = files.join(staged.withColumn("already_staged", F.lit(True)), "stem", "left")
     files = files.withColumn("already_staged", F.coalesce("already_staged", F.lit(False)))
     wanted = F.lit(revisions) | ~F.col("already_staged")
     parsed = parse_documents(files.withColumn("body", F.when(wanted, F.col("body"))))
     classified = validate.classify(parsed).withColumn("problem", F.when(wanted, F.col("problem")))
-    if arrivals:
-        classified = earliest_valid(classified)
+    if choose:
+        classified = choose(classified)
     landed = classified.select("file_name", "stem", "received_at", "problem", "missing_path", "already_staged",
                                F.when(F.col("problem").isNull(), F.col("doc")).alias("doc"))
-    warehouse.write_table(landed, folder)
-    return keys.read_with_positions(warehouse.spark, folder)
+    return keys.with_positions(warehouse.write(load, "landed", landed))
 
 
 def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime) -> dict[str, DataFrame]:
@@ -134,15 +129,15 @@ def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime) -
 CONCURRENT_WRITES = 2
 
 
-def write_batch(warehouse: Warehouse, tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write every table of a batch under one folder; returns table -> path.
+def write_batch(warehouse: Warehouse, load: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write every table of a load and return the tables as read back.
 
     The writes are submitted as concurrent Spark jobs, so small tables do not wait
     for one another and the cluster stays busy. Nothing is published here: a failed
-    write leaves unreferenced folders and the caller does not commit.
+    write leaves folders that no reader takes.
     """
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        futures = {name: pool.submit(warehouse.write_table, df, f"{folder}/{name}") for name, df in tables.items()}
+        futures = {name: pool.submit(warehouse.write, load, name, df) for name, df in tables.items()}
         return {name: future.result() for name, future in futures.items()}
 
 
@@ -167,51 +162,30 @@ def remaining(staging: dict[str, DataFrame], removed: dict[str, DataFrame]) -> d
             for t in STAGING_TABLES}
 
 
-def _typed(paths: dict[str, str]) -> dict[str, list[tuple[str, str]]]:
-    return {t: [(p, TYPED)] for t, p in paths.items()}
-
-
-def _appended(current: dict[str, list[tuple[str, str]]], paths: dict[str, str]) -> dict:
-    out = {t: list(v) for t, v in current.items()}
-    for table, path in paths.items():
-        out.setdefault(table, []).append((path, TYPED))
-    return out
-
-
 def _is_empty(df: DataFrame) -> bool:
     return not df.limit(1).collect()
 
 
 # Operations ------------------------------------------------------------------------
-def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime | None = None,
-           arrivals: bool = False, extra: dict | None = None) -> LoadResult:
-    """Stage every valid current file whose stem is not staged yet; quarantine the
-    invalid ones. Adds nothing when run again on the same input.
+def _quarantined(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Invalid files of a load that aren't in quarantine yet."""
+    return validate.invalid_files(landed).join(warehouse.table(QUARANTINE), ["file_name", "received_at"], "left_anti")
 
-    ``arrivals`` stages each stem's earliest valid arrival instead of its latest
-    file. ``extra`` maps a table name to a function of (load log, new staging rows)
-    whose result replaces that table in the same commit.
-    """
-    spark = warehouse.spark
-    version, entries = warehouse.state("staging")
+
+def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime | None = None) -> LoadResult:
+    """Stage every valid current file whose stem is not staged yet; quarantine the
+    invalid ones. Adds nothing when run again on the same input."""
     staging = warehouse.staging()
-    batch = warehouse.new_data_dir()
-    landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed", arrivals)
+    load = warehouse.new_load()
+    staged = staging["staged_matches"].select(F.col("source_filename").alias("stem")).distinct()
+    landed = land(warehouse, current_files(match_files), staged, load)
     fresh = landed.where(~F.col("already_staged"))
     docs = fresh.where(F.col("problem").isNull()).select("stem", "received_at", "doc", "position")
     tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now())
-    quarantined = (validate.invalid_files(fresh)
-                   .join(warehouse.quarantine(), ["file_name", "received_at"], "left_anti"))
-    paths = write_batch(warehouse, {**tables, QUARANTINE: quarantined}, batch)
-    paths[LOAD_LOG] = paths.pop("report")
-    report = spark.read.parquet(paths[LOAD_LOG])
-    if not _is_empty(report) or not _is_empty(spark.read.parquet(paths[QUARANTINE])):
-        new_entries = _appended(entries, paths)
-        written = {t: spark.read.parquet(p) for t, p in paths.items() if t in STAGING_TABLES}
-        for table, make in (extra or {}).items():
-            new_entries[table] = [(warehouse.write_table(make(report, written), f"{batch}/{table}"), TYPED)]
-        warehouse.commit("staging", new_entries, version)
-    return LoadResult(report=report, landed=landed)
+    written = write_batch(warehouse, load, {**tables, QUARANTINE: _quarantined(warehouse, fresh)})
+    if not _is_empty(written["report"]) or not _is_empty(written[QUARANTINE]):
+        warehouse.publish(added=[(load, t) for t in (*STAGING_TABLES, QUARANTINE)])
+    return LoadResult(report=written["report"], landed=landed)
 
 
 def load_report(landed: DataFrame) -> DataFrame:
@@ -231,11 +205,10 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
 
     Returns one row per applied file: source_filename, action, received_at, match_id.
     """
-    spark = warehouse.spark
-    version, entries = warehouse.state("staging")
     staging = warehouse.staging()
-    batch = warehouse.new_data_dir()
-    landed = land(warehouse, match_files, staging["staged_matches"], f"{batch}/landed", revisions=True)
+    kept_load, load = warehouse.new_load(), warehouse.new_load()
+    staged = staging["staged_matches"].select(F.col("source_filename").alias("stem")).distinct()
+    landed = land(warehouse, current_files(match_files), staged, load, revisions=True)
     last_load = (staging["staged_matches"].groupBy(F.col("source_filename").alias("stem"))
                  .agg(F.max("load_timestamp").alias("last_load")))
     action = (F.when(F.col("last_load").isNull(), F.lit("insert"))
@@ -248,63 +221,91 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     replaced = staging["staged_matches"].join(
         applied.where(F.col("action") == "replace").select(F.col("stem").alias("source_filename")),
         "source_filename", "left_semi")
-    quarantined = (validate.invalid_files(landed)
-                   .join(warehouse.quarantine(), ["file_name", "received_at"], "left_anti"))
-    paths = write_batch(warehouse, {**tables, QUARANTINE: quarantined}, batch)
-    report = (spark.read.parquet(paths.pop("report"))
+    written = write_batch(warehouse, load, {**tables, QUARANTINE: _quarantined(warehouse, landed)})
+    report = (written["report"]
               .join(applied.select(F.col("stem").alias("source_filename"), "action", "received_at"),
                     ["source_filename", "received_at"])
               .select("source_filename", "action", "received_at", "match_id"))
-    new_entries = _appended(entries, paths)
-    if not _is_empty(replaced):
-        kept = remaining(staging, cascade(staging, replaced))
-        rewritten = write_batch(warehouse, kept, f"{batch}/kept")
-        for table, path in rewritten.items():
-            new_entries[table] = [(path, TYPED), (paths[table], TYPED)]
-    report_path = warehouse.write_table(report, f"{batch}/applied")
-    warehouse.commit("staging", new_entries, version)
-    return spark.read.parquet(report_path)
+    report = warehouse.write(load, "applied", report)
+    whole = rewrite_without(warehouse, kept_load, staging, replaced)
+    warehouse.publish(added=[(load, t) for t in (*STAGING_TABLES, QUARANTINE)], whole=whole)
+    return report
+
+
+def rewrite_without(warehouse: Warehouse, load: str, staging: dict[str, DataFrame], removed: DataFrame) -> list[tuple[str, str]]:
+    """Write all staging tables without some matches and their children, if there are any; returns what to publish as whole tables."""
+    if _is_empty(removed):
+        return []
+    write_batch(warehouse, load, remaining(staging, cascade(staging, removed)))
+    return [(load, t) for t in STAGING_TABLES]
+
+
+def stage_arrivals(warehouse: Warehouse, match_files: DataFrame, wickets_of: Callable[[DataFrame, dict[str, DataFrame]], DataFrame],
+                   load_ts: dt.datetime | None = None) -> None:
+    """Stage one batch of a stream of landed files: the earliest valid arrival of every stem that wasn't staged before the stream.
+
+    Batches may hold arrivals in any order. A stem that an earlier batch loaded from a later arrival is replaced, with its
+    children, so the tables end the same however the files are dealt over batches. A batch that runs again finds its arrivals loaded.
+    Invalid arrivals are quarantined. ``wickets_of`` counts the wickets by event and bowler of some matches and their staging rows; the running
+    count takes the new matches in and the replaced ones out.
+    """
+    staging, log = warehouse.staging(), warehouse.table(STREAM_LOG)
+    kept_load, load = warehouse.new_load(), warehouse.new_load()
+    streamed = log.select(F.col("source_filename").alias("stem"), F.col("received_at").alias("loaded_at"))
+    before = (staging["staged_matches"].select(F.col("source_filename").alias("stem")).distinct().join(streamed, "stem", "left_anti"))
+    landed = land(warehouse, arrivals_of(match_files), before, load, choose=earliest_valid)
+    fresh = landed.where(~F.col("already_staged"))
+    docs = (fresh.where(F.col("problem").isNull()).join(streamed, "stem", "left").where("loaded_at is null or received_at < loaded_at")
+            .select("stem", "received_at", "doc", "position"))
+    tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now())
+    written = write_batch(warehouse, load, {**tables, QUARANTINE: _quarantined(warehouse, fresh)})
+    loaded = warehouse.write(load, STREAM_LOG, written["report"])
+    if _is_empty(loaded) and _is_empty(written[QUARANTINE]):
+        return
+    replaced = log.join(loaded.select("source_filename"), "source_filename", "left_semi")
+    whole = rewrite_without(warehouse, kept_load, staging, replaced)
+    wickets = warehouse.table(EVENT_WICKETS).unionByName(wickets_of(loaded, written))
+    if whole:
+        warehouse.write(kept_load, STREAM_LOG, log.join(loaded.select("source_filename"), "source_filename", "left_anti"))
+        whole.append((kept_load, STREAM_LOG))
+        gone = wickets_of(replaced, staging).withColumn("wickets_taken", -F.col("wickets_taken"))
+        wickets = wickets.unionByName(gone)
+    wickets = wickets.groupBy("event_name", "player_name").agg(F.sum("wickets_taken").alias("wickets_taken")).where("wickets_taken > 0")
+    warehouse.write(load, EVENT_WICKETS, wickets)
+    warehouse.publish(added=[(load, t) for t in (*STAGING_TABLES, QUARANTINE, STREAM_LOG)], whole=[*whole, (load, EVENT_WICKETS)])
 
 
 def dedupe(warehouse: Warehouse) -> DataFrame:
     """Remove matches staged more than once from one file, keeping the smallest
     match id, with all their children. Returns match_id, source_filename and
     kept_match_id per removed match."""
-    spark = warehouse.spark
-    version, _ = warehouse.state("staging")
     staging = warehouse.staging()
     matches = staging["staged_matches"].where(F.col("source_filename").isNotNull())
     kept = matches.groupBy("source_filename").agg(F.min("match_id").alias("kept_match_id"))
     removed = (matches.join(kept, "source_filename")
                .where(F.col("match_id") != F.col("kept_match_id"))
                .select("match_id", "source_filename", "kept_match_id"))
-    batch = warehouse.new_data_dir()
-    removed_path = warehouse.write_table(removed, f"{batch}/removed")
-    removed = spark.read.parquet(removed_path)
-    if not _is_empty(removed):
-        rewritten = write_batch(warehouse, remaining(staging, cascade(staging, removed)), batch)
-        _, entries = warehouse.state("staging")
-        new_entries = {**entries, **_typed(rewritten)}
-        warehouse.commit("staging", new_entries, version)
+    load = warehouse.new_load()
+    removed = warehouse.write(load, "removed", removed)
+    whole = rewrite_without(warehouse, load, staging, removed)
+    if whole:
+        warehouse.publish(whole=whole)
     return removed
 
 
 def tidy(warehouse: Warehouse, rules: Rules) -> DataFrame:
     """Rewrite the three staging tables holding names with every repair applied;
     returns rows changed per table and column."""
-    spark = warehouse.spark
-    version, entries = warehouse.state("staging")
     staging = warehouse.staging()
-    batch = warehouse.new_data_dir()
+    load = warehouse.new_load()
     fixes = cleanse.changed_names(staging, rules)
-    report_path = warehouse.write_table(cleanse.tidy_report(staging, rules, fixes), f"{batch}/changes")
-    report = spark.read.parquet(report_path)
-    if report.where(F.col("rows_changed") > 0).limit(1).collect():
+    report = warehouse.write(load, "name_changes", cleanse.tidy_report(staging, rules, fixes))
+    if not _is_empty(report.where(F.col("rows_changed") > 0)):
         tidied = {"staged_matches": cleanse.tidy_rosters(staging["staged_matches"], rules),
                   "staged_deliveries": cleanse.tidy_deliveries(staging["staged_deliveries"], rules, fixes),
                   "staged_wickets": cleanse.tidy_wickets(staging["staged_wickets"], rules, fixes)}
-        rewritten = write_batch(warehouse, tidied, batch)
-        warehouse.commit("staging", {**entries, **_typed(rewritten)}, version)
+        write_batch(warehouse, load, tidied)
+        warehouse.publish(whole=[(load, t) for t in tidied])
     return report
 
 
@@ -317,17 +318,14 @@ def publish_star(warehouse: Warehouse, staging: dict[str, DataFrame] | None = No
     publish it. Returns the published tables and the check results (``_checks``).
 
     The fourteen load checks run against the written snapshot; any nonzero check
-    other than the two warnings stops the refresh, as does a repeated dimension id.
-    The previous snapshot stays the published one until the commit at the end.
+    other than the two warnings stops the refresh, as does a repeated dimension id;
+    the star published before then stays the one that readers see.
     """
-    spark = warehouse.spark
     staging = staging or warehouse.staging()
-    snapshot = warehouse.new_data_dir()
-    built = star_ops.build_star(spark, staging)
-    paths = write_batch(warehouse, {t: built[t] for t in STAR_TABLES}, snapshot)
-    written = {t: spark.read.parquet(p) for t, p in paths.items()}
-    checks_path = warehouse.write_table(quality.load_checks(staging, written), f"{snapshot}/_load_checks")
-    checks = spark.read.parquet(checks_path)
+    load = warehouse.new_load()
+    built = star_ops.build_star(warehouse.spark, staging)
+    written = write_batch(warehouse, load, {t: built[t] for t in STAR_TABLES})
+    checks = warehouse.write(load, "load_checks", quality.load_checks(staging, written))
     failed = quality.failed_checks(checks).collect()
     if failed:
         raise LoadCheckError("load checks failed: " + ", ".join(f"{r.check_name}={r.offending}" for r in failed))
@@ -335,6 +333,5 @@ def publish_star(warehouse: Warehouse, staging: dict[str, DataFrame] | None = No
     clashes = quality.primary_key_violations(dims).limit(1).collect()
     if clashes:
         raise LoadCheckError(f"dimension key repeated: {clashes[0].table_name} {clashes[0].key_value}")
-    version, _ = warehouse.state("star")
-    warehouse.commit("star", _typed(paths), version)
+    warehouse.publish(whole=[(load, t) for t in STAR_TABLES])
     return {**written, "_checks": checks}

@@ -1,163 +1,89 @@
-"""The warehouse folder: staging and star tables with all-or-nothing commits.
+"""The warehouse folder: staging and star tables, written load by load.
 
-Layout under the warehouse root:
+    <table>/<load>/     Parquet that one load, rewrite or refresh wrote for a table
+    loads/              one row for each load and table, appended when all of the load's tables are written
 
-    data/<write-id>/<table>/        Parquet written by one load, rewrite or refresh
-    commits/<area>/v<version>/      one small JSON table: the full state of the area
+A load's rows in ``loads`` are appended together, as one file and last of all. Readers take the loads listed there: a load that
+stopped half way isn't, so its tables stay as they were, and the next run simply writes a new load. A rewrite holds the whole table, so
+loads before it no longer count. One job at a time writes to a warehouse.
 
-An area is ``staging`` (the five staging tables and the quarantine of invalid files)
-or ``star`` (twelve tables). A
-commit record lists, for every table of its area, the data folders that make up the
-table. Data is always written first; the commit record is written last, beside the
-others, and renamed to its version. Readers take the newest record, so they see either
-the whole of a load or none of it, and a failed or interrupted run leaves the previous
-state readable. The rename fails when the version exists, so of two writers racing for
-one version the second fails instead of losing an update; the warehouse must be on a
-file system whose renames are atomic.
-
-Staging written by the older loader can be the starting state: its tables are listed
-by path, tagged ``legacy``, and typed on read like every other staging table.
+Staging can start from tables that an older loader left; they are read in place until a rewrite replaces them.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
+import time
+from collections.abc import Iterable, Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creasework.schemas import STAGING_COLUMNS, STAGING_SCHEMA, STAGING_TABLES, STAR_TABLES
-from creasework.sources.tables import normalize_matches
-
-COMMIT_SCHEMA = "version long, table_name string, path string, layout string"
-QUARANTINE_SCHEMA = "file_name string, received_at timestamp, problem string, missing_path string"
 
-TYPED = "typed"
-LEGACY = "legacy"
+QUARANTINE, STREAM_LOG, EVENT_WICKETS = "quarantine", "stream_log", "event_wickets"
+LOADS_SCHEMA = "load string, table_name string, whole boolean"
+SCHEMAS = STAGING_SCHEMA | {
+    # Files set aside by loads.
+    QUARANTINE: "file_name string, received_at timestamp, problem string, missing_path string",
+    # Matches that the stream of landed files staged, with their child counts and arrival.
+    STREAM_LOG: "match_id bigint, source_filename string, match_date array<string>, city string, match_type string, "
+                "result string, team1 string, team2 string, winning_team string, win_type string, win_margin int, "
+                "event_name string, team1_players array<string>, team2_players array<string>, n_innings bigint, "
+                "n_overs bigint, n_deliveries bigint, n_wickets bigint, received_at timestamp",
+    # The stream's running count of wickets by event and bowler.
+    EVENT_WICKETS: "event_name string, player_name string, wickets_taken bigint",
+}
 
 
 class Warehouse:
-    """Staging, star and quarantine tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    # Commit records -------------------------------------------------------------
-    def _commit_dir(self, area: str) -> str:
-        return f"{self.root}/commits/{area}"
-
-    def _record(self, area: str, version: int) -> str:
-        return f"{self._commit_dir(area)}/v{version:010d}"
-
-    def _versions(self, area: str) -> list[tuple[int, bool]]:
-        """Versions of an area in order, and whether each record was written to its end."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        folder = hadoop.Path(self._commit_dir(area))
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return []
-        found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("v")]
-        return sorted((int(p.getName()[1:]), files.exists(hadoop.Path(p, "_SUCCESS"))) for p in found)
-
-    def state(self, area: str) -> tuple[int, dict[str, list[tuple[str, str]]]]:
-        """Newest version of an area and, per table, its (path, layout) entries."""
-        finished = [v for v, complete in self._versions(area) if complete]
-        if not finished:
-            return 0, {}
-        tables: dict[str, list[tuple[str, str]]] = {}
-        for entry in self.spark.read.schema(COMMIT_SCHEMA).json(self._record(area, finished[-1])).collect():
-            tables.setdefault(entry.table_name, [])
-            if entry.path:
-                tables[entry.table_name].append((entry.path, entry.layout))
-        return finished[-1], tables
-
-    def commit(self, area: str, tables: dict[str, list[tuple[str, str]]], expected_version: int) -> int:
-        """Publish a new state of an area; fails if another commit got there first.
-
-        A record that a stopped run left unfinished counts for nothing and is passed over.
+    """Tables under one root folder; ``base`` holds older staging tables that the loads add to."""
+
+    def __init__(self, spark: SparkSession, root: str, base: Mapping[str, DataFrame] | None = None):
+        self.spark, self.root, self.base = spark, root.rstrip("/"), dict(base or {})
+        spark.createDataFrame([], LOADS_SCHEMA).write.mode("ignore").parquet(f"{self.root}/loads")
+
+    def new_load(self) -> str:
+        """A name for a load; names sort by time."""
+        return f"{time.time_ns():020d}"
+
+    def write(self, load: str, table: str, df: DataFrame) -> DataFrame:
+        """Write a load's share of a table and return it as read back. It doesn't count until it is published."""
+        folder = f"{self.root}/{table}/{load}"
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def publish(self, added: Iterable[tuple[str, str]] = (), whole: Iterable[tuple[str, str]] = ()) -> None:
+        """Make written tables count, all at once: (load, table) pairs that add rows, and those that hold the whole table."""
+        rows = [(*entry, False) for entry in added] + [(*entry, True) for entry in whole]
+        self.spark.createDataFrame(rows, LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Some tables as all published loads made them; those never written are empty.
+
+        One short row for each load since a table's last rewrite reaches the driver, which lists the files of these loads anyway.
         """
-        versions = self._versions(area)
-        if any(complete and v > expected_version for v, complete in versions):
-            raise RuntimeError(f"another load has committed to {area} since version {expected_version}")
-        version = max([expected_version, *(v for v, _ in versions)]) + 1
-        rows = []
-        for table, entries in tables.items():
-            if not entries:
-                rows.append((version, table, None, None))
-            rows.extend((version, table, path, layout) for path, layout in entries)
-        written = f"{self._commit_dir(area)}/_{uuid.uuid4().hex}"
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(written)
-        self._publish(written, self._record(area, version))
-        return version
-
-    def _publish(self, written: str, record: str) -> None:
-        """Rename a finished record to its version; fails when that version exists."""
-        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
-        hadoop = jvm.org.apache.hadoop.fs
-        source, target = hadoop.Path(written), hadoop.Path(record)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        files = hadoop.FileContext.getFileContext(source.getFileSystem(conf).makeQualified(source).toUri(), conf)
-        never_overwrite = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-        try:
-            files.rename(source, target, never_overwrite)
-        except Py4JJavaError as error:
-            raise RuntimeError(f"another load has committed {record}") from error
-
-    def new_data_dir(self) -> str:
-        return f"{self.root}/data/{uuid.uuid4().hex}"
-
-    # Reading --------------------------------------------------------------------
-    def _read_entries(self, table: str, entries: list[tuple[str, str]], schema: str | None) -> DataFrame:
-        typed = [p for p, layout in entries if layout == TYPED]
-        legacy = [p for p, layout in entries if layout == LEGACY]
-        parts = []
-        if typed:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            parts.append(reader.parquet(*typed))
-        for path in legacy:
-            df = self.spark.read.parquet(path)
-            if table == "staged_matches":
-                df = normalize_matches(df)
-            parts.append(df.select(*STAGING_COLUMNS[table]))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        if table in STAGING_COLUMNS:
-            parts = [p.select(*STAGING_COLUMNS[table]) for p in parts]
-        return reduce(DataFrame.unionByName, parts)
+        newest = F.max(F.when(F.col("whole"), F.col("load"))).over(Window.partitionBy("table_name"))
+        loads = (self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.root}/loads").where(F.col("table_name").isin(*names))
+                 .withColumn("newest", newest).where("newest is null or load >= newest").collect())
+        out = {}
+        for name in names:
+            own = [r for r in loads if r.table_name == name]
+            reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+            out[name] = reader.parquet(*[f"{self.root}/{name}/{r.load}" for r in own]) if own else self.spark.createDataFrame([], SCHEMAS[name])
+            if name in self.base and not any(r.whole for r in own):
+                older = self.base[name].select(*STAGING_COLUMNS[name])
+                out[name] = older.unionByName(out[name]) if own else older
+        return out
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables([name])[name]
 
     def staging(self) -> dict[str, DataFrame]:
-        """The five staging tables of the newest commit, typed."""
-        _, tables = self.state("staging")
-        return {t: self._read_entries(t, tables.get(t, []), STAGING_SCHEMA[t]) for t in STAGING_TABLES}
+        """The five staging tables."""
+        return self.tables(STAGING_TABLES)
 
     def star(self) -> dict[str, DataFrame]:
-        """The twelve star tables of the newest published snapshot."""
-        _, tables = self.state("star")
-        if not tables:
+        """The twelve tables of the star published last."""
+        if self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.root}/loads").where(F.col("table_name") == STAR_TABLES[0]).isEmpty():
             raise RuntimeError(f"no star has been published under {self.root}")
-        return {t: self.spark.read.parquet(*[p for p, _ in tables[t]]) for t in STAR_TABLES}
-
-    def quarantine(self) -> DataFrame:
-        """Files set aside by loads, kept beside staging and committed with it."""
-        _, tables = self.state("staging")
-        return self._read_entries("quarantine", tables.get("quarantine", []), QUARANTINE_SCHEMA)
-
-    # Set-up -----------------------------------------------------------------------
-    def ensure_staging(self, legacy: dict[str, str] | None = None) -> None:
-        """Create the staging tables when absent: from the older loader's tables when
-        given (referenced, not copied), else empty."""
-        version, tables = self.state("staging")
-        if tables:
-            return
-        if legacy:
-            entries = {t: [(legacy[t], LEGACY)] for t in STAGING_TABLES}
-        else:
-            entries = {t: [] for t in STAGING_TABLES}
-        self.commit("staging", entries, version)
-
-    def write_table(self, df: DataFrame, folder: str) -> str:
-        df.write.mode("errorifexists").parquet(folder)
-        return folder
+        return self.tables(STAR_TABLES)

@@ -1,16 +1,12 @@
-"""Loading match files as a stream, in arrival order, with exactly-once staging.
-
-Each micro-batch of landed rows is staged by ``operators.loading.ingest`` in its
-arrival mode: per stem not yet staged, the earliest valid arrival is loaded and the
-invalid arrivals are quarantined, so a bad copy never blocks a later good one. The
-batch's staging rows, its load log and the updated per-event wicket counts are
-published by one warehouse commit. If the stream stops after that commit but before
-its checkpoint records the batch, the replayed batch finds its stems staged and adds
-nothing; if it stops before the commit, nothing of the batch is visible. Either way
-a restart ends with the same tables.
-
-The leaderboard state is a table of counts per (event, repaired bowler): each batch
-adds the wicket-flagged deliveries of the documents it loaded, so the state grows
+"""Loading match files as a stream, with exactly-once staging and a leaderboard kept current.
+
+Each micro-batch of landed rows is staged by ``operators.loading.stage_arrivals``: per stem not staged before the stream, the
+earliest valid arrival counts, and invalid arrivals are quarantined, so a bad copy never blocks a good one. Batches are bounded and may
+hold files in any order. All that a batch writes is published at once. If the stream stops after that but before its checkpoint
+records the batch, the replayed batch finds its arrivals loaded and adds nothing; if it stops earlier, nothing of the batch is
+visible. Either way a restart ends with the same tables.
+
+The leaderboard's state is a table of counts per (event, repaired bowler), brought up to date by every batch, so it grows
 with events times bowlers, not with deliveries.
 """
 
@@ -21,34 +17,20 @@ from pyspark.sql import functions as F
 
 from creasework.functions.names import Rules, repair
 from creasework.operators import loading
-from creasework.sources.warehouse import Warehouse
+from creasework.sources.warehouse import EVENT_WICKETS, STREAM_LOG, Warehouse
 
 MATCH_FILES_SCHEMA = "file_name string, received_at timestamp, body string"
-EVENT_WICKETS = "event_wickets"
 
 
-def _batch_event_wickets(warehouse: Warehouse, loaded: DataFrame, staging: dict[str, DataFrame],
-                         rules: Rules) -> DataFrame:
-    """Wicket-flagged deliveries per (event, repaired bowler) of the matches a batch
-    loaded, added to the counts published so far."""
-    matches = (loaded.where(F.col("event_name").isNotNull()).select("match_id", "event_name"))
-    innings = staging["staged_innings"].join(matches, "match_id").select("innings_id", "event_name")
+def event_wickets(matches: DataFrame, staging: dict[str, DataFrame], rules: Rules) -> DataFrame:
+    """Wicket-flagged deliveries per (event, repaired bowler) of some matches, given staging rows that hold their children."""
+    events = matches.where(F.col("event_name").isNotNull()).select("match_id", "event_name")
+    innings = staging["staged_innings"].join(events, "match_id").select("innings_id", "event_name")
     overs = staging["staged_overs"].join(innings, "innings_id").select("over_id", "event_name")
-    flagged = (staging["staged_deliveries"].where(F.col("wicket_taken"))
-               .join(overs, "over_id")
-               .groupBy("event_name", repair("bowler", rules).alias("player_name"))
-               .agg(F.count("*").alias("wickets_taken")))
-    previous = event_wickets(warehouse)
-    return (previous.unionByName(flagged)
-            .groupBy("event_name", "player_name").agg(F.sum("wickets_taken").alias("wickets_taken")))
-
-
-def event_wickets(warehouse: Warehouse) -> DataFrame:
-    _, tables = warehouse.state("staging")
-    entries = tables.get(EVENT_WICKETS, [])
-    if not entries:
-        return warehouse.spark.createDataFrame([], "event_name string, player_name string, wickets_taken bigint")
-    return warehouse.spark.read.parquet(*[p for p, _ in entries])
+    return (staging["staged_deliveries"].where(F.col("wicket_taken"))
+            .join(overs, "over_id")
+            .groupBy("event_name", repair("bowler", rules).alias("player_name"))
+            .agg(F.count("*").alias("wickets_taken")))
 
 
 def leaderboard(counts: DataFrame) -> DataFrame:
@@ -62,10 +44,8 @@ def leaderboard(counts: DataFrame) -> DataFrame:
 def load_batch(warehouse: Warehouse, rules: Rules):
     """The foreachBatch function: stage one micro-batch of landed rows."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        loading.ingest(warehouse, batch, arrivals=True,
-                       extra={EVENT_WICKETS: lambda loaded, new: _batch_event_wickets(warehouse, loaded, new, rules)})
+        if not batch.isEmpty():
+            loading.stage_arrivals(warehouse, batch, lambda matches, staging: event_wickets(matches, staging, rules))
     return run
 
 
@@ -86,7 +66,10 @@ def stream_match_files(spark: SparkSession, warehouse: Warehouse, source: str, r
 
 
 def loaded_matches(warehouse: Warehouse) -> DataFrame:
-    """Every match the loads of this warehouse staged, with its arrival time."""
-    _, tables = warehouse.state("staging")
-    entries = tables.get(loading.LOAD_LOG, [])
-    return warehouse.spark.read.parquet(*[p for p, _ in entries]) if entries else None
+    """Every match that the stream staged, with its arrival time."""
+    return warehouse.table(STREAM_LOG)
+
+
+def current_leaderboard(warehouse: Warehouse) -> DataFrame:
+    """The leaderboard after the last batch."""
+    return leaderboard(warehouse.table(EVENT_WICKETS))

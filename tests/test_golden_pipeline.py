@@ -20,7 +20,6 @@ MATCH_FILES = "file_name string, received_at timestamp, body string"
 @pytest.fixture(scope="module")
 def loaded(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="golden-", dir=os.environ.get("TMPDIR", "/tmp")))
-    warehouse.ensure_staging()
     files = spark.createDataFrame(match_file_rows(), MATCH_FILES)
     first = loading.ingest(warehouse, files)
     rules = load_rules(spark.createDataFrame(RULES, "bad_text string, good_text string, apply_order int"))

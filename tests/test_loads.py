@@ -96,8 +96,8 @@ def test_stream_restart_gives_same_tables(spark, small):
         return sorted((r.source_filename, r.received_at) for r in streaming.loaded_matches(warehouse).collect())
 
     assert loaded(one_go) == loaded(stopped)
-    board = sorted(tuple(r) for r in streaming.leaderboard(streaming.event_wickets(one_go)).collect())
-    assert board == sorted(tuple(r) for r in streaming.leaderboard(streaming.event_wickets(stopped)).collect())
+    board = sorted(tuple(r) for r in streaming.current_leaderboard(one_go).collect())
+    assert board == sorted(tuple(r) for r in streaming.current_leaderboard(stopped).collect())
     assert loaded(one_go)
 
 

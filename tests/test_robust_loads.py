@@ -14,6 +14,7 @@ from creasework.operators import loading, validate
 from creasework.schemas import STAGING_TABLES
 from creasework.sources.documents import current_files, parse_documents
 from creasework.sources.warehouse import Warehouse
+from creasework.streaming import ingest as streaming
 
 # Made-up match documents.
 
@@ -42,38 +43,86 @@ def test_white_space_and_stray_players_are_valid_but_a_second_value_is_not(spark
 
 def test_long_overs_and_many_dismissals_get_unique_keys(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "w"))
-    warehouse.ensure_staging()
     loading.ingest(warehouse, landed(spark, {"1.json": json.dumps(match(120)), "2.json": json.dumps(match(2))}))
     staging = warehouse.staging()
     for table, key, rows in (("staged_deliveries", "delivery_id", 122), ("staged_wickets", "wicket_id", 122 * 12)):
         assert staging[table].agg(F.count("*"), F.count_distinct(key)).collect()[0][:] == (rows, rows)
 
 
-def test_an_unfinished_commit_is_passed_over_and_a_second_writer_fails(spark, tmp_path):
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def test_a_load_that_stops_before_it_is_published_changes_nothing(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path / "w"))
-    warehouse.ensure_staging()
-    version, tables = warehouse.state("staging")
-    os.makedirs(tmp_path / "w/commits/staging" / f"v{version + 1:010d}")
-    assert warehouse.state("staging")[0] == version
-    assert warehouse.commit("staging", tables, version) == version + 2
-    with pytest.raises(RuntimeError):
-        warehouse.commit("staging", tables, version)
+    loading.ingest(warehouse, landed(spark, {"1.json": json.dumps(match())}))
+    more = landed(spark, {"1.json": json.dumps(match()), "2.json": json.dumps(match(3)), "bad.json": "{"})
+
+    def stop(*_, **__):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "publish", stop)  # all tables are written by then
+        with pytest.raises(Stopped):
+            loading.ingest(warehouse, more)
+    counts = lambda: [warehouse.staging()[t].count() for t in STAGING_TABLES] + [warehouse.table("quarantine").count()]
+    assert counts() == [1, 1, 1, 1, 12, 0]
+    publish = warehouse.publish
+
+    def publish_and_stop(**tables):
+        publish(**tables)
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "publish", publish_and_stop)
+        with pytest.raises(Stopped):
+            loading.ingest(warehouse, more)
+    assert counts() == [2, 2, 2, 4, 48, 1]
+    assert loading.ingest(warehouse, more).report.count() == 0 and counts() == [2, 2, 2, 4, 48, 1]
 
 
-def test_of_two_writers_that_saw_the_same_version_one_wins(spark, tmp_path, monkeypatch):
+def test_a_failed_load_check_leaves_the_old_star_published(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "w"))
-    warehouse.ensure_staging()
-    version, tables = warehouse.state("staging")
-    seen = warehouse._versions("staging")
-    assert warehouse.commit("staging", tables, version) == version + 1
-    monkeypatch.setattr(warehouse, "_versions", lambda area: seen)  # the second listed the records before the first's commit
     with pytest.raises(RuntimeError):
-        warehouse.commit("staging", tables, version)
+        warehouse.star()
+    loading.ingest(warehouse, landed(spark, {"1.json": json.dumps(match())}))
+    loading.publish_star(warehouse)
+    loading.ingest(warehouse, landed(spark, {"2.json": json.dumps(match())}))
+    broken = warehouse.staging()
+    broken["staged_matches"] = broken["staged_matches"].union(broken["staged_matches"])
+    with pytest.raises(loading.LoadCheckError, match="duplicate_staged_matches=2"):
+        loading.publish_star(warehouse, broken)
+    assert {t: df.count() for t, df in warehouse.star().items() if t in ("fact_match", "dim_deliveries")} == {"fact_match": 1, "dim_deliveries": 1}
+    loading.publish_star(warehouse)
+    assert warehouse.star()["fact_match"].count() == 2
+
+
+def test_batches_in_any_order_end_with_the_same_tables(spark, tmp_path):
+    """Eight arrivals of four files, valid and not, in one, three and eight batches whose order isn't that of arrival."""
+    good = lambda n: json.dumps({**match(n), "info": {**match()["info"], "event": {"name": "Cup"}}})
+    arrivals = [("1.json", 5, good(5)), ("1.json", 2, "{"), ("2.json", 8, good(8)), ("1.json", 3, good(3)), ("3.json", 1, "{"),
+                ("2.json", 4, good(4)), ("1.json", 9, good(9)), ("4.json", 6, good(6)), ("3.json", 7, "[]")]
+    rows = [(name, dt.datetime(2024, 1, day), body) for name, day, body in arrivals]
+    found = []
+    for parts in (1, 3, 9):
+        source, warehouse = tmp_path / f"in{parts}", Warehouse(spark, str(tmp_path / f"w{parts}"))
+        for i in range(parts):
+            part = spark.createDataFrame(rows[i::parts] if parts < 9 else [rows[i]], streaming.MATCH_FILES_SCHEMA)
+            part.coalesce(1).write.parquet(str(source / str(i)))
+            if i == parts // 2:  # the stream stops here once, and goes on when all files have landed
+                streaming.stream_match_files(spark, warehouse, str(source / "*"), [], str(tmp_path / f"cp{parts}"))
+        streaming.stream_match_files(spark, warehouse, str(source / "*"), [], str(tmp_path / f"cp{parts}"))
+        staging = warehouse.staging()
+        found.append((sorted((r.source_filename, r.received_at.day, r.n_deliveries) for r in streaming.loaded_matches(warehouse).collect()),
+                      [staging[t].count() for t in STAGING_TABLES], sorted(map(tuple, streaming.current_leaderboard(warehouse).collect())),
+                      sorted((r.file_name, r.received_at.day) for r in warehouse.table("quarantine").collect())))
+    assert found[0] == ([("1.json"[:-5], 3, 3), ("2", 4, 4), ("4", 6, 6)], [3, 3, 3, 13, 156], [("Cup", "B", 13, 1)],
+                        [("1.json", 2), ("3.json", 1), ("3.json", 7)])
+    assert found[1] == found[0] == found[2]
 
 
 def test_a_second_load_parses_no_staged_document_and_writes_without_shuffles(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "w"))
-    warehouse.ensure_staging()
     files = landed(spark, {"1.json": json.dumps(match()), "2.json": json.dumps(match(3))})
     first = loading.ingest(warehouse, files)
     docs = first.landed.select("stem", "received_at", "doc", "position")
