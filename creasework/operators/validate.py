@@ -5,7 +5,7 @@ reads: info with dates, match_type, outcome, exactly two teams, an event name wh
 event is given and a roster for each team; innings (possibly empty), each with its
 team; each over with its number and deliveries; each delivery with its three players
 and three run counts; each dismissal with the player out and its kind. A JSON null or
-a value of the wrong type counts as absent. Nested levels are tested with
+a value of the wrong type counts as absent; dates and rosters must be lists, whatever their entries. Nested levels are tested with
 higher-order functions on the parsed row, so validation needs no explode or shuffle.
 """
 

@@ -13,16 +13,16 @@ which moves at most one body per name and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasework.schemas import DOCUMENT_SCHEMA
 
 JSON_SUFFIX = ".json"
-#: Keys of text fields with a value that is no text, and ``teams`` with anything but two texts. Counts of runs are
-#: matched first and kept (group 1), since one of them is called batter like the player.
+#: Keys of text fields with a value that is no text, and ``teams`` with anything but two texts. Counts of runs and rosters are
+#: matched first and kept (group 1): one count is called batter like the player, and a team may have any name.
 _TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NO_TEXT = (r'"(?:(runs"\s*+:\s*+\{[^{}]*+)|(?:city|match_type|name|result|winner|team|batter|bowler|non_striker|player_out|kind)'
+_NO_TEXT = (r'"(?:((?:runs|players)"\s*+:\s*+\{(?:[^{}"]++|' + _TEXT + r')*+)|(?:city|match_type|name|result|winner|team|batter|bowler|non_striker|player_out|kind)'
             r'(")(?=\s*+:\s*+[^"\s])|teams(")(?!\s*+:\s*+\[\s*+' + _TEXT + r"\s*+,\s*+" + _TEXT + r"\s*+\]))")
 
 
@@ -49,18 +49,25 @@ def parse_documents(files: DataFrame) -> DataFrame:
     ``is_object``, whether the body is one JSON object at all.
 
     Fields of the wrong JSON type parse as NULL, as absent keys do. The parser would take
-    a number or an object for text, so the keys of such fields are blanked first. White space around
+    a number or an object for text, so the keys of such fields are blanked first; entries of dates and rosters
+    aren't told apart and become text. White space around
     the object is allowed, a second value or other text is not: inside brackets the body
-    must be an array of one element. Rosters are parsed one by one, so that an entry
+    must be an array of one element, and of two with another one behind it. Rosters are parsed one by one, so that an entry
     which is no list doesn't hide the others.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    is_object = F.json_object_keys("body").isNotNull() & alone
+    def elements(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(end)))
+
+    is_object = F.col("body").rlike(r"^\s*\{") & (elements("]") == 1) & (elements(",0]") == 2)
     typed = F.regexp_replace("body", _NO_TEXT, '"$1$2$3')
     doc = F.from_json(typed, DOCUMENT_SCHEMA.replace("map<string, array<string>>", "map<string, string>"),
-                      {"mode": "PERMISSIVE"})
+                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     # Through a generator, since the optimizer would otherwise parse the body again for each field that is read.
     columns = [*files.columns, doc.alias("doc"), F.coalesce(is_object, F.lit(False)).alias("is_object")]
     parsed = files.select(F.inline(F.array(F.struct(*columns))))
     rosters = F.transform_values("doc.info.players", lambda _, names: F.from_json(names, "array<string>"))
-    return parsed.withColumn("doc", F.col("doc").withField("info.players", rosters))
+    # The element counts take single quotes for double ones. The document parser doesn't and returns nothing, as it does for an object
+    # without any known key; only then is the body read once more.
+    nothing = F.col("doc.info").isNull() & F.col("doc.innings").isNull()
+    strict = F.when(F.col("is_object") & nothing, F.try_parse_json("body").isNotNull()).otherwise(F.col("is_object"))
+    return parsed.withColumns({"is_object": strict, "doc": F.col("doc").withField("info.players", rosters)})

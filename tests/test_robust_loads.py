@@ -41,6 +41,22 @@ def test_white_space_and_stray_players_are_valid_but_a_second_value_is_not(spark
                      "two.json": "malformed", "more.json": "malformed", "cut.json": "malformed"}
 
 
+def test_only_strict_json_is_a_document_and_teams_may_have_any_name(spark):
+    text = json.dumps(match())
+    named = match()
+    for old, new in (("X", "city"), ("Y", "team")):
+        named = json.loads(json.dumps(named).replace(f'"{old}"', f'"{new}"'))
+    numbers = match()
+    numbers["info"]["dates"], numbers["info"]["players"]["X"] = [2020], [1, "A {brace}", 'C " quote']
+    wrong = match()
+    wrong["info"]["city"], wrong["innings"][0]["team"] = 5, ["X"]
+    files = landed(spark, {"single.json": text.replace('"', "'"), "one.json": text.replace('"T20"', "'T20'"), "named.json": json.dumps(named), "numbers.json": json.dumps(numbers),
+                           "wrong.json": json.dumps(wrong), "bracket.json": text + "] and more", "two.json": text + ",0] and more", "empty.json": "{}", "bare.json": "{'a': 1}", "list.json": f"[{text}]"})
+    found = {r.file_name[:-5]: (r.problem, r.missing_path) for r in validate.classify(parse_documents(current_files(files))).collect()}
+    malformed = dict.fromkeys(("single", "one", "bracket", "two", "bare", "list"), ("malformed", None))
+    assert found == malformed | {"named": (None, None), "numbers": (None, None), "wrong": ("missing_key", "innings.team"), "empty": ("missing_key", "info")}
+
+
 def test_long_overs_and_many_dismissals_get_unique_keys(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "w"))
     loading.ingest(warehouse, landed(spark, {"1.json": json.dumps(match(120)), "2.json": json.dumps(match(2))}))
