@@ -63,19 +63,25 @@ def problem(body):
     return None
 
 
-def flattened_counts(bodies):
-    """Rows per level over valid documents: matches, innings, overs, deliveries,
-    dismissals, and wicket-flagged deliveries."""
-    out = [0, 0, 0, 0, 0, 0]
-    for body in bodies:
+def flattened(documents):
+    """The rows of all five levels for {stem: body} of valid documents, by the name of the job that returns them."""
+    out = {level: [] for level in ("flatten_matches", "flatten_innings", "flatten_overs", "flatten_deliveries", "flatten_wickets")}
+    for stem, body in documents.items():
         doc = json.loads(body)
-        out[0] += 1
-        for inn in doc["innings"]:
-            out[1] += 1
-            for over in inn.get("overs") or []:
-                out[2] += 1
-                for d in over["deliveries"]:
-                    out[3] += 1
-                    out[4] += len(d.get("wickets") or [])
-                    out[5] += d.get("wickets") is not None
+        info, outcome = doc["info"], doc["info"]["outcome"]
+        by = (outcome.get("by") or {}) if outcome.get("winner") is not None else {}
+        win_type = next((k for k in ("wickets", "innings", "runs") if by.get(k) is not None), None)
+        city, result = info.get("city"), outcome.get("result")
+        out["flatten_matches"].append((
+            stem, info["dates"], "Unknown" if city is None else city, info["match_type"], "result" if result is None else result, *info["teams"],
+            outcome.get("winner"), win_type, by.get(win_type), (info.get("event") or {}).get("name"), *(info["players"][t] for t in info["teams"])))
+        for i, inn in enumerate(doc["innings"], 1):
+            out["flatten_innings"].append((stem, i, inn["team"]))
+            for o, over in enumerate(inn.get("overs") or [], 1):
+                out["flatten_overs"].append((stem, i, o, over["over"]))
+                for n, d in enumerate(over["deliveries"], 1):
+                    runs = d["runs"]
+                    out["flatten_deliveries"].append((stem, i, o, n, d["batter"], d["bowler"], d["non_striker"], runs["total"], runs["batter"], runs["extras"],
+                                                      d.get("wickets") is not None))
+                    out["flatten_wickets"] += [(stem, i, o, n, w, x["player_out"], x["kind"]) for w, x in enumerate(d.get("wickets") or [], 1)]
     return out

@@ -29,15 +29,10 @@ def test_validation_and_flattening_match_brute_force(spark, folder_name):
     assert got == {k: v for k, v in expected.items() if v is not None}
     count = jobs.match_document_count(spark, folder).collect()[0]
     assert (count.n_files, count.n_valid) == (len(latest), sum(v is None for v in expected.values()))
-    valid = [body for name, (_, body) in latest.items() if expected[name] is None]
-    matches, innings, overs, deliveries, wickets, flagged = brute.flattened_counts(valid)
-    assert jobs.flatten_matches(spark, folder).count() == matches
-    assert jobs.flatten_innings(spark, folder).count() == innings
-    assert jobs.flatten_overs(spark, folder).count() == overs
-    flat = jobs.flatten_deliveries(spark, folder)
-    assert flat.count() == deliveries
-    assert flat.where("wicket_taken").count() == flagged
-    assert jobs.flatten_wickets(spark, folder).count() == wickets
+    valid = {name[:-len(".json")]: body for name, (_, body) in latest.items() if expected[name] is None}
+    for job, rows in brute.flattened(valid).items():
+        found = getattr(jobs, job)(spark, folder).collect()
+        assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, rows)) and found, job
 
 
 def _body(**changes):
