@@ -14,7 +14,7 @@ something leave a block. No link that the bands bring together is lost, and no g
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ BLOCK = 256
 _MULTIPLIERS = np.random.default_rng(2024).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _nodes(sets: list[np.ndarray]) -> list[bytes | None]:
+def set_keys(sets: list[np.ndarray]) -> list[bytes | None]:
     """A 16-byte key of each set; equal sets, equal keys. Empty sets have none."""
     out: list[bytes | None] = []
     for one in sets:
@@ -65,7 +65,7 @@ def _signatures(size: int):
                 none = np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(texts)), batch.column(2).slice(row, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(_nodes(sets), pa.binary()), lists([next(rows) if len(s) else none for s in sets], pa.int64())],
+                    pa.array(set_keys(sets), pa.binary()), lists([next(rows) if len(s) else none for s in sets], pa.int64())],
                     ["doc_id", "row", "n_shingles", "node", "bands"])
     return run
 
@@ -75,7 +75,7 @@ def _full_sets(size: int):
         for batch in batches:
             for _, texts in slices(batch.column(0)):
                 sets = shingle_sets(words(texts), size)
-                yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets), pa.binary()), lists(sets, pa.int64())], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(set_keys(sets), pa.binary()), lists(sets, pa.int64())], ["node", "shingles"])
     return run
 
 
@@ -167,29 +167,40 @@ def _centred(members: DataFrame) -> DataFrame:
     return pairs.where("node != centre").select("centre", "node").distinct()
 
 
-def _groups(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """All rows (doc_id, row, n_shingles, node), and the root of each node's group (node, root)."""
-    keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), row_key(doc_id, text).alias("row"))
-    sketch = saved(keyed.mapInArrow(_signatures(words_per_shingle), "doc_id long, row long, n_shingles long, node binary, bands array<long>"))
-    nodes = sketch.where("node is not null").groupBy("node").agg(F.any_value("bands").alias("bands"))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+def linked_sets(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The root of each set's group (node, root), for sets that are linked with any other.
+
+    ``members`` (bucket, node) says which sets may be similar: those in one bucket. ``sets_of`` gives the elements (node,
+    shingles, sorted) of some nodes; links have 100 * intersection >= percent * union.
+    """
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(shared, "bucket"))
     reach = members.groupBy("node").agg(F.sum("n").alias("reach"))
     pairs = saved(_centred(members.join(reach, "node").select("bucket", "node", "reach")))
-
-    wanted = keyed.join(reach.join(sketch, "node").groupBy("node").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
-    sets = saved(wanted.select("text")
-                 .mapInArrow(_full_sets(words_per_shingle), "node binary, shingles array<long>")
-                 .where("node is not null").groupBy("node").agg(F.any_value("shingles").alias("shingles")))
-
+    sets = sets_of(reach)
     compared = saved(
         pairs.join(sets.select("node", F.col("shingles").alias("own_set")), "node")
         .join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_set")), "centre")
         .select("centre", "node", "centre_set", "own_set")
         .mapInArrow(_compare(percent), "centre binary, node binary, linked boolean"))
     links = compared.where("linked").select("centre", "node").union(_links_beside_centres(compared, sets, percent))
-    return sketch.drop("bands"), nodes.select("node").join(components(links, "centre", "node"), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    return components(links, "centre", "node")
+
+
+def _groups(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All rows (doc_id, row, n_shingles, node), and the root of each node's group (node, root)."""
+    keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), row_key(doc_id, text).alias("row"))
+    sketch = saved(keyed.mapInArrow(_signatures(words_per_shingle), "doc_id long, row long, n_shingles long, node binary, bands array<long>"))
+    nodes = sketch.where("node is not null").groupBy("node").agg(F.any_value("bands").alias("bands"))
+
+    def full_sets(found: DataFrame) -> DataFrame:
+        wanted = keyed.join(found.join(sketch, "node").groupBy("node").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
+        return saved(wanted.select("text")
+                     .mapInArrow(_full_sets(words_per_shingle), "node binary, shingles array<long>")
+                     .where("node is not null").groupBy("node").agg(F.any_value("shingles").alias("shingles")))
+
+    roots = linked_sets(nodes.select("node", F.explode("bands").alias("bucket")), full_sets, percent)
+    return sketch.drop("bands"), nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_shingle: int = 5,

@@ -19,6 +19,8 @@ from creasework.llm.work import saved
 
 #: About so many distinct labelled URLs of each verdict train the trees.
 TRAINING_URLS = 50_000
+#: Parts of the labelled URLs; a URL's suffix is described by the other parts in training.
+FOLDS = 5
 FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "suffix_blocked", "suffix_rows"]
 
 
@@ -65,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]], most: int =
     """Judge every page (page_id, url): page_id, host, path, rule, verdict ('allow' or 'block') and blocked (a chance).
 
     The fitting rule decides, else the trees do: 'block' from a chance of 0.5 on. They know each host suffix
-    by all URLs that a rule decides, and are trained on about ``most`` distinct ones of each verdict, picked by their hash and
+    by all URLs that a rule decides. In training, a URL's own fold is left out of that, so the trees can't read its verdict from its suffix. They are trained on about ``most`` distinct ones of each verdict, picked by their hash and
     weighted by their rows, with both verdicts weighted alike. Without URLs of both verdicts there is
     nothing to learn, and pages without a rule are allowed. Null and malformed URLs have an empty host and path and are
     judged like others. Each input row gives one row; other columns of the input are ignored.
@@ -86,16 +88,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]], most: int =
     labelled = urls.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share * (1 << 30)).persist()
     counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     average = urls.agg(F.sum(F.col("label") * F.col("n")) / F.sum("n")).collect()[0][0]
-    suffixes = saved(urls.groupBy("suffix").agg(((F.sum(F.col("label") * F.col("n")) + 5 * average) / (F.sum("n") + 5)).alias("suffix_blocked"),
-                                                F.log1p(F.sum("n")).alias("suffix_rows")))
-
-    def with_suffix(rows: DataFrame) -> DataFrame:
-        joined = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": average, "suffix_rows": 0.0})
+    fold = F.pmod(F.xxhash64("url", F.lit("fold")), F.lit(FOLDS)).alias("fold")
+    by_fold = saved(urls.groupBy("suffix", fold).agg(F.sum(F.col("label") * F.col("n")).alias("blocks"), F.sum("n").alias("rows")))
+    suffixes = by_fold.groupBy("suffix").agg(F.sum("blocks").alias("blocks"), F.sum("rows").alias("rows"))
+    totals = suffixes.select("suffix", F.col("blocks").alias("all_blocks"), F.col("rows").alias("all_rows"))
+    other_folds = by_fold.join(totals, "suffix").select("suffix", "fold", (F.col("all_blocks") - F.col("blocks")).alias("blocks"), (F.col("all_rows") - F.col("rows")).alias("rows"))
+
+    def with_suffix(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+        joined = rows.join(counts, keys, "left").fillna(0, ["blocks", "rows"]).withColumns({
+            "suffix_blocked": (F.col("blocks") + 5 * average) / (F.col("rows") + 5), "suffix_rows": F.log1p("rows")})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined)
 
     weight = F.col("n") * F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values())
     trees = GBTClassifier(maxIter=12, maxDepth=4, seed=1, weightCol="weight")
-    model = trees.fit(with_suffix(labelled).withColumn("weight", weight))
-    judged = model.transform(with_suffix(known)).withColumn("blocked", vector_to_array("probability")[1])
+    model = trees.fit(with_suffix(labelled.select("*", fold), other_folds, ["suffix", "fold"]).withColumn("weight", weight))
+    judged = model.transform(with_suffix(known, suffixes, ["suffix"])).withColumn("blocked", vector_to_array("probability")[1])
     learned = F.when(F.col("blocked") >= 0.5, "block").otherwise("allow")
     return judged.select(*out, F.coalesce(by_rule, learned).alias("verdict"), "blocked")
