@@ -2,9 +2,11 @@
 
 Patterns find the first three. For the fourth, every long mixed token is read in the smallest alphabet that holds its
 characters, without separators, and a test battery asks whether it could be random: a chi-squared test of a uniform alphabet, a runs test
-around the alphabet's middle, and lag-one serial correlation. Tokens that are not random are told apart by a
+of digits among letters, and lag-one serial correlation. The first groups the alphabet into letters that are common in writing, other letters
+and digits, since a short token says little about single characters: names and slugs have few rare letters, and their digits stand
+together. Tokens that are not random are told apart by a
 false-discovery procedure within each class of lengths over the whole corpus, since short tokens give weak evidence and
-long ones strong; what it cannot reject is reported.
+long ones strong. Where there are few such tokens it asks for much evidence; one that is less likely random than ``LEAST_CHANCE`` is never reported.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ _UPPER, _LOWER, _DIGITS = string.ascii_uppercase, string.ascii_lowercase, string
 ALPHABETS = [("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"), ("^[A-Z2-7]+$", _UPPER + "234567"), ("^[a-z2-7]+$", _LOWER + "234567"),
              ("^[A-Z0-9]+$", _UPPER + _DIGITS), ("^[a-z0-9]+$", _LOWER + _DIGITS), ("^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS),
              ("", _UPPER + _LOWER + _DIGITS + "+/")]
+#: The alphabet's groups: letters common in European languages, other letters, digits, and signs.
+_COMMON = "etaoinsrhl"
+GROUPS = [_COMMON, "".join(sorted(set(_LOWER) - set(_COMMON))), _COMMON.upper(), "".join(sorted(set(_UPPER) - set(_COMMON.upper()))), _DIGITS, "+/"]
+#: Tokens that random ones are so seldom like are ordinary, however few there are.
+LEAST_CHANCE = 0.01
 #: Shortest lengths of the classes; bins of the p-value's negative logarithm, two a unit.
 LENGTH_CLASSES, LAST_BIN = [20, 32, 64], 400
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -46,11 +53,20 @@ def _matches(text: Column, pattern: str, kind: str, group: int = 0, least: int =
 
 
 def _tail(z: Column) -> Column:
-    """Negative logarithm of the normal tail beyond z (close approximation, 0 below the mean)."""
+    """Negative logarithm of the chance of a normal value beyond z on either side (close approximation, 0 below the mean)."""
     z = F.greatest(z, F.lit(0.0))
     return 0.717 * z + 0.416 * z * z
 
 
+def _upper_tail(z: Column) -> Column:
+    """The same for values beyond z on its own side."""
+    return F.when(z > 0, _tail(z) + math.log(2)).otherwise(0.0)
+
+
+def _count_of(text: Column, characters: str) -> Column:
+    return F.length(text) - F.length(F.translate(text, characters, ""))
+
+
 def evidence_against_randomness(token: Column) -> Column:
     """Bin of the battery's combined p-value for one token; higher bins are less random."""
     clean = F.translate(token, "-_=", "")
@@ -60,17 +76,21 @@ def evidence_against_randomness(token: Column) -> Column:
     def tests(x: Column) -> Column:
         clean, k = x["clean"], F.length(x["letters"])
         n = F.greatest(F.length(clean), F.lit(2)).cast("double")
-        counts = F.transform(F.split(x["letters"], ""), lambda c: F.length(clean) - F.length(F.replace(clean, c, F.lit(""))))
-        squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c)
-        uniform = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))
+        expected = [_count_of(x["letters"], group) * n / k for group in GROUPS]
+        squares = sum(F.when(e > 0, (_count_of(clean, group) - e) ** 2 / e).otherwise(0.0) for group, e in zip(GROUPS, expected, strict=True))
+        free = sum(F.when(e > 0, 1).otherwise(0) for e in expected) - 1
+        # The cube root of a chi-squared value is nearly normal.
+        uniform = (F.cbrt(squares / free) - 1 + 2 / (9 * free)) / F.sqrt(2 / (9 * free))
         values = F.transform(F.split(clean, ""), lambda c: F.instr(x["letters"], c) - (k + 1) / 2)
         steps = F.arrays_zip(F.slice(values, 1, F.size(values) - 1).alias("a"), F.slice(values, 2, F.size(values)).alias("b"))
-        turns = F.aggregate(steps, F.lit(0.0), lambda s, v: s + F.when((v["a"] > 0) != (v["b"] > 0), 1.0).otherwise(0.0))
-        runs = F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+        digits = _count_of(clean, _DIGITS)
+        turns = F.regexp_count(clean, F.lit("[0-9](?=[^0-9])|[^0-9](?=[0-9])"))
+        mean = 2 * digits * (n - digits) / n
+        runs = (mean - turns - 0.5) / F.sqrt(F.greatest(mean * (mean - 1) / (n - 1), F.lit(1e-9)))
         products = F.aggregate(steps, F.lit(0.0), lambda s, v: s + v["a"] * v["b"])
         power = F.aggregate(values, F.lit(0.0), lambda s, v: s + v * v)
         serial = F.abs(products / F.greatest(power, F.lit(1e-9))) * F.sqrt(n)
-        worst = F.greatest(_tail(uniform), _tail(runs) - math.log(2), _tail(serial) - math.log(2)) - math.log(3)
+        worst = F.greatest(_upper_tail(uniform), _upper_tail(runs), _tail(serial)) - math.log(3)
         return F.least(F.greatest(F.floor(2 * worst), F.lit(0)), F.lit(LAST_BIN)).cast("int")
 
     return F.transform(F.array(F.struct(plain.alias("clean"), letters.alias("letters"))), tests)[0]
@@ -114,7 +134,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ra
     base = F.concat(_matches(body, ASSIGN, "assign", 2, 6), _matches(body, ACCESS, "access"), _matches(body, HEX, "hex"))
     found = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("text"), F.array_sort(base).alias("base_spans"),
                         _matches(body, TOKEN, "random").alias("tokens"))
-    limits = F.array(*[F.lit(bins.get(i, LAST_BIN + 1)) for i in range(len(LENGTH_CLASSES))])
+    least = math.ceil(-2 * math.log(LEAST_CHANCE)) - 1
+    limits = F.array(*[F.lit(min(bins.get(i, LAST_BIN + 1), least)) for i in range(len(LENGTH_CLASSES))])
 
     def random(span: Column) -> Column:
         token = F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"])
