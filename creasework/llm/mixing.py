@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creasework.llm.rows import row_key
+from creasework.llm.rows import packed, row_key
 from creasework.llm.work import saved
 
 BUCKET_ROWS = 4096
@@ -117,10 +117,10 @@ def source_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copie
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
     """The mix itself: each document as often as ``source_mix`` decides, with the input's columns.
 
-    Ids may be null or repeated. Rows alike in id, source and text share the copies decided for them as evenly as whole numbers allow.
+    Ids and sources may be null or repeated; an empty table gives an empty mix. Rows alike in id, source and text share the copies decided for them as evenly as whole numbers allow.
     """
-    decided = _decided(docs, weights, most_copies).groupBy(F.col("row").alias("_row")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_alike"))
-    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    rows = docs.withColumn("_row", row_key("doc_id", "source", "text")).withColumn("_place", place).join(decided, "_row")
-    copies = F.floor(F.col("_copies") / F.col("_alike")) + F.when(F.col("_place") <= F.col("_copies") % F.col("_alike"), 1).otherwise(0)
-    return rows.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_copy")).drop("_copy")
+    decided = _decided(docs, weights, most_copies).groupBy("row").agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
+    place = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    rows = packed(docs, row_key("doc_id", "source", "text").alias("row")).withColumn("place", place).join(decided, "row")
+    copies = F.floor(F.col("copies") / F.col("alike")) + F.when(F.col("place") <= F.col("copies") % F.col("alike"), 1).otherwise(0)
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select("doc.*")

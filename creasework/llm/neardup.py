@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasework.llm.graph import components
-from creasework.llm.rows import row_key
+from creasework.llm.rows import packed, row_key
 from creasework.llm.text import lists, mix, shingle_sets, slices, words
 from creasework.llm.work import saved
 
@@ -231,5 +231,5 @@ def distinct_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     sketch, roots = _groups(docs, doc_id, text, words_per_shingle, percent)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     firsts = sketch.where("node is not null").groupBy("node").agg(first).join(roots, "node").groupBy("root").agg(F.min("first").alias("first"))
-    kept = firsts.select(F.col("first.row").alias("_row")).union(sketch.where("node is null").select("row"))
-    return docs.withColumn("_row", row_key(doc_id, text)).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    kept = firsts.select(F.col("first.row").alias("row")).union(sketch.where("node is null").select("row"))
+    return packed(docs, row_key(doc_id, text).alias("row")).join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

@@ -6,6 +6,7 @@ import collections
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creasework.llm.mixing import source_mix
@@ -56,3 +57,20 @@ def test_all_documents_stay_without_labels_to_learn_from(spark, tmp_path, labels
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     docs = spark.createDataFrame([(1, "some words"), (2, "other words"), (None, None)], "doc_id long, text string")
     assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 3
+
+
+def test_input_columns_of_any_name_come_out_unchanged(spark, tiny):
+    names = ["score", "predicted", "_row", "_copies", "row", "doc", "place", "copies", "alike", "a.b"]
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").withColumns({n: F.concat(F.lit(f"{n} "), F.col("doc_id").cast("string")) for n in names}).persist()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tiny)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
+def test_no_documents_give_no_token_rows(spark, tiny, tmp_path):
+    for table in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").limit(0 if table == "documents" else 1000).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
