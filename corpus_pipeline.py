@@ -1,7 +1,8 @@
 """From raw documents to packed token rows, in five stages.
 
 Each stage is a function of (spark, docs, folder). It gets all documents that the stage before kept and returns those
-that it keeps, with the same columns; the last returns token rows. ``run`` writes what each stage returns and reads it
+that it keeps, with all of their columns; the last returns token rows. Null ids and texts, repeated rows and empty tables are
+handled as the operators behind the stages say; no documents give no token rows. ``run`` writes what each stage returns and reads it
 again for the next, so a lost executor costs a part of one stage.
 """
 
@@ -16,7 +17,7 @@ from creasework.llm.mixing import mixed_documents
 from creasework.llm.neardup import distinct_documents
 from creasework.llm.packing import packed_rows
 from creasework.llm.quality import fit_quality, score_quality
-from creasework.llm.rows import row_key
+from creasework.llm.rows import packed, row_key
 from creasework.llm.work import saved
 from creasework.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     model = fit_quality(docs, read_table(spark, folder, "labels"))
     if model.classes < 2:
         return docs
-    return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return score_quality(packed(docs, F.col("text")), model).where("predicted = 1").select("doc.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,10 +39,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
-    found = find_contamination(keyed, read_table(spark, folder, "benchmark"), doc_id="_row").where("contaminated")
-    return keyed.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    """Drop documents that hold passages of benchmark items. Rows alike in id and text go or stay together, null ids too."""
+    keyed = packed(docs, row_key("doc_id", "text").alias("row"), F.col("text"))
+    found = find_contamination(keyed, read_table(spark, folder, "benchmark"), doc_id="row").where("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
