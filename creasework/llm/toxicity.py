@@ -115,8 +115,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = _sampled(known.where("toxic = 1").select("doc_id"), TOXIC_DOCUMENTS)
     texts = docs.where(condition).select("doc_id", "text")
-    # Repeated ids count once, so the sample stays within its bound.
-    marked = texts.join(confirmed, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", F.lit(True).alias("toxic"))
+    # Repeated ids count once, so the sample stays within its bound. The confirmed ids are about ``TOXIC_DOCUMENTS`` at most.
+    marked = texts.join(F.broadcast(confirmed), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", F.lit(True).alias("toxic"))
     others = _sampled(texts, UNLABELLED_DOCUMENTS).dropDuplicates(["doc_id"]).select("doc_id", "text", F.lit(False).alias("toxic"))
     sample = marked.unionByName(others).repartition(8, "doc_id", "toxic").persist()
     total = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
