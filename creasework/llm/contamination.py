@@ -18,6 +18,7 @@ from creasework.llm.work import saved
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE = 5
+SIGN_BITS = 20
 
 
 def content_words(text: Column) -> Column:
@@ -60,31 +61,47 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, doc_
     windows = saved(benchmark_windows(items, window))
     sizes = sorted({min(r[0], SHINGLE) for r in windows.select("length").distinct().collect()})
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), F.col(text).alias("text"))
-    counted = rows.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    empty_type = "array<struct<start:int,length:int,passage:array<string>,items:array<string>>>"
+    counted = rows.select("doc_id", "row", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     if sizes:
-        # The join sees a hash and a position for each word, not the words.
-        cut = rows.select("row", _folded_words(F.col("text")).alias("w"))
-        tokens = None
-        for size in sizes:
-            part = cut.select("row", F.size("w").alias("n"), F.posexplode(_shingles(F.col("w"), size)).alias("at", "shingle"))
-            tokens = part if tokens is None else tokens.unionByName(part)
-        prefix = saved(windows.select("shingle", "window_id", F.col("offset").cast("int").alias("offset"), "length"))
-        start = F.col("at") - F.col("offset")
-        possible = (tokens.join(prefix, "shingle").where((start >= 0) & (start + F.col("length") <= F.col("n")))
-                    .select("row", "window_id", start.alias("start")).distinct())
-        found = (possible.join(windows.select("window_id", "passage", "length", "items"), "window_id")
-                 .groupBy("row").agg(F.collect_list(F.struct("start", "length", "passage", "items")).alias("possible")))
-        counted = counted.join(found, "row", "left")
+        marked = counted.join(_verified_hits(rows, _possible_hits(rows, windows, sizes)), "row", "left")
     else:
-        counted = counted.withColumn("possible", F.lit(None).cast(empty_type))
-    counted = counted.select("doc_id", "n_words", "possible", F.when(F.col("possible").isNotNull(), content_words(F.col("text"))).alias("w"))
+        marked = counted.withColumns({"n_hit": F.lit(None).cast("long"), "item_ids": F.lit(None).cast("array<string>")})
+    return (marked.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")), "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))})
+            .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids", (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def _possible_hits(rows: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """For each row that shares a window's rarest shingle where the window would fit: the places and windows to compare."""
+    # The join sees a hash and a position for each word, not the words.
+    cut = rows.select("row", _folded_words(F.col("text")).alias("w"))
+    tokens = None
+    for size in sizes:
+        part = cut.select("row", F.size("w").alias("n"), F.posexplode(_shingles(F.col("w"), size)).alias("at", "shingle"))
+        tokens = part if tokens is None else tokens.unionByName(part)
+    prefix = saved(windows.select("shingle", "window_id", F.col("offset").cast("int").alias("offset"), "length"))
+    start = F.col("at") - F.col("offset")
+    possible = (tokens.join(prefix, "shingle").where((start >= 0) & (start + F.col("length") <= F.col("n")))
+                .select("row", "window_id", start.alias("start")).distinct())
+    return saved(possible.join(windows.select("window_id", "passage", "length", "items"), "window_id")
+                 .groupBy("row").agg(F.collect_list(F.struct("start", "length", "passage", "items")).alias("possible")))
+
+
+def _verified_hits(rows: DataFrame, possible: DataFrame) -> DataFrame:
+    """Words hit and items named in each row with a possible hit, compared word by word.
+
+    Only texts whose row's sign (its last bits) is among those of possible hits are moved. There are at most 2 ** SIGN_BITS signs,
+    however many rows there are, so they can be sent to every task.
+    """
+    sign = F.col("row").bitwiseAND(F.lit(2 ** SIGN_BITS - 1)).cast("int").alias("sign")
+    signs = possible.select(sign).distinct()
+    texts = rows.select("row", "text", sign).join(F.broadcast(signs), "sign", "left_semi").select("row", "text")
+    compared = texts.join(possible, "row").select("row", "possible", content_words(F.col("text")).alias("w"))
     hits = F.array_sort(F.filter("possible", lambda p: F.slice("w", p["start"] + 1, p["length"]) == p["passage"]))
     covered = F.aggregate(
         "hits", F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
         lambda a, h: F.struct((a["n"] + F.greatest(h["start"] + h["length"] - F.greatest(h["start"], a["upto"]), F.lit(0))).alias("n"),
                               F.greatest(a["upto"], h["start"] + h["length"]).alias("upto")), lambda a: a["n"])
-    marked = counted.select("doc_id", "n_words", F.coalesce(F.when(F.col("possible").isNotNull(), hits), F.array().cast(empty_type)).alias("hits"))
     named = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"]))))
-    return (marked.select("doc_id", "n_words", covered.cast("long").alias("n_hit"), named.alias("item_ids"))
-            .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids", (F.col("n_hit") > 0).alias("contaminated")))
+    # Equal rows of the input share one key and have equal hits.
+    return (compared.select("row", hits.alias("hits")).select("row", covered.cast("long").alias("n_hit"), named.alias("item_ids"))
+            .dropDuplicates(["row"]))
