@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasework.functions.names import load_rules, repair
-from creasework.operators import cleanse, flatten, loading, quality, star, validate
+from creasework.operators import cleanse, flatten, loading, publish, quality, star, validate
 from creasework.operators.star import build_star
-from creasework.plans import careers, play, questions, ratings, teams
+from creasework.plans import careers, history, play, questions, ratings, teams
 from creasework.schemas import STAGING_TABLES, STAR_COLUMNS, STAR_TABLES
 from creasework.sources.documents import current_files, parse_documents
 from creasework.session import new_run_dir, written
@@ -167,6 +167,11 @@ def late_file_arrivals(spark: SparkSession, folder: str, days: int = 30) -> Data
             .where(F.col("days_late") > days))
 
 
+def duplicate_match_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid current files that hold the same match under different names."""
+    return publish.duplicate_documents(valid_documents(spark, folder))
+
+
 # Staging ---------------------------------------------------------------------------
 def tidy_rosters(spark: SparkSession, folder: str) -> DataFrame:
     rules = load_rules(read_name_fixes(spark, folder))
@@ -203,6 +208,16 @@ def length_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.length_violations(staging | {"staged_matches": read_table(spark, folder, "staged_matches")})
 
 
+def check_results_against_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded winning margins that the deliveries don't confirm."""
+    return quality.unconfirmed_results(read_staging(spark, folder))
+
+
+def publish_match_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write repaired staging back as match documents under the shared folder, one row each, as landed files are; returns the table."""
+    return written(publish.match_documents(tidied_staging(spark, folder)), "match-documents")
+
+
 # Star tables -----------------------------------------------------------------------
 def _star_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return star_of(spark, folder)[name].select(*STAR_COLUMNS[name])
@@ -447,6 +462,19 @@ def derive_name_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse.derive_name_fixes(read_staging(spark, folder))
 
 
+def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    return history.batter_bowler_matchups(read_staging(spark, folder), load_rules(read_name_fixes(spark, folder)))
+
+
+def partnership_records(spark: SparkSession, folder: str) -> DataFrame:
+    return history.partnership_records(tidied_staging(spark, folder))
+
+
+def player_match_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each player's figures by match, with those known before it, under the shared folder; returns the table."""
+    return written(history.player_match_history(read_staging(spark, folder), load_rules(read_name_fixes(spark, folder))), "player-match-history")
+
+
 # The course of play -----------------------------------------------------------------------
 def build_ball_by_ball(spark: SparkSession, folder: str) -> DataFrame:
     """Write the wide delivery table, with the state of play after each delivery, under the shared folder; returns it."""

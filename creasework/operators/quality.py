@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasework.operators.star import deliveries_without_players
-from creasework.schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, TEXT_WIDTHS
+from creasework.schemas import FOREIGN_KEYS, NOT_NULL, NOT_OUT_KINDS, PRIMARY_KEYS, TEXT_WIDTHS
 
 Tables = dict[str, DataFrame]
 
@@ -230,6 +230,37 @@ def failed_checks(checks: DataFrame) -> DataFrame:
     return checks.where((F.col("offending") > 0) & ~F.col("check_name").isin(*WARNING_CHECKS))
 
 
+def unconfirmed_results(staging: dict[str, DataFrame]) -> DataFrame:
+    """Matches with a recorded margin that their deliveries don't confirm, with the margin and runs computed from these.
+
+    Deliveries are summed by over and innings before they meet their match. Revised targets aren't staged, so such matches are listed too.
+    """
+    outs = (staging["staged_wickets"].where(F.col("kind").isNotNull() & ~F.col("kind").isin(*NOT_OUT_KINDS))
+            .groupBy("delivery_id").agg(F.count("*").alias("outs")))
+    by_over = (staging["staged_deliveries"].select("delivery_id", "over_id", "total_runs").join(outs, "delivery_id", "left")
+               .groupBy("over_id").agg(F.sum("total_runs").alias("runs"), F.sum("outs").alias("outs")))
+    by_innings = (staging["staged_overs"].select("over_id", "innings_id").join(by_over, "over_id")
+                  .groupBy("innings_id").agg(F.sum("runs").alias("runs"), F.sum("outs").alias("outs")))
+    matches = (staging["staged_matches"].where(F.col("win_type").isNotNull())
+               .select("match_id", "source_filename", "winning_team", "win_type", "win_margin"))
+    zero = F.lit(0).cast("bigint")
+    played = (staging["staged_innings"].select("innings_id", "match_id", "innings_number", "team").join(by_innings, "innings_id", "left")
+              .join(matches.select("match_id", "winning_team"), "match_id")
+              .withColumns({"won": F.coalesce(F.col("team") == F.col("winning_team"), F.lit(False)), "runs": F.coalesce("runs", zero), "outs": F.coalesce("outs", zero)}))
+    sides = played.groupBy("match_id").agg(
+        F.sum(F.when(F.col("won"), F.col("runs"))).alias("winner_runs"), F.sum(F.when(~F.col("won"), F.col("runs"))).alias("other_runs"),
+        F.sum(F.when(F.col("won"), -1).otherwise(1)).alias("more_innings"),
+        F.max_by("outs", F.when(F.col("won"), F.struct("innings_number", "innings_id"))).alias("last_outs"))
+    margin = (F.when(F.col("win_type") == "runs", F.col("winner_runs") - F.col("other_runs"))
+              .when(F.col("win_type") == "innings", F.coalesce("more_innings", zero)).when(F.col("win_type") == "wickets", 10 - F.col("last_outs")))
+    checked = (matches.join(sides, "match_id", "left")
+               .withColumns({"winner_runs": F.coalesce("winner_runs", zero), "other_runs": F.coalesce("other_runs", zero)})
+               .withColumn("computed_margin", margin.cast("int")))
+    confirmed = (F.col("winner_runs") > F.col("other_runs")) & (F.col("computed_margin") == F.col("win_margin"))
+    return (checked.where(~F.coalesce(confirmed, F.lit(False)))
+            .select("match_id", "source_filename", "winning_team", "win_type", "win_margin", "computed_margin", "winner_runs", "other_runs"))
+
+
 # Reference SQL (DuckDB), over the staged tables registered under their own names.
 DUPLICATE_STAGED_MATCHES_SQL = """
 SELECT match_id, count(*) AS n FROM staged_matches WHERE match_id IS NOT NULL
@@ -302,3 +333,26 @@ SELECT delivery_id, wicket_taken, dismissals,
 FROM joined
 WHERE (wicket_taken AND dismissals = 0) OR (NOT coalesce(wicket_taken, false) AND dismissals > 0)
 """
+
+
+UNCONFIRMED_RESULTS_SQL = """
+WITH outs AS (
+  SELECT delivery_id, count(*) AS n FROM staged_wickets WHERE kind NOT IN ('retired hurt', 'retired not out') GROUP BY delivery_id),
+scores AS (
+  SELECT i.match_id, i.innings_id, i.innings_number, i.team, coalesce(sum(d.total_runs), 0) AS runs, coalesce(sum(w.n), 0) AS outs
+  FROM staged_innings i LEFT JOIN staged_overs o USING (innings_id) LEFT JOIN staged_deliveries d USING (over_id) LEFT JOIN outs w USING (delivery_id)
+  GROUP BY i.match_id, i.innings_id, i.innings_number, i.team),
+sides AS (
+  SELECT m.match_id, m.source_filename, m.winning_team, m.win_type, TRY_CAST(m.win_margin AS INTEGER) AS win_margin,
+         (SELECT coalesce(sum(runs), 0) FROM scores s WHERE s.match_id = m.match_id AND s.team = m.winning_team) AS winner_runs,
+         (SELECT coalesce(sum(runs), 0) FROM scores s WHERE s.match_id = m.match_id AND s.team IS DISTINCT FROM m.winning_team) AS other_runs,
+         (SELECT count(*) FROM scores s WHERE s.match_id = m.match_id AND s.team = m.winning_team) AS innings_won,
+         (SELECT count(*) FROM scores s WHERE s.match_id = m.match_id) AS innings,
+         (SELECT arg_max(outs, (innings_number, innings_id)) FROM scores s WHERE s.match_id = m.match_id AND s.team = m.winning_team) AS last_outs
+  FROM staged_matches m WHERE m.win_type IS NOT NULL),
+checked AS (
+  SELECT *, CAST(CASE win_type WHEN 'runs' THEN winner_runs - other_runs WHEN 'innings' THEN innings - 2 * innings_won
+                               WHEN 'wickets' THEN 10 - last_outs END AS INTEGER) AS computed_margin FROM sides)
+SELECT match_id, source_filename, winning_team, win_type, win_margin, computed_margin, CAST(winner_runs AS BIGINT), CAST(other_runs AS BIGINT)
+FROM checked WHERE NOT coalesce(winner_runs > other_runs AND computed_margin = win_margin, false)
+"""

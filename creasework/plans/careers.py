@@ -104,26 +104,30 @@ def innings_run_progression(staging: dict[str, DataFrame]) -> DataFrame:
                         F.sum("wickets").over(upto).alias("cum_wickets"))
 
 
-def batting_partnerships(staging: dict[str, DataFrame]) -> DataFrame:
-    """Runs and balls of every run of consecutive deliveries with the same two batters.
+def numbered_partnerships(staging: dict[str, DataFrame]) -> DataFrame:
+    """Every delivery with its two batters and the number of their partnership in the innings.
 
     Islands are found inside each innings: a delivery starts a partnership when its
     unordered pair differs from the previous delivery's; a running count of starts
     numbers them. Windows never span more than one innings.
     """
     deliveries = (staging["staged_deliveries"]
-                  .select("over_id", "delivery_number", "total_runs",
+                  .select("delivery_id", "over_id", "delivery_number", "total_runs",
                           F.least("batter", "non_striker").alias("batter_1"),
                           F.greatest("batter", "non_striker").alias("batter_2"))
                   .join(staging["staged_overs"].select("over_id", "innings_id", "over_number"), "over_id"))
-    order = Window.partitionBy("innings_id").orderBy("over_number", "over_id", "delivery_number")
+    order = Window.partitionBy("innings_id").orderBy("over_number", "over_id", "delivery_number", "delivery_id")
     pair = F.struct("batter_1", "batter_2")
     starts = deliveries.withColumn(
         "starts", F.when(F.lag(pair).over(order).eqNullSafe(pair), 0).otherwise(1))
-    numbered = starts.withColumn(
+    return starts.withColumn(
         "partnership_number",
         F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    return (numbered.groupBy("innings_id", "partnership_number")
+
+
+def batting_partnerships(staging: dict[str, DataFrame]) -> DataFrame:
+    """Runs and balls of every run of consecutive deliveries with the same two batters."""
+    return (numbered_partnerships(staging).groupBy("innings_id", "partnership_number")
             .agg(F.first("batter_1").alias("batter_1"), F.first("batter_2").alias("batter_2"),
                  F.sum("total_runs").cast("bigint").alias("runs"), F.count("*").alias("balls")))
 
@@ -249,20 +253,22 @@ FROM per_over
 WINDOW w AS (PARTITION BY innings_id ORDER BY over_number, over_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-BATTING_PARTNERSHIPS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """,
+NUMBERED_PARTNERSHIPS_SQL = "WITH RECURSIVE " + REPAIRED_NAMES_SQL + """,
 ordered AS (
-  SELECT o.innings_id, o.over_number, d.over_id, d.delivery_number, d.total_runs,
+  SELECT o.innings_id, o.over_number, d.over_id, d.delivery_number, d.delivery_id, d.total_runs,
          least(d.batter, d.non_striker) AS batter_1, greatest(d.batter, d.non_striker) AS batter_2
   FROM deliveries d JOIN staged_overs o USING (over_id)),
 flagged AS (
   SELECT *, CASE WHEN lag(batter_1) OVER w IS NOT DISTINCT FROM batter_1
                   AND lag(batter_2) OVER w IS NOT DISTINCT FROM batter_2
                   AND lag(over_id) OVER w IS NOT NULL THEN 0 ELSE 1 END AS starts
-  FROM ordered WINDOW w AS (PARTITION BY innings_id ORDER BY over_number, over_id, delivery_number)),
+  FROM ordered WINDOW w AS (PARTITION BY innings_id ORDER BY over_number, over_id, delivery_number, delivery_id)),
 numbered AS (
-  SELECT *, CAST(sum(starts) OVER (PARTITION BY innings_id ORDER BY over_number, over_id, delivery_number
+  SELECT *, CAST(sum(starts) OVER (PARTITION BY innings_id ORDER BY over_number, over_id, delivery_number, delivery_id
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS partnership_number
-  FROM flagged)
+  FROM flagged)"""
+
+BATTING_PARTNERSHIPS_SQL = NUMBERED_PARTNERSHIPS_SQL + """
 SELECT innings_id, partnership_number, any_value(batter_1) AS batter_1, any_value(batter_2) AS batter_2,
        CAST(sum(total_runs) AS BIGINT) AS runs, count(*) AS balls
 FROM numbered GROUP BY innings_id, partnership_number

@@ -8,7 +8,7 @@ whose output holds generated ids, or which parse JSON documents, have no entry.
 from __future__ import annotations
 
 from creasework.operators import cleanse, quality
-from creasework.plans import careers, play, questions, teams
+from creasework.plans import careers, history, play, questions, teams
 
 
 def reference_sql() -> dict[str, str]:
@@ -50,4 +50,8 @@ def reference_sql() -> dict[str, str]:
         "bowler_spells": play.BOWLER_SPELLS_SQL,
         "event_standings": teams.EVENT_STANDINGS_SQL,
         "find_namesakes": teams.FIND_NAMESAKES_SQL,
+        "batter_bowler_matchups": history.BATTER_BOWLER_MATCHUPS_SQL,
+        "partnership_records": history.PARTNERSHIP_RECORDS_SQL,
+        "check_results_against_scores": quality.UNCONFIRMED_RESULTS_SQL,
+        "player_match_history": history.PLAYER_MATCH_HISTORY_SQL,
     }
