@@ -32,7 +32,8 @@ def with_positions(written: DataFrame) -> DataFrame:
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("_file").agg(F.count("*").alias("_n"))
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (rows.join(offsets, "_file")
+    # A load writes few files: sent to every task, their offsets leave the rows, with whole documents in them, where they are.
+    return (rows.join(F.broadcast(offsets), "_file")
             .withColumn("position", F.col("_offset") + F.col("_row") + 1).drop("_file", "_row", "_offset"))
 
 

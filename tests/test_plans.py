@@ -10,6 +10,9 @@ import re
 import pytest
 
 from creasework import jobs
+from creasework.operators import keys, loading
+from creasework.plans import careers, history
+from creasework.sources.tables import read_staging
 
 ROW_LEVEL = ["wickets_per_match", "players_for_team", "bowler_wickets", "top_scorers", "bowler_economy",
              "centuries", "best_win_margins", "event_top_wicket_takers", "high_scoring_matches",
@@ -44,3 +47,28 @@ def test_jobs_without_players_skip_the_name_lookup(spark, small):
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert any(s.startswith("ReadSchema: struct<over_id:bigint,batter:string,bowler:string,non_striker:string,"
                             "wicket_taken:boolean>") for s in scans), scans
+
+
+@contextlib.contextmanager
+def _broadcast_up_to(spark, size: str):
+    """Within this, only tables known to be smaller are sent to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _shuffled_columns(plan: str) -> list[set[str]]:
+    """The columns that each shuffle of a plan moves."""
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", plan, flags=re.M)]
+
+
+def test_positions_leave_written_rows_in_place(spark, tmp_path):
+    spark.range(20).selectExpr("id", "repeat('x', 100) as doc").write.parquet(str(tmp_path / "rows"))
+    with _broadcast_up_to(spark, "-1"):
+        placed = keys.with_positions(spark.read.parquet(str(tmp_path / "rows")))
+        assert not [c for c in _shuffled_columns(_plan(placed)) if "doc" in c]
+        assert sorted(r.position for r in placed.collect()) == list(range(1, 21))
