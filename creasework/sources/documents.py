@@ -37,11 +37,13 @@ def stem(col: str = "file_name"):
 
 def current_files(match_files: DataFrame) -> DataFrame:
     """One row per ``*.json`` name: file_name, stem, received_at and body of its
-    latest arrival. Repeated rows of one arrival are copies, so ties are harmless."""
+    latest arrival. Repeated rows of one arrival are copies, so ties are harmless.
+
+    Files are grouped by stem, so that a later join by stem finds the bodies in place."""
     latest = (json_files(match_files)
-              .groupBy("file_name")
+              .groupBy(stem().alias("stem"))
               .agg(F.max_by(F.struct("received_at", "body"), "received_at").alias("f")))
-    return latest.select("file_name", stem().alias("stem"), "f.received_at", "f.body")
+    return latest.select(F.concat("stem", F.lit(JSON_SUFFIX)).alias("file_name"), "stem", "f.received_at", "f.body")
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -63,8 +65,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     doc = F.from_json(typed, DOCUMENT_SCHEMA.replace("map<string, array<string>>", "map<string, string>"),
                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     # Through a generator, since the optimizer would otherwise parse the body again for each field that is read.
-    columns = [*files.columns, doc.alias("doc"), F.coalesce(is_object, F.lit(False)).alias("is_object")]
-    parsed = files.select(F.inline(F.array(F.struct(*columns))))
+    parsed = files.select("*", F.inline(F.array(F.struct(doc.alias("doc"), F.coalesce(is_object, F.lit(False)).alias("is_object")))))
     rosters = F.transform_values("doc.info.players", lambda _, names: F.from_json(names, "array<string>"))
     # The element counts take single quotes for double ones. The document parser doesn't and returns nothing, as it does for an object
     # without any known key; only then is the body read once more.

@@ -72,3 +72,11 @@ def test_positions_leave_written_rows_in_place(spark, tmp_path):
         placed = keys.with_positions(spark.read.parquet(str(tmp_path / "rows")))
         assert not [c for c in _shuffled_columns(_plan(placed)) if "doc" in c]
         assert sorted(r.position for r in placed.collect()) == list(range(1, 21))
+
+
+def test_files_are_shuffled_once_to_meet_staged_ones(spark, small):
+    with _broadcast_up_to(spark, "-1"):
+        files = loading.current_files(jobs.read_match_files(spark, small))
+        staged = read_staging(spark, small)["staged_matches"].selectExpr("source_filename as stem", "true as already_staged").distinct()
+        shuffles = _shuffled_columns(_plan(files.join(staged, "stem", "left")))
+    assert len([c for c in shuffles if c & {"body", "valueWithExtremumOrdering"}]) == 1
