@@ -70,19 +70,21 @@ def earliest_valid(classified: DataFrame) -> DataFrame:
 def land(warehouse: Warehouse, files: DataFrame, staged: DataFrame, load: str, revisions: bool = False,
          choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Write the classification of every file, with its parsed document when valid, and
-    whether its stem is one of the ``staged`` ones; returns the written table with positions.
+    whether its stem is already staged; returns the written table with positions.
 
-    Files of staged stems are only listed, without being parsed or classified, unless
+    ``staged`` lists known stems once each with ``already_staged``; its other columns are written beside the stem's
+    files, so that no later step has to join whole documents with them. Files of staged stems are only listed, without being parsed or classified, unless
     ``revisions`` asks for them. ``choose`` picks some of the classified files.
     """
-    files = files.join(staged.withColumn("already_staged", F.lit(True)), "stem", "left")
+    known = [c for c in staged.columns if c not in ("stem", "already_staged")]
+    files = files.join(staged, "stem", "left")
     files = files.withColumn("already_staged", F.coalesce("already_staged", F.lit(False)))
     wanted = F.lit(revisions) | ~F.col("already_staged")
     parsed = parse_documents(files.withColumn("body", F.when(wanted, F.col("body"))))
     classified = validate.classify(parsed).withColumn("problem", F.when(wanted, F.col("problem")))
     if choose:
         classified = choose(classified)
-    landed = classified.select("file_name", "stem", "received_at", "problem", "missing_path", "already_staged",
+    landed = classified.select("file_name", "stem", "received_at", "problem", "missing_path", "already_staged", *known,
                                F.when(F.col("problem").isNull(), F.col("doc")).alias("doc"))
     return keys.with_positions(warehouse.write(load, "landed", landed))
 
@@ -177,7 +179,7 @@ def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     invalid ones. Adds nothing when run again on the same input."""
     staging = warehouse.staging()
     load = warehouse.new_load()
-    staged = staging["staged_matches"].select(F.col("source_filename").alias("stem")).distinct()
+    staged = staging["staged_matches"].select(F.col("source_filename").alias("stem"), F.lit(True).alias("already_staged")).distinct()
     landed = land(warehouse, current_files(match_files), staged, load)
     fresh = landed.where(~F.col("already_staged"))
     docs = fresh.where(F.col("problem").isNull()).select("stem", "received_at", "doc", "position")
@@ -207,15 +209,12 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     """
     staging = warehouse.staging()
     kept_load, load = warehouse.new_load(), warehouse.new_load()
-    staged = staging["staged_matches"].select(F.col("source_filename").alias("stem")).distinct()
+    staged = (staging["staged_matches"].groupBy(F.col("source_filename").alias("stem"))
+              .agg(F.lit(True).alias("already_staged"), F.max("load_timestamp").alias("last_load")))
     landed = land(warehouse, current_files(match_files), staged, load, revisions=True)
-    last_load = (staging["staged_matches"].groupBy(F.col("source_filename").alias("stem"))
-                 .agg(F.max("load_timestamp").alias("last_load")))
     action = (F.when(F.col("last_load").isNull(), F.lit("insert"))
               .when(F.col("received_at") > F.col("last_load"), F.lit("replace")))
-    applied = (landed.where(F.col("problem").isNull())
-               .join(last_load, "stem", "left").withColumn("action", action)
-               .where(F.col("action").isNotNull()))
+    applied = landed.where(F.col("problem").isNull()).withColumn("action", action).where(F.col("action").isNotNull())
     docs = applied.select("stem", "received_at", "doc", "position")
     tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now())
     replaced = staging["staged_matches"].join(
@@ -251,11 +250,12 @@ def stage_arrivals(warehouse: Warehouse, match_files: DataFrame, wickets_of: Cal
     """
     staging, log = warehouse.staging(), warehouse.table(STREAM_LOG)
     kept_load, load = warehouse.new_load(), warehouse.new_load()
-    streamed = log.select(F.col("source_filename").alias("stem"), F.col("received_at").alias("loaded_at"))
-    before = (staging["staged_matches"].select(F.col("source_filename").alias("stem")).distinct().join(streamed, "stem", "left_anti"))
-    landed = land(warehouse, arrivals_of(match_files), before, load, choose=earliest_valid)
+    streamed = log.select(F.col("source_filename").alias("stem"), F.lit(False).alias("already_staged"), F.col("received_at").alias("loaded_at"))
+    before = (staging["staged_matches"].select(F.col("source_filename").alias("stem"), F.lit(True).alias("already_staged")).distinct()
+              .join(streamed, "stem", "left_anti"))
+    landed = land(warehouse, arrivals_of(match_files), before.unionByName(streamed, allowMissingColumns=True), load, choose=earliest_valid)
     fresh = landed.where(~F.col("already_staged"))
-    docs = (fresh.where(F.col("problem").isNull()).join(streamed, "stem", "left").where("loaded_at is null or received_at < loaded_at")
+    docs = (fresh.where(F.col("problem").isNull()).where("loaded_at is null or received_at < loaded_at")
             .select("stem", "received_at", "doc", "position"))
     tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now())
     written = write_batch(warehouse, load, {**tables, QUARANTINE: _quarantined(warehouse, fresh)})
