@@ -55,9 +55,9 @@ def staged_id_bases(staging: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def arrivals_of(match_files: DataFrame) -> DataFrame:
-    """Every distinct arrival of a ``*.json`` file."""
+    """Every distinct arrival of a ``*.json`` file, those of one stem together: what follows groups by stem and needn't move parsed documents."""
     return (json_files(match_files).dropDuplicates(["file_name", "received_at"])
-            .select("file_name", stem().alias("stem"), "received_at", "body"))
+            .select("file_name", stem().alias("stem"), "received_at", "body").repartition("stem"))
 
 
 def earliest_valid(classified: DataFrame) -> DataFrame:
