@@ -21,10 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creasework import session
 from creasework.functions.names import Rules
 from creasework.operators import cleanse, flatten, keys, quality, validate
 from creasework.operators import star as star_ops
-from creasework.schemas import STAGING_COLUMNS, STAGING_KEYS, STAGING_TABLES, STAR_TABLES
+from creasework.schemas import STAGING_COLUMNS, STAGING_KEYS, STAGING_PARENTS, STAGING_TABLES, STAR_TABLES
 from creasework.sources.documents import current_files, json_files, parse_documents, stem
 from creasework.sources.warehouse import EVENT_WICKETS, QUARANTINE, STREAM_LOG, Warehouse
 
@@ -144,24 +145,21 @@ def write_batch(warehouse: Warehouse, load: str, tables: dict[str, DataFrame]) -
 
 
 def cascade(staging: dict[str, DataFrame], removed_matches: DataFrame) -> dict[str, DataFrame]:
-    """Ids of every staged row below a set of removed match ids, level by level.
+    """Ids of the removed matches and of every staged innings, over and delivery below them, level by level.
 
-    Each level is a semi-join of a child table with its removed parents, so only
-    the affected keys travel; the removed sets are small next to the tables.
+    Each level is a semi-join of a child table with its removed parents. The ids are written as tables, so the planner
+    knows how few they are: under the broadcast threshold they are sent to every task and the staging tables aren't shuffled.
     """
-    matches = removed_matches.select("match_id").distinct()
-    innings = staging["staged_innings"].join(matches, "match_id", "left_semi").select("innings_id")
-    overs = staging["staged_overs"].join(innings, "innings_id", "left_semi").select("over_id")
-    deliveries = staging["staged_deliveries"].join(overs, "over_id", "left_semi").select("delivery_id")
-    wickets = staging["staged_wickets"].join(deliveries, "delivery_id", "left_semi").select("wicket_id")
-    return {"staged_matches": matches, "staged_innings": innings, "staged_overs": overs,
-            "staged_deliveries": deliveries, "staged_wickets": wickets}
+    removed = {"staged_matches": session.written(removed_matches.select("match_id").distinct(), "removed-ids")}
+    for table, parent_id, parent in STAGING_PARENTS[:-1]:
+        removed[table] = session.written(staging[table].join(removed[parent], parent_id, "left_semi").select(STAGING_KEYS[table]), "removed-ids")
+    return removed
 
 
 def remaining(staging: dict[str, DataFrame], removed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Staging without the removed rows: one anti-join per table on its own key."""
-    return {t: staging[t].join(removed[t], STAGING_KEYS[t], "left_anti").select(*STAGING_COLUMNS[t])
-            for t in STAGING_TABLES}
+    """Staging without the removed matches and all rows below them: one anti-join per table, of children with their removed parents."""
+    by = {"staged_matches": ("match_id", "staged_matches")} | {table: (parent_id, parent) for table, parent_id, parent in STAGING_PARENTS}
+    return {t: staging[t].join(removed[parent], key, "left_anti").select(*STAGING_COLUMNS[t]) for t, (key, parent) in by.items()}
 
 
 def _is_empty(df: DataFrame) -> bool:

@@ -80,3 +80,10 @@ def test_files_are_shuffled_once_to_meet_staged_ones(spark, small):
         staged = read_staging(spark, small)["staged_matches"].selectExpr("source_filename as stem", "true as already_staged").distinct()
         shuffles = _shuffled_columns(_plan(files.join(staged, "stem", "left")))
     assert len([c for c in shuffles if c & {"body", "valueWithExtremumOrdering"}]) == 1
+
+
+def test_removing_few_matches_does_not_shuffle_deliveries(spark, small):
+    staging = read_staging(spark, small)
+    with _broadcast_up_to(spark, "16k"):
+        left = loading.remaining(staging, loading.cascade(staging, staging["staged_matches"].orderBy("match_id").limit(2)))
+        assert not _shuffled_columns(_plan(left["staged_deliveries"]))
