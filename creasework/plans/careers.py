@@ -7,7 +7,7 @@ by rows already aggregated per player, never by a raw hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creasework.functions.names import REPAIRED_NAMES_SQL, name_key
@@ -104,32 +104,42 @@ def innings_run_progression(staging: dict[str, DataFrame]) -> DataFrame:
                         F.sum("wickets").over(upto).alias("cum_wickets"))
 
 
-def numbered_partnerships(staging: dict[str, DataFrame]) -> DataFrame:
-    """Every delivery with its two batters and the number of their partnership in the innings.
+def partnerships(staging: dict[str, DataFrame], dismissals: DataFrame | None = None) -> DataFrame:
+    """Every run of consecutive deliveries of an innings with the same two batters: its number, batters, runs, balls and,
+    given ``dismissals`` (one row each, with their delivery_id), outs.
 
-    Islands are found inside each innings: a delivery starts a partnership when its
-    unordered pair differs from the previous delivery's; a running count of starts
-    numbers them. Windows never span more than one innings.
+    Deliveries are shuffled once, by over. Each over is first reduced to its own such runs, one or two as a rule, and those of
+    an innings are then joined where an over ends with the pair that starts the next. Windows never span more than one innings.
     """
-    deliveries = (staging["staged_deliveries"]
-                  .select("delivery_id", "over_id", "delivery_number", "total_runs",
-                          F.least("batter", "non_striker").alias("batter_1"),
-                          F.greatest("batter", "non_striker").alias("batter_2"))
-                  .join(staging["staged_overs"].select("over_id", "innings_id", "over_number"), "over_id"))
-    order = Window.partitionBy("innings_id").orderBy("over_number", "over_id", "delivery_number", "delivery_id")
+    deliveries = staging["staged_deliveries"].where(F.col("over_id").isNotNull())
+    balls = deliveries.select("delivery_id", "over_id", "delivery_number", "total_runs", F.lit(0).cast("bigint").alias("outs"),
+                              F.least("batter", "non_striker").alias("batter_1"), F.greatest("batter", "non_striker").alias("batter_2"))
+    if dismissals is not None:
+        counts = dismissals.groupBy("delivery_id").agg(F.count("*").alias("n"))
+        by_over = (deliveries.select("over_id", "delivery_id").join(counts, "delivery_id").distinct()
+                   .groupBy("over_id").agg(F.map_from_entries(F.collect_list(F.struct("delivery_id", "n"))).alias("counts")))
+        balls = (balls.join(by_over, "over_id", "left")
+                 .withColumn("outs", F.coalesce(F.try_element_at("counts", F.col("delivery_id")), F.lit(0))).drop("counts"))
+    pair = ["batter_1", "batter_2"]
+    sums = [F.sum(c).alias(c) for c in ("total_runs", "balls", "outs")]
+    in_over = _numbered(balls.withColumn("balls", F.lit(1)), Window.partitionBy("over_id").orderBy("delivery_number", "delivery_id"), "part")
+    parts = (in_over.groupBy("over_id", "part", *pair).agg(*sums)
+             .join(staging["staged_overs"].select("over_id", "innings_id", "over_number"), "over_id"))
+    in_innings = _numbered(parts, Window.partitionBy("innings_id").orderBy("over_number", "over_id", "part"), "partnership_number")
+    return (in_innings.groupBy("innings_id", "partnership_number", *pair).agg(*sums)
+            .select("innings_id", "partnership_number", *pair, F.col("total_runs").alias("runs"), "balls", "outs"))
+
+
+def _numbered(rows: DataFrame, order: WindowSpec, name: str) -> DataFrame:
+    """Rows with a running count of the changes of their two batters."""
     pair = F.struct("batter_1", "batter_2")
-    starts = deliveries.withColumn(
-        "starts", F.when(F.lag(pair).over(order).eqNullSafe(pair), 0).otherwise(1))
-    return starts.withColumn(
-        "partnership_number",
-        F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    starts = rows.withColumn("starts", F.when(F.lag(pair).over(order).eqNullSafe(pair), 0).otherwise(1))
+    return starts.withColumn(name, F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")).drop("starts")
 
 
 def batting_partnerships(staging: dict[str, DataFrame]) -> DataFrame:
     """Runs and balls of every run of consecutive deliveries with the same two batters."""
-    return (numbered_partnerships(staging).groupBy("innings_id", "partnership_number")
-            .agg(F.first("batter_1").alias("batter_1"), F.first("batter_2").alias("batter_2"),
-                 F.sum("total_runs").cast("bigint").alias("runs"), F.count("*").alias("balls")))
+    return partnerships(staging).drop("outs")
 
 
 def season_run_leaders(star: Star, matches: DataFrame, top: int = 10) -> DataFrame:

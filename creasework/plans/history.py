@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasework.functions.names import REPAIRED_NAMES_SQL, Rules, repair, repair_array
-from creasework.plans.careers import NUMBERED_PARTNERSHIPS_SQL, numbered_partnerships
+from creasework.plans.careers import NUMBERED_PARTNERSHIPS_SQL, partnerships
 from creasework.schemas import NOT_BOWLER_WICKETS, NOT_OUT_KINDS
 
 #: A player's figures in one match.
@@ -43,15 +43,11 @@ def partnership_records(staging: dict[str, DataFrame]) -> DataFrame:
 
     The wicket number is one more than the dismissals before the partnership began.
     """
-    outs = staging["staged_wickets"].where(_dismissed(NOT_OUT_KINDS)).groupBy("delivery_id").agg(F.count("*").alias("outs"))
-    numbered = numbered_partnerships(staging).join(outs, "delivery_id", "left")
-    partnerships = (numbered.groupBy("innings_id", "partnership_number")
-                    .agg(F.first("batter_1").alias("batter_1"), F.first("batter_2").alias("batter_2"), F.sum("total_runs").alias("runs"),
-                         F.count("*").alias("balls"), F.coalesce(F.sum("outs"), F.lit(0)).alias("outs")))
+    found = partnerships(staging, staging["staged_wickets"].where(_dismissed(NOT_OUT_KINDS)))
     before = Window.partitionBy("innings_id").orderBy("partnership_number").rowsBetween(Window.unboundedPreceding, -1)
     innings = (staging["staged_innings"].select("innings_id", "match_id")
                .join(staging["staged_matches"].select("match_id", "match_type"), "match_id").drop("match_id"))
-    placed = partnerships.withColumn("wicket_number", (1 + F.coalesce(F.sum("outs").over(before), F.lit(0))).cast("int")).join(innings, "innings_id")
+    placed = found.withColumn("wicket_number", (1 + F.coalesce(F.sum("outs").over(before), F.lit(0))).cast("int")).join(innings, "innings_id")
     # A third of all partnerships may share a type and number: each task first keeps its own highest ones.
     rank = F.rank().over(Window.partitionBy("match_type", "wicket_number").orderBy(F.desc("runs")))
     return (placed.withColumn("rank", rank).where("rank = 1")

@@ -87,3 +87,9 @@ def test_removing_few_matches_does_not_shuffle_deliveries(spark, small):
     with _broadcast_up_to(spark, "16k"):
         left = loading.remaining(staging, loading.cascade(staging, staging["staged_matches"].orderBy("match_id").limit(2)))
         assert not _shuffled_columns(_plan(left["staged_deliveries"]))
+
+
+def test_partnerships_shuffle_single_deliveries_once(spark, small):
+    with _broadcast_up_to(spark, "-1"):
+        plan = _plan(careers.partnerships(read_staging(spark, small), read_staging(spark, small)["staged_wickets"]))
+    assert len([c for c in _shuffled_columns(plan) if {"delivery_id", "batter_1"} <= c]) == 1
