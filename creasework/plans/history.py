@@ -65,21 +65,21 @@ def _figures_by_match(staging: dict[str, DataFrame], matches: DataFrame, rules:
         return F.struct(F.col(name).alias("name"), *[figures.get(f, F.lit(0)).cast("bigint").alias(f) for f in FIGURES])
 
     deliveries = staging["staged_deliveries"]
-    by_over = deliveries.groupBy("over_id", "batter", "bowler", "non_striker").agg(
+    overs = (staging["staged_overs"].select("over_id", "innings_id").join(staging["staged_innings"].select("innings_id", "match_id"), "innings_id")
+             .join(matches.select("match_id"), "match_id").select("over_id", "match_id"))
+    # Deliveries meet their match first: three players together are then one row for a match, not for every over.
+    by_match = deliveries.join(overs, "over_id").groupBy("match_id", "batter", "bowler", "non_striker").agg(
         F.count("*").alias("n"), F.sum("batter_runs").alias("scored"), F.sum("total_runs").alias("conceded"))
-    played = by_over.select("over_id", F.inline(F.array(
+    played = by_match.select("match_id", F.inline(F.array(
         entry("batter", runs=F.col("scored"), balls=F.col("n")), entry("bowler", balls_bowled=F.col("n"), runs_conceded=F.col("conceded")), entry("non_striker"))))
     dismissed = (staging["staged_wickets"].select("delivery_id", "player_out", "kind")
-                 .join(deliveries.select("delivery_id", "over_id", "bowler"), "delivery_id")
-                 .select("over_id", F.inline(F.array(entry("player_out", outs=_dismissed(NOT_OUT_KINDS).cast("int")),
+                 .join(deliveries.select("delivery_id", "over_id", "bowler"), "delivery_id").join(overs, "over_id")
+                 .select("match_id", F.inline(F.array(entry("player_out", outs=_dismissed(NOT_OUT_KINDS).cast("int")),
                                                      entry("bowler", wickets=_dismissed(NOT_BOWLER_WICKETS).cast("int"))))))
-    overs = (staging["staged_overs"].select("over_id", "innings_id").join(staging["staged_innings"].select("innings_id", "match_id"), "innings_id")
-             .join(matches.select("match_id"), "match_id").select("over_id", "match_id"))
     sums = [F.sum(f).alias(f) for f in FIGURES]
-    in_play = played.unionByName(dismissed).groupBy("over_id", "name").agg(*sums).join(overs, "over_id").drop("over_id")
     names = F.concat(*[F.coalesce(repair_array(c, rules), F.array()) for c in ("team1_players", "team2_players")])
     listed = matches.select("match_id", F.explode(names).alias("player_name"), *[F.lit(0).cast("bigint").alias(f) for f in FIGURES])
-    spelled = in_play.groupBy("match_id", "name").agg(*sums).withColumn("player_name", repair("name", rules)).drop("name")
+    spelled = played.unionByName(dismissed).groupBy("match_id", "name").agg(*sums).withColumn("player_name", repair("name", rules)).drop("name")
     return listed.unionByName(spelled).where(F.col("player_name").isNotNull()).groupBy("match_id", "player_name").agg(*sums)
 
 

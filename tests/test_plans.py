@@ -93,3 +93,10 @@ def test_partnerships_shuffle_single_deliveries_once(spark, small):
     with _broadcast_up_to(spark, "-1"):
         plan = _plan(careers.partnerships(read_staging(spark, small), read_staging(spark, small)["staged_wickets"]))
     assert len([c for c in _shuffled_columns(plan) if {"delivery_id", "batter_1"} <= c]) == 1
+
+
+def test_player_figures_are_summed_by_match_not_by_over(spark, small):
+    with _broadcast_up_to(spark, "-1"):
+        staging = read_staging(spark, small)
+        plan = _plan(history._figures_by_match(staging, staging["staged_matches"], []))
+    assert not [c for c in _shuffled_columns(plan) if {"over_id", "name"} <= c]
