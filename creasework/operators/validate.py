@@ -11,6 +11,9 @@ higher-order functions on the parsed row, so validation needs no explode or shuf
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +46,14 @@ def _run_missing(key: str):
     return test
 
 
+def _lacks_any(delivery: Column) -> Column:
+    """Whether a delivery, its runs or one of its dismissals lacks a required key."""
+    runs = delivery["runs"]
+    keys = [delivery["batter"], delivery["bowler"], delivery["non_striker"], runs["batter"], runs["extras"], runs["total"]]
+    return (reduce(or_, [key.isNull() for key in keys])
+            | F.exists(delivery["wickets"], lambda w: w["player_out"].isNull() | w["kind"].isNull()))
+
+
 def missing_path(doc_col: str = "doc") -> Column:
     """The first required path that is absent (dotted), or NULL when none is."""
     info = F.col(f"{doc_col}.info")
@@ -66,13 +77,17 @@ def missing_path(doc_col: str = "doc") -> Column:
         ("innings.overs.over", _any_over(lambda o: o["over"].isNull())),
         ("innings.overs.deliveries", _any_over(lambda o: o["deliveries"].isNull())),
     ]
+    below = len(checks)
     for key in ("batter", "bowler", "non_striker", "runs"):
         checks.append((f"innings.overs.deliveries.{key}", _any_delivery(_field_missing(key))))
     for key in ("batter", "extras", "total"):
         checks.append((f"innings.overs.deliveries.runs.{key}", _any_delivery(_run_missing(key))))
     for key in ("player_out", "kind"):
         checks.append((f"innings.overs.deliveries.wickets.{key}", _any_wicket(_field_missing(key))))
-    return F.coalesce(*[F.when(F.coalesce(test, F.lit(False)), F.lit(path)) for path, test in checks])
+    found = [F.when(F.coalesce(test, F.lit(False)), F.lit(path)) for path, test in checks]
+    # Deliveries are many and seldom lack anything: one pass tells whether any does, and only then is each key looked for by itself.
+    lacking = F.coalesce(_any_delivery(_lacks_any), F.lit(False))
+    return F.coalesce(*found[:below], F.when(lacking, F.coalesce(*found[below:])))
 
 
 def classify(parsed: DataFrame) -> DataFrame:

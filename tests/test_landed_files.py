@@ -103,3 +103,23 @@ def test_late_file_arrivals_match_brute_force(spark, folder_name):
             expected[name] = (last, days)
     got = {r.file_name: (r.last_match_date, r.days_late) for r in jobs.late_file_arrivals(spark, folder).collect()}
     assert got == expected
+
+
+def test_every_key_of_a_delivery_is_looked_for_when_one_is_absent(spark):
+    """Made-up documents of one delivery, each without one key."""
+    def document(*path):
+        ball = {"batter": "A", "bowler": "B", "non_striker": "C", "runs": {"batter": 1, "extras": 0, "total": 1}, "wickets": [{"player_out": "A", "kind": "bowled"}]}
+        part = ball
+        for step in path[:-1]:
+            part = part[step][0] if step == "wickets" else part[step]
+        if path:
+            del part[path[-1]]
+        info = {"dates": ["2020-01-01"], "match_type": "T20", "outcome": {}, "teams": ["X", "Y"], "players": {"X": ["A"], "Y": ["B"]}}
+        return json.dumps({"info": info, "innings": [{"team": "X", "overs": [{"over": 0, "deliveries": [ball]}]}]})
+
+    paths = [(), ("batter",), ("bowler",), ("non_striker",), ("runs",), *[("runs", k) for k in ("batter", "extras", "total")],
+             *[("wickets", k) for k in ("player_out", "kind")]]
+    rows = [(".".join(p) + ".json", dt.datetime(2020, 1, 2), document(*p)) for p in paths]
+    classified = validate.classify(parse_documents(current_files(spark.createDataFrame(rows, MATCH_FILES))))
+    found = {r.file_name: r.missing_path for r in classified.collect()}
+    assert found == {name: "innings.overs.deliveries." + name.removesuffix(".json") if name != ".json" else None for name, _, _ in rows}
