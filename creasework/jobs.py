@@ -21,7 +21,7 @@ from creasework.operators import cleanse, flatten, loading, publish, quality, st
 from creasework.operators.star import build_star
 from creasework.plans import careers, history, play, questions, ratings, teams
 from creasework.schemas import STAGING_TABLES, STAR_COLUMNS, STAR_TABLES
-from creasework.sources.documents import current_files, parse_documents
+from creasework.sources.documents import parse_documents
 from creasework.session import new_run_dir, written
 from creasework.sources.tables import read_match_files, read_name_fixes, read_staging, read_table, table_path
 from creasework.sources.warehouse import Warehouse
@@ -108,7 +108,7 @@ def high_scoring_matches_exact(spark: SparkSession, folder: str) -> DataFrame:
 # Landed files ----------------------------------------------------------------------
 def classified_files(spark: SparkSession, folder: str) -> DataFrame:
     """Current landed files, parsed and classified as valid or not."""
-    return validate.classify(parse_documents(current_files(read_match_files(spark, folder))))
+    return validate.classify(parse_documents(loading.latest_files(read_match_files(spark, folder))))
 
 
 def valid_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from creasework.functions.names import Rules
 from creasework.operators import cleanse, flatten, keys, quality, validate
 from creasework.operators import star as star_ops
 from creasework.schemas import STAGING_COLUMNS, STAGING_KEYS, STAGING_PARENTS, STAGING_TABLES, STAR_TABLES
-from creasework.sources.documents import current_files, json_files, parse_documents, stem
+from creasework.sources.documents import by_arrivals, current_files, parse_documents
 from creasework.sources.warehouse import EVENT_WICKETS, QUARANTINE, STREAM_LOG, Warehouse
 
 REPORT_COLUMNS = STAGING_COLUMNS["staged_matches"][:-1]
@@ -55,10 +55,10 @@ def staged_id_bases(staging: dict[str, DataFrame]) -> dict[str, int]:
     return {t: int(values[t]) for t in STAGING_KEYS}
 
 
-def arrivals_of(match_files: DataFrame) -> DataFrame:
-    """Every distinct arrival of a ``*.json`` file, those of one stem together: what follows groups by stem and needn't move parsed documents."""
-    return (json_files(match_files).dropDuplicates(["file_name", "received_at"])
-            .select("file_name", stem().alias("stem"), "received_at", "body").repartition("stem"))
+def latest_files(match_files: DataFrame) -> DataFrame:
+    """The rows of ``current_files``, found by comparing only the names that arrived more than once."""
+    once, several = by_arrivals(match_files)
+    return once.unionByName(current_files(several))
 
 
 def earliest_valid(classified: DataFrame) -> DataFrame:
@@ -68,26 +68,39 @@ def earliest_valid(classified: DataFrame) -> DataFrame:
     return classified.withColumn("_rank", F.row_number().over(order)).where(~valid | (F.col("_rank") == 1)).drop("_rank")
 
 
-def land(warehouse: Warehouse, files: DataFrame, staged: DataFrame, load: str, revisions: bool = False,
-         choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Write the classification of every file, with its parsed document when valid, and
-    whether its stem is already staged; returns the written table with positions.
+def known_stems(staged: DataFrame) -> DataFrame:
+    """The list of known stems, written as a table: the planner knows its size and sends it to the files while it is small, instead of shuffling their bodies."""
+    return session.written(staged, "known-stems")
 
-    ``staged`` lists known stems once each with ``already_staged``; its other columns are written beside the stem's
+
+def classified(files: DataFrame, staged: DataFrame, revisions: bool = False) -> DataFrame:
+    """The classification of every file, with its parsed document when valid, and whether its stem is already staged.
+
+    ``staged`` lists known stems once each with ``already_staged``; its other columns are put beside the stem's
     files, so that no later step has to join whole documents with them. Files of staged stems are only listed, without being parsed or classified, unless
-    ``revisions`` asks for them. ``choose`` picks some of the classified files.
+    ``revisions`` asks for them.
     """
     known = [c for c in staged.columns if c not in ("stem", "already_staged")]
     files = files.join(staged, "stem", "left")
     files = files.withColumn("already_staged", F.coalesce("already_staged", F.lit(False)))
     wanted = F.lit(revisions) | ~F.col("already_staged")
     parsed = parse_documents(files.withColumn("body", F.when(wanted, F.col("body"))))
-    classified = validate.classify(parsed).withColumn("problem", F.when(wanted, F.col("problem")))
-    if choose:
-        classified = choose(classified)
-    landed = classified.select("file_name", "stem", "received_at", "problem", "missing_path", "already_staged", *known,
-                               F.when(F.col("problem").isNull(), F.col("doc")).alias("doc"))
-    return keys.with_positions(warehouse.write(load, "landed", landed))
+    return (validate.classify(parsed).withColumn("problem", F.when(wanted, F.col("problem")))
+            .select("file_name", "stem", "received_at", "problem", "missing_path", "already_staged", *known,
+                    F.when(F.col("problem").isNull(), F.col("doc")).alias("doc")))
+
+
+def classified_arrivals(match_files: DataFrame, staged: DataFrame) -> DataFrame:
+    """The earliest valid arrival of every stem, and all invalid ones, classified. Only stems that arrived more than once are
+    compared; their bodies are brought together before they are parsed, so that no parsed document has to move."""
+    once, several = by_arrivals(match_files)
+    together = several.repartition("stem").dropDuplicates(["stem", "received_at"])
+    return classified(once, staged).unionByName(earliest_valid(classified(together, staged)))
+
+
+def land(warehouse: Warehouse, files: DataFrame, load: str) -> DataFrame:
+    """Write classified files; returns the written table with positions."""
+    return keys.with_positions(warehouse.write(load, "landed", files))
 
 
 def staging_rows(docs: DataFrame, bases: dict[str, int], load_ts: dt.datetime) -> dict[str, DataFrame]:
@@ -177,8 +190,8 @@ def ingest(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     invalid ones. Adds nothing when run again on the same input."""
     staging = warehouse.staging()
     load = warehouse.new_load()
-    staged = staging["staged_matches"].select(F.col("source_filename").alias("stem"), F.lit(True).alias("already_staged")).distinct()
-    landed = land(warehouse, current_files(match_files), staged, load)
+    staged = known_stems(staging["staged_matches"].select(F.col("source_filename").alias("stem"), F.lit(True).alias("already_staged")).distinct())
+    landed = land(warehouse, classified(latest_files(match_files), staged), load)
     fresh = landed.where(~F.col("already_staged"))
     docs = fresh.where(F.col("problem").isNull()).select("stem", "received_at", "doc", "position")
     tables = staging_rows(docs, staged_id_bases(staging), load_ts or _now())
@@ -207,9 +220,9 @@ def upsert(warehouse: Warehouse, match_files: DataFrame, load_ts: dt.datetime |
     """
     staging = warehouse.staging()
     kept_load, load = warehouse.new_load(), warehouse.new_load()
-    staged = (staging["staged_matches"].groupBy(F.col("source_filename").alias("stem"))
-              .agg(F.lit(True).alias("already_staged"), F.max("load_timestamp").alias("last_load")))
-    landed = land(warehouse, current_files(match_files), staged, load, revisions=True)
+    staged = known_stems(staging["staged_matches"].groupBy(F.col("source_filename").alias("stem"))
+                         .agg(F.lit(True).alias("already_staged"), F.max("load_timestamp").alias("last_load")))
+    landed = land(warehouse, classified(latest_files(match_files), staged, revisions=True), load)
     action = (F.when(F.col("last_load").isNull(), F.lit("insert"))
               .when(F.col("received_at") > F.col("last_load"), F.lit("replace")))
     applied = landed.where(F.col("problem").isNull()).withColumn("action", action).where(F.col("action").isNotNull())
@@ -251,7 +264,7 @@ def stage_arrivals(warehouse: Warehouse, match_files: DataFrame, wickets_of: Cal
     streamed = log.select(F.col("source_filename").alias("stem"), F.lit(False).alias("already_staged"), F.col("received_at").alias("loaded_at"))
     before = (staging["staged_matches"].select(F.col("source_filename").alias("stem"), F.lit(True).alias("already_staged")).distinct()
               .join(streamed, "stem", "left_anti"))
-    landed = land(warehouse, arrivals_of(match_files), before.unionByName(streamed, allowMissingColumns=True), load, choose=earliest_valid)
+    landed = land(warehouse, classified_arrivals(match_files, known_stems(before.unionByName(streamed, allowMissingColumns=True))), load)
     fresh = landed.where(~F.col("already_staged"))
     docs = (fresh.where(F.col("problem").isNull()).where("loaded_at is null or received_at < loaded_at")
             .select("stem", "received_at", "doc", "position"))

@@ -5,10 +5,10 @@ revised content and whole rows can repeat. The current file of a name is its lat
 arrival among names ending in ``.json`` (case-sensitive); its stem is the name
 without that suffix.
 
-The suffix filter runs first and reaches the Parquet scan, so the short text file
-that arrives with most batches (a tenth of all rows under one name) never enters the
-shuffle. The latest arrival per name is then one aggregate with partial aggregation,
-which moves at most one body per name and task.
+Bodies are by far the largest part of the rows, and most names arrive once, with nothing
+to compare them with. ``by_arrivals`` counts the names first, without reading any
+body, so that only the bodies of names that came more than once need to be brought
+together; all others stay where they are read, neither sorted nor shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasework.schemas import DOCUMENT_SCHEMA
+from creasework.session import written
 
 JSON_SUFFIX = ".json"
 #: Keys of text fields with a value that is no text, and ``teams`` with anything but two texts. Counts of runs and rosters are
@@ -35,6 +36,18 @@ def stem(col: str = "file_name"):
     return F.expr(f"substring({col}, 1, length({col}) - {len(JSON_SUFFIX)})")
 
 
+def by_arrivals(match_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``*.json`` files with their stem: those of names that arrived once, and those of names with several rows.
+
+    The second names are written as a table, so the planner knows how few they are: under the broadcast threshold they are
+    sent to every task and no body moves; above it, the joins are shuffled. Both give the same rows. A row without an arrival time counts among the second.
+    """
+    files = json_files(match_files).select("file_name", stem().alias("stem"), "received_at", "body").where(F.col("stem").isNotNull())
+    several = files.groupBy("stem").agg(F.count("received_at").alias("timed"), F.count("*").alias("n")).where("n > 1 or timed = 0")
+    names = written(several.select("stem"), "repeated-names")
+    return files.join(names, "stem", "left_anti"), files.join(names, "stem", "left_semi")
+
+
 def current_files(match_files: DataFrame) -> DataFrame:
     """One row per ``*.json`` name: file_name, stem, received_at and body of its
     latest arrival. Repeated rows of one arrival are copies, so ties are harmless.

@@ -4,6 +4,7 @@ Cartesian product outside the checks that join one-row aggregates."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -100,3 +101,15 @@ def test_player_figures_are_summed_by_match_not_by_over(spark, small):
         staging = read_staging(spark, small)
         plan = _plan(history._figures_by_match(staging, staging["staged_matches"], []))
     assert not [c for c in _shuffled_columns(plan) if {"over_id", "name"} <= c]
+
+
+def test_bodies_of_files_that_arrived_once_stay_in_place(spark, tmp_path):
+    # Made-up bodies.
+    day = dt.datetime(2024, 1, 1)
+    rows = [(f"{i}.json", day, "once") for i in range(50)] + [("a.json", day, "old"), ("a.json", day + dt.timedelta(1), "new"), ("b.json", day, "copy"), ("b.json", day, "copy")]
+    spark.createDataFrame(rows, "file_name string, received_at timestamp, body string").write.parquet(str(tmp_path / "files"))
+    with _broadcast_up_to(spark, "16k"):
+        files = loading.latest_files(spark.read.parquet(str(tmp_path / "files")))
+        assert not [c for c in _shuffled_columns(_plan(files)) if "body" in c]
+        found = sorted((r.file_name, r.stem, r.body) for r in files.collect())
+    assert found == sorted([(f"{i}.json", str(i), "once") for i in range(50)] + [("a.json", "a", "new"), ("b.json", "b", "copy")])
