@@ -86,5 +86,5 @@ def written(df: DataFrame, kind: str) -> DataFrame:
     """Write a frame under the shared folder and return it as read back: later steps neither compute it again nor lose
     it with an executor, and the planner knows its size."""
     folder = new_run_dir(df.sparkSession, kind)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -49,7 +49,7 @@ class Warehouse:
     def write(self, load: str, table: str, df: DataFrame) -> DataFrame:
         """Write a load's share of a table and return it as read back. It doesn't count until it is published."""
         folder = f"{self.root}/{table}/{load}"
-        df.write.parquet(folder)
+        df.write.parquet(folder, compression="zstd")
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def publish(self, added: Iterable[tuple[str, str]] = (), whole: Iterable[tuple[str, str]] = ()) -> None:

@@ -149,6 +149,11 @@ def test_a_second_load_parses_no_staged_document_and_writes_without_shuffles(spa
     assert again.where("already_staged and doc is null and problem is null").count() == 2 == again.count()
 
 
+def test_tables_of_a_load_are_written_with_strong_compression(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "w")).write("1", "rows", spark.range(9))
+    assert list((tmp_path / "w/rows/1").glob("*.zstd.parquet")) == list((tmp_path / "w/rows/1").glob("*.parquet"))
+
+
 def test_names_are_repaired_after_a_staging_file_is_replaced(spark, tiny, tmp_path):
     for name in ("staged_matches", "staged_innings", "staged_overs", "staged_deliveries", "staged_wickets", "name_fixes"):
         spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
